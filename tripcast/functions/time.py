@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
 # An ISO-8601 date-time: date, 'T' or space, hours and minutes, optional
 # seconds and fraction, optional 'Z' or +hh:mm / -hh:mm offset.
 ISO_DATETIME_PATTERN = (
@@ -23,13 +21,17 @@ OFFSET_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:?\d{2})$"
 PLAIN_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
 def wall_clock(instant: Column, offset_seconds: Column | int = 0) -> Column:
     """The wall-clock time (``timestamp_ntz``) of an instant at a fixed offset
     from UTC; offset 0 gives UTC."""
     micros = F.unix_micros(instant)
     if not isinstance(offset_seconds, int) or offset_seconds:
         micros = micros + F.lit(offset_seconds).cast("bigint") * F.lit(1_000_000)
-    return F.timestamp_add("MICROSECOND", micros, EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", micros, _epoch_ntz())
 
 
 def parse_iso_instant(text: Column) -> Column:

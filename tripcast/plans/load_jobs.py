@@ -167,3 +167,26 @@ def hourly_weather_refresh(spark: SparkSession, root: str) -> DataFrame:
 def mart_build(spark: SparkSession, root: str) -> DataFrame:
     run = work_dir(spark, "mart-build")
     return build_marts(spark, inputs.fact(spark, root), inputs.readings(spark, root), f"{run}/mart")
+
+
+# DuckDB SQL over the raw tables stating what ``pending_months`` returns.
+PENDING_MONTHS_SQL = """
+WITH periods AS (
+  SELECT source_period FROM trip_records UNION ALL SELECT source_period FROM trip_records_legacy
+),
+months AS (
+  SELECT unnest(generate_series(CAST(min(source_period) || '-01' AS DATE),
+                                CAST(max(source_period) || '-01' AS DATE), INTERVAL 1 MONTH)) AS month
+  FROM periods
+),
+manifest AS (
+  SELECT strftime(month, '%Y-%m') AS source_period,
+         'yellow_tripdata_' || strftime(month, '%Y-%m') || '.parquet' AS file_name,
+         'https://d37ci6vzurychx.cloudfront.net/trip-data/yellow_tripdata_' || strftime(month, '%Y-%m') || '.parquet'
+           AS source_uri,
+         'yellow_taxi/' || strftime(month, '%Y/%m') || '/yellow_tripdata_' || strftime(month, '%Y-%m') || '.parquet'
+           AS object_path
+  FROM months
+)
+SELECT * FROM manifest WHERE object_path NOT IN (SELECT object_key FROM landed_objects)
+"""

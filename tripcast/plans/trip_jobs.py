@@ -9,6 +9,7 @@ from tripcast.operators import trips as trip_ops
 from tripcast.operators.conform import conform_fact_trips as conform_fact
 from tripcast.operators.slots import trips_by_slot as slot_sums
 from tripcast.plans import inputs
+from tripcast.plans.inputs import FACT_TRIPS_SQL, RAW_TRIPS_SQL, TRIP_DURATION_SQL, round_sql, with_inputs
 from tripcast.sources.tables import read_trip_sources
 
 
@@ -94,3 +95,193 @@ def heavy_hitter_zones_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_routes_by_period_approx(spark: SparkSession, root: str) -> DataFrame:
     return stats.distinct_routes_by_period_approx(inputs.fact(spark, root))
+
+
+# DuckDB SQL over the raw tables stating what each job above returns.
+
+TIPS_BY_DISTANCE_SQL = with_inputs(
+    f"""
+SELECT distance_bucket, {round_sql('avg(tip_percentage)', 2)} AS avg_tip_pct,
+       {round_sql('avg(tip_amount)', 2)} AS avg_tip_amount, count(*) AS nb_trips
+FROM fact WHERE tip_percentage BETWEEN 0 AND 100 GROUP BY distance_bucket
+""",
+    fact=FACT_TRIPS_SQL,
+)
+
+TRIPS_BY_HOUR_SQL = with_inputs(
+    "SELECT pickup_hour, count(*) AS nb_trips FROM fact GROUP BY pickup_hour", fact=FACT_TRIPS_SQL
+)
+
+PEAK_HOUR_SQL = with_inputs(
+    """
+SELECT pickup_hour, count(*) AS nb_trips FROM fact GROUP BY pickup_hour
+ORDER BY nb_trips DESC, pickup_hour LIMIT 1
+""",
+    fact=FACT_TRIPS_SQL,
+)
+
+TRIPS_BY_SLOT_SQL = with_inputs(
+    """
+SELECT pickup_hour, pickup_day_of_week, count(*) AS trips, sum(trip_duration_minutes) AS duration_sum,
+       sum(tip_percentage) AS tip_percentage_sum, count(tip_percentage) AS tip_percentage_count,
+       sum(total_amount) AS total_amount_sum
+FROM fact GROUP BY pickup_hour, pickup_day_of_week
+""",
+    fact=FACT_TRIPS_SQL,
+)
+
+TRIPS_BY_PERIOD_SQL = with_inputs(
+    """
+SELECT source_period, count(*) AS trips, sum(total_amount) AS revenue,
+       avg(trip_duration_minutes) AS avg_duration, avg(tip_percentage) AS avg_tip_pct
+FROM fact GROUP BY source_period
+""",
+    fact=FACT_TRIPS_SQL,
+)
+
+PAYMENT_MIX_BY_PERIOD_SQL = with_inputs(
+    """
+SELECT source_period, payment_label, count(*) AS trips,
+       count(*) / sum(count(*)) OVER (PARTITION BY source_period) AS share,
+       sum(total_amount) AS revenue
+FROM fact GROUP BY source_period, payment_label
+""",
+    fact=FACT_TRIPS_SQL,
+)
+
+ZONE_HOUR_DEMAND_SQL = with_inputs(
+    """
+SELECT pu_location_id, pickup_hour, count(*) AS trips, sum(total_amount) AS total_spent,
+       avg(tip_percentage) AS avg_tip_percentage
+FROM fact GROUP BY pu_location_id, pickup_hour
+""",
+    fact=FACT_TRIPS_SQL,
+)
+
+HIGH_VALUE_ZONES_BY_PERIOD_SQL = with_inputs(
+    """
+SELECT source_period, pu_location_id, count(*) AS total_trips, sum(total_amount) AS total_spent,
+       avg(tip_percentage) AS avg_tip_percentage, avg(trip_distance) AS avg_trip_distance,
+       avg(total_amount) AS avg_ticket
+FROM fact GROUP BY source_period, pu_location_id
+HAVING count(*) > 10 AND sum(total_amount) > 300 AND avg(tip_percentage) > 15
+""",
+    fact=FACT_TRIPS_SQL,
+)
+
+DURATION_HISTOGRAM_SQL = with_inputs(
+    """
+SELECT bins.bin, g.lo + (bins.bin - 1) * g.width AS bin_low, g.lo + bins.bin * g.width AS bin_high,
+       coalesce(c.trips, 0) AS trips
+FROM bins CROSS JOIN g LEFT JOIN c ON bins.bin = c.bin
+""",
+    fact=FACT_TRIPS_SQL,
+    d="SELECT trip_duration_minutes AS d FROM fact WHERE trip_duration_minutes BETWEEN 1 AND 60",
+    b="SELECT min(d) AS lo0, max(d) AS hi0 FROM d",
+    w="""SELECT CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+                CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM b WHERE lo0 IS NOT NULL""",
+    g="SELECT lo, (hi - lo) / 60 AS width FROM w",
+    c="""SELECT CAST(least(floor((d - lo) / width) + 1, 60) AS INTEGER) AS bin, count(*) AS trips
+         FROM d CROSS JOIN g GROUP BY 1""",
+    bins="SELECT CAST(range AS INTEGER) AS bin FROM range(1, 61)",
+)
+
+DURATION_DESCRIBE_SQL = with_inputs(
+    f"""
+SELECT count(*) AS trips, {round_sql('avg(d)', 2)} AS mean, {round_sql('stddev_samp(d)', 2)} AS std,
+       {round_sql('min(d)', 2)} AS min_minutes, {round_sql('quantile_cont(d, 0.25)', 2)} AS q25,
+       {round_sql('quantile_cont(d, 0.5)', 2)} AS q50, {round_sql('quantile_cont(d, 0.75)', 2)} AS q75,
+       {round_sql('max(d)', 2)} AS max_minutes
+FROM d
+""",
+    fact=FACT_TRIPS_SQL,
+    d="SELECT trip_duration_minutes AS d FROM fact WHERE trip_duration_minutes BETWEEN 1 AND 60",
+)
+
+ORDINARY_TRIPS_SQL = """
+SELECT trip_distance AS x, tip_percentage AS y FROM fact
+WHERE trip_distance BETWEEN 0.5 AND 25 AND tip_percentage BETWEEN 0 AND 100
+"""
+
+DISTANCE_TIP_CORRELATION_SQL = with_inputs(
+    f"""
+SELECT {round_sql('CASE WHEN stddev_samp(x) = 0 OR stddev_samp(y) = 0 THEN NULL '
+                  'ELSE covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END', 4)} AS r,
+       count(*) AS n_rows
+FROM pts
+""",
+    fact=FACT_TRIPS_SQL,
+    pts=ORDINARY_TRIPS_SQL,
+)
+
+DISTANCE_TIP_HEXBIN_SQL = with_inputs(
+    """
+SELECT x0 + cu * sx AS cx, y0 + cv * sy AS cy, count(*) AS trips
+FROM (
+  SELECT CASE WHEN d_off <= d_int THEN ou ELSE iu END AS cu,
+         CASE WHEN d_off <= d_int THEN ov ELSE iv END AS cv, x0, y0, sx, sy
+  FROM (
+    SELECT *, (u - iu) * (u - iu) + 3 * (v - iv) * (v - iv) AS d_int,
+              (u - ou) * (u - ou) + 3 * (v - ov) * (v - ov) AS d_off
+    FROM (
+      SELECT *, floor(u + 0.5) AS iu, floor(v + 0.5) AS iv, floor(u) + 0.5 AS ou, floor(v) + 0.5 AS ov
+      FROM (SELECT pts.*, g.*, (x - x0) / sx AS u, (y - y0) / sy AS v FROM pts CROSS JOIN g)
+    )
+  )
+)
+GROUP BY cu, cv, x0, y0, sx, sy
+""",
+    fact=FACT_TRIPS_SQL,
+    pts=ORDINARY_TRIPS_SQL,
+    e="SELECT min(x) AS a, max(x) AS b, min(y) AS c, max(y) AS d FROM pts",
+    w="""SELECT CASE WHEN a = b THEN a - 0.5 ELSE a END AS x0, CASE WHEN a = b THEN b + 0.5 ELSE b END AS x1,
+                CASE WHEN c = d THEN c - 0.5 ELSE c END AS y0, CASE WHEN c = d THEN d + 0.5 ELSE d END AS y1
+         FROM e WHERE a IS NOT NULL""",
+    g="SELECT x0, y0, (x1 - x0) / 40 AS sx, (y1 - y0) / 23 AS sy FROM w",
+)
+
+REJECT_REASON_SQL = f"""
+CASE WHEN tpep_pickup_datetime IS NULL THEN 'missing_pickup'
+     WHEN tpep_dropoff_datetime IS NULL THEN 'missing_dropoff'
+     WHEN NOT coalesce(fare_amount > 0, false) THEN 'bad_fare'
+     WHEN NOT coalesce(trip_distance > 0, false) THEN 'bad_distance'
+     WHEN {TRIP_DURATION_SQL} <= 0 OR {TRIP_DURATION_SQL} >= 300 THEN 'bad_duration' END
+"""
+
+TRIP_REJECTS_SQL = with_inputs(
+    f"""
+SELECT source_period, reason, tpep_pickup_datetime, tpep_dropoff_datetime,
+       {TRIP_DURATION_SQL} AS duration_minutes, trip_distance, fare_amount,
+       pu_location_id AS PULocationID, total_amount
+FROM judged WHERE reason IS NOT NULL
+""",
+    raw=RAW_TRIPS_SQL,
+    judged=f"SELECT *, {REJECT_REASON_SQL} AS reason FROM raw",
+)
+
+TRIP_PERIOD_QUALITY_SQL = with_inputs(
+    """
+SELECT c.source_period, c.rows_read, c.rows_kept, CAST(coalesce(d.duplicate_rows, 0) AS BIGINT) AS duplicate_rows,
+       c.outside_month, c.missing_time, c.bad_fare, c.bad_distance, c.bad_duration
+FROM c LEFT JOIN d ON c.source_period = d.source_period
+""",
+    raw=RAW_TRIPS_SQL,
+    judged=f"SELECT *, {REJECT_REASON_SQL} AS reason FROM raw",
+    c="""SELECT source_period, count(*) AS rows_read, count(*) FILTER (WHERE reason IS NULL) AS rows_kept,
+                count(*) FILTER (WHERE tpep_pickup_datetime IS NOT NULL
+                                 AND strftime(tpep_pickup_datetime, '%Y-%m') <> source_period) AS outside_month,
+                count(*) FILTER (WHERE reason IN ('missing_pickup', 'missing_dropoff')) AS missing_time,
+                count(*) FILTER (WHERE reason = 'bad_fare') AS bad_fare,
+                count(*) FILTER (WHERE reason = 'bad_distance') AS bad_distance,
+                count(*) FILTER (WHERE reason = 'bad_duration') AS bad_duration
+         FROM judged GROUP BY source_period""",
+    d="""SELECT source_period, sum(n) AS duplicate_rows FROM (
+           SELECT source_period, count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM trip_records) x
+                                             WHERE x.source_period = t.source_period) AS n
+           FROM trip_records t GROUP BY source_period
+           UNION ALL
+           SELECT source_period, count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM trip_records_legacy) x
+                                             WHERE x.source_period = t.source_period) AS n
+           FROM trip_records_legacy t GROUP BY source_period)
+         GROUP BY source_period""",
+)

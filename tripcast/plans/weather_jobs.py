@@ -10,6 +10,10 @@ from tripcast.operators import weather as weather_ops
 from tripcast.operators.conform import conform_weather_rows as conform_readings
 from tripcast.plans import inputs
 from tripcast.plans.dimension import with_weather_ids
+from tripcast.plans.inputs import ENRICHED_TRIP_COLUMNS_SQL, FACT_TRIPS_SQL, READINGS_SQL, SLOT_AGGREGATES_SQL
+from tripcast.plans.inputs import SNAPSHOT_TIMES_SQL, enriched_sql, iso_instant_sql, readings_sql, round_sql, with_inputs
+from tripcast.plans.inputs import TRIP_ENRICHED_SQL as ENRICHED_SQL
+from tripcast.plans.inputs import WEATHER_SLOTS_SQL as SLOTS_SQL
 from tripcast.sources import payloads
 from tripcast.sources.tables import TEMPERATURE_PROFILE, WEATHER_PAYLOADS, read_table
 
@@ -127,3 +131,254 @@ def behaviour_by_weather_weighted(spark: SparkSession, root: str) -> DataFrame:
 
 def tips_by_weather(spark: SparkSession, root: str) -> DataFrame:
     return reports.tips_by_weather(inputs.enriched(spark, root))
+
+
+# DuckDB SQL over the raw tables stating what each job above returns.
+
+NORMALIZE_WEATHER_SQL = READINGS_SQL
+
+WEATHER_SLOTS_SQL = SLOTS_SQL
+
+LOCAL_SLOTS_SQL = with_inputs(
+    f"""
+SELECT CAST(hour(lt) AS INTEGER) AS local_hour, CAST(dayofweek(lt) + 1 AS INTEGER) AS local_weekday,
+       {SLOT_AGGREGATES_SQL}
+FROM (SELECT *, timezone('UTC', recorded_at) + to_seconds(timezone) AS lt FROM readings)
+GROUP BY 1, 2
+""",
+    readings=readings_sql(", timezone"),
+)
+
+WEATHER_SLOTS_LOCAL_TIME_SQL = LOCAL_SLOTS_SQL
+
+FILL_WEATHER_SLOTS_SQL = with_inputs(
+    """
+SELECT g.pickup_hour, g.day_of_week, coalesce(s.temperature, p.temperature) AS temperature,
+       s.feels_like, s.humidity, s.wind_speed, s.weather_main, s.weather_description, s.weather_category,
+       (s.temperature IS NULL AND p.temperature IS NOT NULL) AS filled
+FROM grid g
+LEFT JOIN slots s ON g.pickup_hour = s.pickup_hour AND g.day_of_week = s.day_of_week
+LEFT JOIN temperature_profile p ON p.hour_of_day = g.pickup_hour
+""",
+    slots=SLOTS_SQL,
+    grid="""SELECT CAST(h.range AS INTEGER) AS pickup_hour, CAST(d.range AS INTEGER) AS day_of_week
+            FROM range(24) h CROSS JOIN range(7) d""",
+)
+
+WEATHER_DAILY_SUMMARY_SQL = with_inputs(
+    """
+SELECT CAST(timezone('UTC', recorded_at) AS DATE) AS reading_date, count(*) AS readings,
+       min(temperature) AS temp_min, max(temperature) AS temp_max, avg(temperature) AS temp_mean,
+       avg(wind_speed) AS mean_wind_speed,
+       count(*) FILTER (WHERE weather_category = 'Rainy') AS rainy_readings,
+       count(*) FILTER (WHERE weather_category = 'Stormy') AS stormy_readings
+FROM readings WHERE recorded_at IS NOT NULL GROUP BY 1
+""",
+    readings=READINGS_SQL,
+)
+
+WEATHER_GAP_HOURS_SQL = with_inputs(
+    """
+SELECT timezone('UTC', hr) AS hour_start FROM grid WHERE hr NOT IN (SELECT hr FROM hours)
+""",
+    readings=READINGS_SQL,
+    hours="""SELECT DISTINCT date_trunc('hour', timezone('UTC', recorded_at)) AS hr
+             FROM readings WHERE recorded_at IS NOT NULL""",
+    grid="""SELECT unnest(generate_series(min(hr), max(hr), INTERVAL 1 HOUR)) AS hr
+            FROM hours HAVING min(hr) IS NOT NULL""",
+)
+
+LATE_WEATHER_READINGS_SQL = with_inputs(
+    """
+SELECT source_file, observed_at, collected_at,
+       (epoch_us(collected_at) - epoch_us(observed_at)) / 60000000 AS delay_minutes
+FROM times
+WHERE collected_at IS NOT NULL AND (epoch_us(collected_at) - epoch_us(observed_at)) / 60000000 > 60
+""",
+    stamped=SNAPSHOT_TIMES_SQL,
+    times="SELECT source_file, to_timestamp(dt) AS observed_at, coalesce(c1, c2) AS collected_at FROM stamped",
+)
+
+WEATHER_SNAPSHOT_QUALITY_SQL = f"""
+SELECT CAST(try_strptime(regexp_extract(source_file, '^[^/]+/(\\d{{4}}/\\d{{2}}/\\d{{2}})/', 1), '%Y/%m/%d') AS DATE)
+         AS landing_day,
+       count(*) AS files, count(DISTINCT source_file) AS distinct_files,
+       count(*) FILTER (WHERE "main" IS NULL OR struct_extract("main", 'temp') IS NULL) AS missing_temp,
+       count(*) FILTER (WHERE _ingested_at IS NULL) AS no_time,
+       count(*) FILTER (WHERE _ingested_at IS NOT NULL AND ({iso_instant_sql('_ingested_at')}) IS NULL) AS bad_time,
+       count(*) FILTER (WHERE weather IS NULL OR len(weather) = 0) AS no_condition,
+       count(*) FILTER (WHERE length(struct_extract(weather[1], 'description')) > 100) AS long_text
+FROM weather_snapshots GROUP BY 1
+"""
+
+WEATHER_PAYLOAD_REJECTS_SQL = """
+SELECT fetch_id, requested_at, status_code, reason FROM (
+  SELECT *, CASE
+    WHEN status_code IS NULL OR status_code NOT BETWEEN 200 AND 299 THEN 'http_error'
+    WHEN body IS NULL OR regexp_full_match(body, '\\s*') THEN 'empty_body'
+    WHEN NOT json_valid(body) THEN 'not_json'
+    WHEN json_type(body) <> 'OBJECT' THEN 'not_object' END AS reason
+  FROM weather_payloads)
+WHERE reason IS NOT NULL
+"""
+
+TRIP_ENRICHED_SQL = ENRICHED_SQL
+
+TRIP_ENRICHED_ALIGNED_SQL = enriched_sql(1)
+
+TRIP_ENRICHED_LOCAL_TIME_SQL = with_inputs(
+    f"""
+SELECT {ENRICHED_TRIP_COLUMNS_SQL}
+FROM fact f LEFT JOIN slots s ON f.pickup_hour = s.local_hour AND f.pickup_day_of_week = s.local_weekday
+""",
+    fact=FACT_TRIPS_SQL,
+    slots=LOCAL_SLOTS_SQL,
+)
+
+TRIP_SUMMARY_PER_HOUR_SQL = with_inputs(
+    """
+SELECT pickup_hour, weather_category, count(*) AS total_trips,
+       avg(trip_distance) AS avg_trip_distance, avg(trip_duration_minutes) AS avg_trip_duration_minutes,
+       avg(fare_amount) AS avg_fare_amount, avg(tip_amount) AS avg_tip_amount,
+       avg(tip_percentage) AS avg_tip_percentage, avg(total_amount) AS avg_total_amount,
+       avg(temperature) AS avg_temperature, avg(humidity) AS avg_humidity, avg(wind_speed) AS avg_wind_speed
+FROM enriched GROUP BY pickup_hour, weather_category
+""",
+    enriched=ENRICHED_SQL,
+)
+
+HIGH_VALUE_ZONES_SQL = """
+SELECT pu_location_id, count(*) AS total_trips, sum(total_amount) AS total_spent,
+       avg(tip_percentage) AS avg_tip_percentage, avg(trip_distance) AS avg_trip_distance,
+       avg(total_amount) AS avg_ticket
+FROM enriched GROUP BY pu_location_id
+HAVING count(*) > 10 AND sum(total_amount) > 300 AND avg(tip_percentage) > 15
+"""
+
+HIGH_VALUE_CUSTOMERS_SQL = with_inputs(HIGH_VALUE_ZONES_SQL, enriched=ENRICHED_SQL)
+
+HIGH_VALUE_ZONE_TRIPS_SQL = with_inputs(
+    """
+SELECT e.pu_location_id, e.pickup_hour, e.tpep_pickup_datetime, e.total_amount, e.tip_percentage,
+       z.total_trips AS zone_total_trips, z.total_spent AS zone_total_spent,
+       z.avg_tip_percentage AS zone_avg_tip_percentage
+FROM enriched e JOIN zones z ON e.pu_location_id = z.pu_location_id
+""",
+    enriched=ENRICHED_SQL,
+    zones=HIGH_VALUE_ZONES_SQL,
+)
+
+HIGH_VALUE_ZONES_BY_HOUR_SQL = with_inputs(
+    f"""
+SELECT e.pickup_hour, count(DISTINCT e.pu_location_id) AS nb_zones_hv,
+       {round_sql('avg(z.avg_tip_percentage)', 2)} AS avg_tip_pct
+FROM enriched e JOIN zones z ON e.pu_location_id = z.pu_location_id
+GROUP BY e.pickup_hour
+""",
+    enriched=ENRICHED_SQL,
+    zones=HIGH_VALUE_ZONES_SQL,
+)
+
+TRIP_READING_PAIRS_BY_SLOT_SQL = with_inputs(
+    """
+SELECT t.pickup_hour, t.day_of_week, t.trips, r.readings, t.trips * r.readings AS pairs
+FROM (SELECT pickup_hour, pickup_day_of_week AS day_of_week, count(*) AS trips FROM fact GROUP BY 1, 2) t
+JOIN (SELECT pickup_hour, day_of_week, count(*) AS readings FROM readings GROUP BY 1, 2) r
+  ON t.pickup_hour = r.pickup_hour AND t.day_of_week = r.day_of_week
+""",
+    fact=FACT_TRIPS_SQL,
+    readings=READINGS_SQL,
+)
+
+WEATHER_SLOT_COVERAGE_SQL = with_inputs(
+    """
+SELECT g.pickup_hour, g.weekday, coalesce(r.readings, 0) AS readings,
+       coalesce(r.readings_with_temp, 0) AS readings_with_temp, coalesce(t.trips, 0) AS trips
+FROM grid g
+LEFT JOIN (SELECT CAST(hour(timezone('UTC', recorded_at)) AS INTEGER) AS pickup_hour,
+                  CAST(dayofweek(timezone('UTC', recorded_at)) + 1 AS INTEGER) AS weekday,
+                  count(*) AS readings, count(temperature) AS readings_with_temp
+           FROM readings WHERE recorded_at IS NOT NULL GROUP BY 1, 2) r
+  ON g.pickup_hour = r.pickup_hour AND g.weekday = r.weekday
+LEFT JOIN (SELECT pickup_hour, pickup_day_of_week AS weekday, count(*) AS trips FROM fact GROUP BY 1, 2) t
+  ON g.pickup_hour = t.pickup_hour AND g.weekday = t.weekday
+""",
+    fact=FACT_TRIPS_SQL,
+    readings=READINGS_SQL,
+    grid="""SELECT CAST(h.range AS INTEGER) AS pickup_hour, CAST(d.range + 1 AS INTEGER) AS weekday
+            FROM range(24) h CROSS JOIN range(7) d""",
+)
+
+# The reports over trip x reading pairs, written as the plain pair join.
+PAIRS_SQL = """
+SELECT f.*, r.temperature AS r_temperature, r.wind_speed AS r_wind_speed, r.weather_category AS r_category
+FROM fact f JOIN readings r ON f.pickup_hour = r.pickup_hour AND f.pickup_day_of_week = r.day_of_week
+"""
+
+PEAK_HOURS_TEMPERATURE_SQL = with_inputs(
+    f"""
+SELECT pickup_hour, count(*) AS nb_trips, {round_sql('avg(r_temperature)', 1)} AS avg_temp_c
+FROM pairs GROUP BY pickup_hour ORDER BY nb_trips DESC, pickup_hour LIMIT 10
+""",
+    fact=FACT_TRIPS_SQL,
+    readings=READINGS_SQL,
+    pairs=PAIRS_SQL,
+)
+
+WEATHER_IMPACT_SQL = with_inputs(
+    f"""
+SELECT r_category AS weather_category, count(*) AS nb_trips,
+       {round_sql('avg(r_wind_speed)', 2)} AS avg_wind_speed,
+       {round_sql('avg(trip_duration_minutes)', 2)} AS avg_duration,
+       {round_sql('avg(tip_percentage)', 2)} AS avg_tip_pct
+FROM pairs GROUP BY r_category
+""",
+    fact=FACT_TRIPS_SQL,
+    readings=READINGS_SQL,
+    pairs=PAIRS_SQL,
+)
+
+WEATHER_IMPACT_PER_TRIP_SQL = with_inputs(
+    f"""
+SELECT s.weather_category, count(*) AS nb_trips, {round_sql('avg(s.wind_speed)', 2)} AS avg_wind_speed,
+       {round_sql('avg(f.trip_duration_minutes)', 2)} AS avg_duration,
+       {round_sql('avg(f.tip_percentage)', 2)} AS avg_tip_pct
+FROM fact f JOIN slots s ON f.pickup_hour = s.pickup_hour AND f.pickup_day_of_week = s.day_of_week
+GROUP BY s.weather_category
+""",
+    fact=FACT_TRIPS_SQL,
+    slots=SLOTS_SQL,
+)
+
+BEHAVIOUR_BY_WEATHER_SQL = with_inputs(
+    f"""
+SELECT weather_category, CAST(sum(total_trips) AS BIGINT) AS total_trips,
+       {round_sql('avg(avg_trip_duration_minutes)', 2)} AS avg_duration,
+       {round_sql('avg(avg_tip_percentage)', 2)} AS avg_tip_pct,
+       {round_sql('avg(avg_total_amount)', 2)} AS avg_fare
+FROM summary WHERE weather_category IS NOT NULL GROUP BY weather_category
+""",
+    summary=TRIP_SUMMARY_PER_HOUR_SQL,
+)
+
+BEHAVIOUR_BY_WEATHER_WEIGHTED_SQL = with_inputs(
+    f"""
+SELECT weather_category, count(*) AS total_trips,
+       {round_sql('avg(trip_duration_minutes)', 2)} AS avg_duration,
+       {round_sql('avg(tip_percentage)', 2)} AS avg_tip_pct,
+       {round_sql('avg(total_amount)', 2)} AS avg_fare
+FROM enriched WHERE weather_category IS NOT NULL GROUP BY weather_category
+""",
+    enriched=ENRICHED_SQL,
+)
+
+TIPS_BY_WEATHER_SQL = with_inputs(
+    f"""
+SELECT weather_category, {round_sql('avg(tip_percentage)', 2)} AS avg_tip_pct,
+       {round_sql('avg(tip_amount)', 2)} AS avg_tip_amount, {round_sql('avg(total_amount)', 2)} AS avg_total,
+       count(*) AS nb_trips
+FROM enriched WHERE weather_category IS NOT NULL AND tip_percentage BETWEEN 0 AND 100
+GROUP BY weather_category
+""",
+    enriched=ENRICHED_SQL,
+)
