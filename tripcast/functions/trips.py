@@ -1,4 +1,9 @@
-"""Column expressions that derive the trip fact's measures."""
+"""Column expressions that derive the trip fact's measures.
+
+Each expression is written once as Spark SQL text over column names and
+turned into a Column with ``F.expr``: building the fact projection then costs
+one call into the JVM per column instead of one per operator.
+"""
 
 from __future__ import annotations
 
@@ -26,38 +31,50 @@ MIN_DURATION_MINUTES = 0
 MAX_DURATION_MINUTES = 300
 
 
-def trip_duration_minutes(pickup: Column, dropoff: Column) -> Column:
+def trip_duration_minutes_sql(pickup: str = "tpep_pickup_datetime", dropoff: str = "tpep_dropoff_datetime") -> str:
     """Minutes between pickup and dropoff, each truncated to whole epoch
     seconds first, so 00:00:00.9 to 00:00:01.1 is 1/60 minute."""
-    return (F.unix_timestamp(dropoff) - F.unix_timestamp(pickup)) / F.lit(60)
+    return f"((unix_timestamp({dropoff}) - unix_timestamp({pickup})) / 60)"
 
 
-def distance_bucket(distance: Column) -> Column:
+def distance_bucket_sql(distance: str = "trip_distance") -> str:
     return (
-        F.when(distance <= SHORT_LIMIT, SHORT_BUCKET)
-        .when(distance <= MEDIUM_LIMIT, MEDIUM_BUCKET)
-        .otherwise(LONG_BUCKET)
+        f"CASE WHEN {distance} <= {SHORT_LIMIT} THEN '{SHORT_BUCKET}' "
+        f"WHEN {distance} <= {MEDIUM_LIMIT} THEN '{MEDIUM_BUCKET}' ELSE '{LONG_BUCKET}' END"
     )
 
 
-def payment_label(payment_type: Column) -> Column:
-    expr = None
-    for code, label in PAYMENT_LABELS.items():
-        expr = (F.when if expr is None else expr.when)(payment_type == code, label)
-    return expr
+def payment_label_sql(payment_type: str = "payment_type") -> str:
+    cases = " ".join(f"WHEN {code} THEN '{label}'" for code, label in PAYMENT_LABELS.items())
+    return f"CASE {payment_type} {cases} END"
 
 
-def tip_percentage(tip: Column, fare: Column) -> Column:
+def tip_percentage_sql(tip: str = "tip_amount", fare: str = "fare_amount") -> str:
     """Tip as a percentage of the fare, narrowed to a 32-bit float and widened
     again, as the fact table has always stored it; NULL tip gives NULL."""
-    pct = (tip / fare * F.lit(100)).cast("float").cast("double")
-    return F.when(fare > 0, pct).otherwise(F.lit(0.0))
+    return f"CASE WHEN {fare} > 0 THEN CAST(CAST({tip} / {fare} * 100 AS FLOAT) AS DOUBLE) ELSE 0.0D END"
 
 
-def pickup_hour(pickup: Column) -> Column:
-    return F.hour(pickup)
+def pickup_hour_sql(pickup: str = "tpep_pickup_datetime") -> str:
+    return f"hour({pickup})"
 
 
-def pickup_weekday(pickup: Column) -> Column:
+def pickup_weekday_sql(pickup: str = "tpep_pickup_datetime") -> str:
     """1 = Sunday to 7 = Saturday, of the wall-clock pickup time."""
-    return F.dayofweek(pickup)
+    return f"dayofweek({pickup})"
+
+
+def trip_duration_minutes(pickup: str = "tpep_pickup_datetime", dropoff: str = "tpep_dropoff_datetime") -> Column:
+    return F.expr(trip_duration_minutes_sql(pickup, dropoff))
+
+
+def distance_bucket(distance: str = "trip_distance") -> Column:
+    return F.expr(distance_bucket_sql(distance))
+
+
+def payment_label(payment_type: str = "payment_type") -> Column:
+    return F.expr(payment_label_sql(payment_type))
+
+
+def tip_percentage(tip: str = "tip_amount", fare: str = "fare_amount") -> Column:
+    return F.expr(tip_percentage_sql(tip, fare))

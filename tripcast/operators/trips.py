@@ -2,7 +2,7 @@
 duration, bucket, payment label, tip percentage and pickup slot.
 
 Everything here is a narrow transformation (no shuffle) except the quality
-report's duplicate count, which must compare whole rows.
+report, which must compare whole raw rows to count exact copies.
 """
 
 from __future__ import annotations
@@ -33,176 +33,167 @@ BAD_FARE = "bad_fare"
 BAD_DISTANCE = "bad_distance"
 BAD_DURATION = "bad_duration"
 
+DURATION_SQL = tf.trip_duration_minutes_sql()
+
+VALID_TRIP_SQL = (
+    "tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL "
+    "AND fare_amount > 0 AND trip_distance > 0 "
+    f"AND {DURATION_SQL} > {tf.MIN_DURATION_MINUTES} AND {DURATION_SQL} < {tf.MAX_DURATION_MINUTES}"
+)
+
+REJECT_REASON_SQL = (
+    f"CASE WHEN tpep_pickup_datetime IS NULL THEN '{MISSING_PICKUP}' "
+    f"WHEN tpep_dropoff_datetime IS NULL THEN '{MISSING_DROPOFF}' "
+    f"WHEN NOT coalesce(fare_amount > 0, false) THEN '{BAD_FARE}' "
+    f"WHEN NOT coalesce(trip_distance > 0, false) THEN '{BAD_DISTANCE}' "
+    f"WHEN {DURATION_SQL} <= {tf.MIN_DURATION_MINUTES} OR {DURATION_SQL} >= {tf.MAX_DURATION_MINUTES} "
+    f"THEN '{BAD_DURATION}' END"
+)
 
-def conform_raw_trips(raw: DataFrame) -> DataFrame:
-    """Rename one monthly file's columns to the fact's names and types.
 
-    A file without ``cbd_congestion_fee`` gets 0.0 for every row; a file that
-    has the column keeps its NULLs. This must run per file format, before any
-    union, or the absent column would turn into NULL. The airport fee is not
-    part of the fact and is dropped.
+def conformed_columns_sql(raw_columns: list[str]) -> list[str]:
+    """Expressions renaming one raw file layout's columns to the fact's names
+    and types.
+
+    A layout without ``cbd_congestion_fee`` gets 0.0 for every row; a layout
+    that has the column keeps its NULLs. The airport fee is not part of the
+    fact and is dropped.
     """
-    cbd = (
-        F.col("cbd_congestion_fee").cast("double")
-        if "cbd_congestion_fee" in raw.columns
-        else F.lit(0.0)
-    )
-    return raw.select(
-        F.col("VendorID").cast("int").alias("vendor_id"),
-        F.col("tpep_pickup_datetime").cast("timestamp_ntz"),
-        F.col("tpep_dropoff_datetime").cast("timestamp_ntz"),
-        F.col("passenger_count").cast("double"),
-        F.col("trip_distance").cast("double"),
-        F.col("RatecodeID").cast("double").alias("rate_code_id"),
-        F.col("store_and_fwd_flag").cast("string"),
-        F.col("PULocationID").cast("int").alias("pu_location_id"),
-        F.col("DOLocationID").cast("int").alias("do_location_id"),
-        F.col("payment_type").try_cast("int").alias("payment_type"),
-        *[F.col(c).cast("double") for c in MONEY_COLUMNS],
-        cbd.alias("cbd_congestion_fee"),
-        F.col("source_period").cast("string"),
-    )
+    cbd = "CAST(cbd_congestion_fee AS DOUBLE)" if "cbd_congestion_fee" in raw_columns else "0.0D"
+    return [
+        "CAST(VendorID AS INT) AS vendor_id",
+        "CAST(tpep_pickup_datetime AS TIMESTAMP_NTZ) AS tpep_pickup_datetime",
+        "CAST(tpep_dropoff_datetime AS TIMESTAMP_NTZ) AS tpep_dropoff_datetime",
+        "CAST(passenger_count AS DOUBLE) AS passenger_count",
+        "CAST(trip_distance AS DOUBLE) AS trip_distance",
+        "CAST(RatecodeID AS DOUBLE) AS rate_code_id",
+        "CAST(store_and_fwd_flag AS STRING) AS store_and_fwd_flag",
+        "CAST(PULocationID AS INT) AS pu_location_id",
+        "CAST(DOLocationID AS INT) AS do_location_id",
+        "TRY_CAST(payment_type AS INT) AS payment_type",
+        *[f"CAST({c} AS DOUBLE) AS {c}" for c in MONEY_COLUMNS],
+        f"{cbd} AS cbd_congestion_fee",
+        "CAST(source_period AS STRING) AS source_period",
+    ]
 
 
-def union_conformed(*raw_frames: DataFrame) -> DataFrame:
-    """Conform each raw format, then stack them (a union is free: no shuffle)."""
-    return reduce(DataFrame.unionByName, [conform_raw_trips(df) for df in raw_frames])
+def conform_raw_trips(raw: DataFrame) -> DataFrame:
+    """One raw file layout renamed and cast to the fact's columns. This must
+    run per layout, before any union, or an absent fee column would turn
+    into NULL instead of 0.0."""
+    return raw.selectExpr(*conformed_columns_sql(raw.columns))
 
 
-def _duration() -> Column:
-    return tf.trip_duration_minutes(F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime"))
+def union_conformed(*raw_frames: DataFrame) -> DataFrame:
+    """Conform each raw layout, then stack them (a union is free: no shuffle)."""
+    return reduce(DataFrame.unionByName, [conform_raw_trips(df) for df in raw_frames])
 
 
 def reject_reason() -> Column:
     """The first validity rule a conformed trip breaks, or NULL if it is valid."""
-    duration = _duration()
-    return (
-        F.when(F.col("tpep_pickup_datetime").isNull(), MISSING_PICKUP)
-        .when(F.col("tpep_dropoff_datetime").isNull(), MISSING_DROPOFF)
-        .when(~F.coalesce(F.col("fare_amount") > 0, F.lit(False)), BAD_FARE)
-        .when(~F.coalesce(F.col("trip_distance") > 0, F.lit(False)), BAD_DISTANCE)
-        .when(
-            (duration <= tf.MIN_DURATION_MINUTES) | (duration >= tf.MAX_DURATION_MINUTES),
-            BAD_DURATION,
-        )
-    )
+    return F.expr(REJECT_REASON_SQL)
+
+
+def fact_columns_sql(ingested_at_sql: str = "current_timestamp()") -> list[str]:
+    """The fact's columns, in order, over a conformed valid trip."""
+    derived = {
+        "trip_duration_minutes": DURATION_SQL,
+        "distance_bucket": tf.distance_bucket_sql(),
+        "payment_label": tf.payment_label_sql(),
+        "tip_percentage": tf.tip_percentage_sql(),
+        "pickup_hour": tf.pickup_hour_sql(),
+        "pickup_day_of_week": tf.pickup_weekday_sql(),
+        "ingested_at": ingested_at_sql,
+    }
+    return [
+        f"CAST({derived[f.name]} AS {f.dataType.simpleString()}) AS {f.name}" if f.name in derived else f.name
+        for f in schemas.FACT_TRIPS.fields
+    ]
 
 
-def clean_conformed(conformed: DataFrame, ingested_at: Column | None = None) -> DataFrame:
+def clean_conformed(conformed: DataFrame, ingested_at_sql: str = "current_timestamp()") -> DataFrame:
     """Keep valid trips and derive the fact's measures, in fact column order.
 
     The four plain predicates reach the Parquet scan as pushed filters; the
-    duration test is computed. ``ingested_at`` defaults to the load time.
+    duration test is computed. ``ingested_at_sql`` (SQL text) defaults to the
+    load time.
     """
-    pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
-    duration = _duration()
-    valid = conformed.where(
-        pickup.isNotNull()
-        & dropoff.isNotNull()
-        & (F.col("fare_amount") > 0)
-        & (F.col("trip_distance") > 0)
-        & (duration > tf.MIN_DURATION_MINUTES)
-        & (duration < tf.MAX_DURATION_MINUTES)
-    )
-    derived = {
-        "trip_duration_minutes": duration,
-        "distance_bucket": tf.distance_bucket(F.col("trip_distance")),
-        "payment_label": tf.payment_label(F.col("payment_type")),
-        "tip_percentage": tf.tip_percentage(F.col("tip_amount"), F.col("fare_amount")),
-        "pickup_hour": tf.pickup_hour(pickup),
-        "pickup_day_of_week": tf.pickup_weekday(pickup),
-        "ingested_at": ingested_at if ingested_at is not None else F.current_timestamp(),
-    }
-    return valid.select(
-        *[
-            derived[name].cast(schemas.FACT_TRIPS[name].dataType).alias(name)
-            if name in derived
-            else F.col(name)
-            for name in schemas.FACT_COLUMNS
-        ]
-    )
+    return conformed.where(VALID_TRIP_SQL).selectExpr(*fact_columns_sql(ingested_at_sql))
 
 
-def clean_trips(*raw_frames: DataFrame, ingested_at: Column | None = None) -> DataFrame:
-    """The trip fact rows of one or more raw trip frames of either format.
+def clean_trips(*raw_frames: DataFrame, ingested_at_sql: str = "current_timestamp()") -> DataFrame:
+    """The trip fact rows of one or more raw trip frames of either layout.
 
     Repeated raw rows stay repeated: trips carry no key, so identical rows
     cannot be told apart from two real trips.
     """
-    return clean_conformed(union_conformed(*raw_frames), ingested_at)
+    return clean_conformed(union_conformed(*raw_frames), ingested_at_sql)
 
 
 def trip_rejects(*raw_frames: DataFrame) -> DataFrame:
     """The raw rows the fact build drops, each with the first rule it breaks."""
-    conformed = union_conformed(*raw_frames)
     return (
-        conformed.withColumn("reason", reject_reason())
-        .where(F.col("reason").isNotNull())
-        .select(
+        union_conformed(*raw_frames)
+        .selectExpr(
             "source_period",
-            "reason",
+            f"{REJECT_REASON_SQL} AS reason",
             "tpep_pickup_datetime",
             "tpep_dropoff_datetime",
-            _duration().alias("duration_minutes"),
+            f"{DURATION_SQL} AS duration_minutes",
             "trip_distance",
             "fare_amount",
-            F.col("pu_location_id").alias("PULocationID"),
+            "pu_location_id AS PULocationID",
             "total_amount",
         )
+        .where("reason IS NOT NULL")
     )
 
 
-def _duplicate_rows(raw: DataFrame) -> DataFrame:
-    """Per source period: raw rows minus distinct raw rows (NULLs equal).
+def _period_counts(raw: DataFrame) -> DataFrame:
+    """Quality counts of one raw layout per source period, in one pass.
 
-    Grouping by every column is the one way to find exact copies; the map-side
-    partial aggregate already folds copies within a task before the shuffle.
+    Rows are first grouped by every column (the only way to find exact
+    copies; NULLs compare equal). Each distinct row then carries its copy
+    count ``_n``, and the validity rules run once per distinct row, weighted
+    by ``_n``. The map-side partial aggregate folds copies within a task
+    before the shuffle.
     """
-    return (
-        raw.groupBy(*raw.columns)
-        .count()
-        .groupBy("source_period")
-        .agg(F.sum(F.col("count") - 1).alias("duplicate_rows"))
+    distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    judged = distinct_rows.selectExpr(*conformed_columns_sql(raw.columns), "_n").selectExpr(
+        "*", f"{REJECT_REASON_SQL} AS reason"
+    )
+    outside_month = (
+        "tpep_pickup_datetime IS NOT NULL AND "
+        "format_string('%04d-%02d', year(tpep_pickup_datetime), month(tpep_pickup_datetime)) <> source_period"
+    )
+    return judged.groupBy("source_period").agg(
+        F.expr("sum(_n)").alias("rows_read"),
+        F.expr("sum(_n) FILTER (WHERE reason IS NULL)").alias("rows_kept"),
+        F.expr("sum(_n - 1)").alias("duplicate_rows"),
+        F.expr(f"sum(_n) FILTER (WHERE {outside_month})").alias("outside_month"),
+        F.expr(f"sum(_n) FILTER (WHERE reason IN ('{MISSING_PICKUP}', '{MISSING_DROPOFF}'))").alias("missing_time"),
+        F.expr(f"sum(_n) FILTER (WHERE reason = '{BAD_FARE}')").alias("bad_fare"),
+        F.expr(f"sum(_n) FILTER (WHERE reason = '{BAD_DISTANCE}')").alias("bad_distance"),
+        F.expr(f"sum(_n) FILTER (WHERE reason = '{BAD_DURATION}')").alias("bad_duration"),
     )
 
 
+QUALITY_COLUMNS = [
+    "rows_read",
+    "rows_kept",
+    "duplicate_rows",
+    "outside_month",
+    "missing_time",
+    "bad_fare",
+    "bad_distance",
+    "bad_duration",
+]
+
+
 def trip_period_quality(*raw_frames: DataFrame) -> DataFrame:
     """Per source period: rows read and kept, exact duplicates, pickups outside
     the file's month, and rejects by first failing rule."""
-    conformed = union_conformed(*raw_frames).withColumn("reason", reject_reason())
-
-    def count_if(cond: Column) -> Column:
-        return F.count(F.when(cond, F.lit(1)))
-
-    reason = F.col("reason")
-    outside = F.col("tpep_pickup_datetime").isNotNull() & (
-        F.format_string(
-            "%04d-%02d", F.year("tpep_pickup_datetime"), F.month("tpep_pickup_datetime")
-        )
-        != F.col("source_period")
-    )
-    counts = conformed.groupBy("source_period").agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        count_if(reason.isNull()).alias("rows_kept"),
-        count_if(outside).alias("outside_month"),
-        count_if(reason.isin(MISSING_PICKUP, MISSING_DROPOFF)).alias("missing_time"),
-        count_if(reason == BAD_FARE).alias("bad_fare"),
-        count_if(reason == BAD_DISTANCE).alias("bad_distance"),
-        count_if(reason == BAD_DURATION).alias("bad_duration"),
-    )
-    duplicates = (
-        reduce(DataFrame.unionByName, [_duplicate_rows(df) for df in raw_frames])
-        .groupBy("source_period")
-        .agg(F.sum("duplicate_rows").alias("duplicate_rows"))
-    )
-    return counts.join(duplicates, "source_period", "left").select(
-        "source_period",
-        "rows_read",
-        "rows_kept",
-        F.coalesce(F.col("duplicate_rows"), F.lit(0)).cast("bigint").alias("duplicate_rows"),
-        "outside_month",
-        "missing_time",
-        "bad_fare",
-        "bad_distance",
-        "bad_duration",
+    per_layout = reduce(DataFrame.unionByName, [_period_counts(df) for df in raw_frames])
+    return per_layout.groupBy("source_period").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in QUALITY_COLUMNS]
     )

@@ -22,6 +22,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Building a plan from Python costs one JVM call per operator; capturing
+    # each call site for error messages doubles that.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
