@@ -138,3 +138,16 @@ def test_rejects_and_fact_partition_the_raw_rows(spark, data_dir):
     frames = read_trip_sources(spark, str(data_dir / "odd"))
     raw = sum(df.count() for df in frames)
     assert ops.clean_trips(*frames).count() + ops.trip_rejects(*frames).count() == raw
+
+
+def test_duplicate_count_is_exact_on_both_paths(spark):
+    raw = rows.trips(
+        spark,
+        [rows.trip()] * 3
+        + [rows.trip(tip_amount=None)] * 2
+        + [rows.trip(PULocationID=i) for i in range(20)]
+        + [rows.trip(source_period="2025-02")] * 2,
+    )
+    for limit in (0, 1000):
+        got = {r.source_period: r.duplicate_rows for r in ops.duplicate_rows(raw, candidate_limit=limit).collect()}
+        assert got == {"2025-01": 2 + 1, "2025-02": 1}

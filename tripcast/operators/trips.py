@@ -2,7 +2,8 @@
 duration, bucket, payment label, tip percentage and pickup slot.
 
 Everything here is a narrow transformation (no shuffle) except the quality
-report, which must compare whole raw rows to count exact copies.
+report, which aggregates per period and must compare whole raw rows to
+count exact copies.
 """
 
 from __future__ import annotations
@@ -149,32 +150,64 @@ def trip_rejects(*raw_frames: DataFrame) -> DataFrame:
     )
 
 
-def _period_counts(raw: DataFrame) -> DataFrame:
-    """Quality counts of one raw layout per source period, in one pass.
+# Most hash groups with copies that the duplicate count will broadcast; past
+# this it groups every row by every column instead.
+DUPLICATE_CANDIDATE_LIMIT = 2_000_000
 
-    Rows are first grouped by every column (the only way to find exact
-    copies; NULLs compare equal). Each distinct row then carries its copy
-    count ``_n``, and the validity rules run once per distinct row, weighted
-    by ``_n``. The map-side partial aggregate folds copies within a task
-    before the shuffle.
+
+def _copies_per_period(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return (
+        rows.groupBy(*columns)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("source_period")
+        .agg(F.sum(F.col("_n") - 1).alias("duplicate_rows"))
+    )
+
+
+def duplicate_rows(raw: DataFrame, candidate_limit: int = DUPLICATE_CANDIDATE_LIMIT) -> DataFrame:
+    """Per source period: raw rows minus distinct raw rows, all columns
+    compared and NULLs equal.
+
+    Grouping every row by every column shuffles the whole table. Instead each
+    row is first reduced to two hashes of all its columns, and only (period,
+    hashes) is shuffled to find hash values seen more than once. Those
+    candidates are materialised and counted: when there are at most
+    ``candidate_limit``, they are broadcast, the rows behind them (copies
+    plus rare collisions) are picked out without a shuffle, and only those
+    are grouped by every column, which settles the exact count. With more
+    candidates the wide grouping of every row is used.
     """
-    distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
-    judged = distinct_rows.selectExpr(*conformed_columns_sql(raw.columns), "_n").selectExpr(
-        "*", f"{REJECT_REASON_SQL} AS reason"
+    from tripcast.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(raw.sparkSession)
+    cols = [F.col(c) for c in raw.columns]
+    keys = ["source_period", "_h1", "_h2"]
+    hashed = raw.withColumns({"_h1": F.xxhash64(*cols), "_h2": F.hash(*cols)})
+    repeated = (
+        hashed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1).select(*keys).checkpoint()
     )
+    if repeated.count() > candidate_limit:
+        return _copies_per_period(raw, raw.columns)
+    candidates = hashed.join(F.broadcast(repeated), keys, "left_semi").drop("_h1", "_h2")
+    return _copies_per_period(candidates, raw.columns)
+
+
+def _period_counts(conformed: DataFrame) -> DataFrame:
+    """Rows read and kept, pickups outside the file's month, and rejects by
+    first failing rule, per source period (a partial aggregate per task)."""
+    judged = conformed.selectExpr("*", f"{REJECT_REASON_SQL} AS reason")
     outside_month = (
         "tpep_pickup_datetime IS NOT NULL AND "
         "format_string('%04d-%02d', year(tpep_pickup_datetime), month(tpep_pickup_datetime)) <> source_period"
     )
     return judged.groupBy("source_period").agg(
-        F.expr("sum(_n)").alias("rows_read"),
-        F.expr("sum(_n) FILTER (WHERE reason IS NULL)").alias("rows_kept"),
-        F.expr("sum(_n - 1)").alias("duplicate_rows"),
-        F.expr(f"sum(_n) FILTER (WHERE {outside_month})").alias("outside_month"),
-        F.expr(f"sum(_n) FILTER (WHERE reason IN ('{MISSING_PICKUP}', '{MISSING_DROPOFF}'))").alias("missing_time"),
-        F.expr(f"sum(_n) FILTER (WHERE reason = '{BAD_FARE}')").alias("bad_fare"),
-        F.expr(f"sum(_n) FILTER (WHERE reason = '{BAD_DISTANCE}')").alias("bad_distance"),
-        F.expr(f"sum(_n) FILTER (WHERE reason = '{BAD_DURATION}')").alias("bad_duration"),
+        F.expr("count(1)").alias("rows_read"),
+        F.expr("count(1) FILTER (WHERE reason IS NULL)").alias("rows_kept"),
+        F.expr(f"count(1) FILTER (WHERE {outside_month})").alias("outside_month"),
+        F.expr(f"count(1) FILTER (WHERE reason IN ('{MISSING_PICKUP}', '{MISSING_DROPOFF}'))").alias("missing_time"),
+        F.expr(f"count(1) FILTER (WHERE reason = '{BAD_FARE}')").alias("bad_fare"),
+        F.expr(f"count(1) FILTER (WHERE reason = '{BAD_DISTANCE}')").alias("bad_distance"),
+        F.expr(f"count(1) FILTER (WHERE reason = '{BAD_DURATION}')").alias("bad_duration"),
     )
 
 
@@ -192,8 +225,17 @@ QUALITY_COLUMNS = [
 
 def trip_period_quality(*raw_frames: DataFrame) -> DataFrame:
     """Per source period: rows read and kept, exact duplicates, pickups outside
-    the file's month, and rejects by first failing rule."""
-    per_layout = reduce(DataFrame.unionByName, [_period_counts(df) for df in raw_frames])
-    return per_layout.groupBy("source_period").agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in QUALITY_COLUMNS]
+    the file's month, and rejects by first failing rule.
+
+    Duplicates are counted within each raw layout (rows of different layouts
+    never compare equal); both parts are small per-period tables joined at
+    the end.
+    """
+    counts = _period_counts(union_conformed(*raw_frames))
+    copies = reduce(DataFrame.unionByName, [duplicate_rows(df) for df in raw_frames])
+    copies = copies.groupBy("source_period").agg(F.sum("duplicate_rows").alias("duplicate_rows"))
+    joined = counts.join(copies, "source_period", "left")
+    return joined.select(
+        "source_period",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in QUALITY_COLUMNS],
     )
