@@ -227,3 +227,32 @@ def test_hourly_refresh_lands_and_loads_the_day(spark):
     again = refresh()
     assert sorted(map(tuple, again)) == sorted(map(tuple, first))
     assert [r.reason for r in spark.read.parquet(f"{run}/quarantine").collect()] == ["http_error"]
+
+
+def test_landed_file_readers(spark):
+    import os
+
+    from tripcast.sources.tables import read_trip_month, read_weather_day, read_weather_hour
+
+    root = _tmp()
+    folder = f"{root}/nyc/2026/05/09"
+    os.makedirs(folder)
+    sample = {k: v for k, v in rows.snapshot().items() if k != "source_file"}
+    for name, stamp in [("weather_20260509_171001.json", "2026-05-09T17:10:01Z"), ("weather_20260509_181002.json", "2026-05-09T18:10:02Z")]:
+        with open(f"{folder}/{name}", "w") as out:
+            json.dump(dict(sample, _ingested_at=stamp), out, indent=2)
+    day = read_weather_day(spark, root, "2026-05-09", 18)
+    assert sorted(r.source_file for r in day.collect()) == [
+        "nyc/2026/05/09/weather_20260509_171001.json",
+        "nyc/2026/05/09/weather_20260509_181002.json",
+    ]
+    hour = read_weather_hour(spark, root, "2026-05-09", 18).collect()
+    assert [r._ingested_at for r in hour] == ["2026-05-09T18:10:02Z"]
+    assert hour[0].main.temp == 18.5
+    with pytest.raises(ValueError):
+        read_weather_day(spark, root, "2026-05-09", 24)
+    with pytest.raises(FileNotFoundError):
+        read_weather_day(spark, root, "2026-05-10", 1)
+    assert read_weather_day(spark, root, "2026-05-10", 1, missing_ok=True).count() == 0
+    rows.trips(spark, [rows.trip(), rows.trip()]).write.parquet(f"{root}/yellow_taxi/2025/01/yellow_tripdata_2025-01.parquet")
+    assert read_trip_month(spark, root, "2025-01").count() == 2

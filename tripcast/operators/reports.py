@@ -14,10 +14,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcast.functions.numbers import round_half_away
+from tripcast.operators import marts
 
 TIP_PCT_RANGE = (0, 100)
 
 
+def order_report(df: DataFrame, *keys: Column) -> DataFrame:
+    """Sort a (small) report for display. Ascending keys put NULL last and
+    descending keys put it first, as the reports have always been read."""
+    return df.orderBy(*keys)
+
+
+def asc(name: str) -> Column:
+    return F.col(name).asc_nulls_last()
+
+
+def desc(name: str) -> Column:
+    return F.col(name).desc_nulls_first()
+
+
 def _weighted_mean(weight: Column, total: Column, count: Column) -> Column:
     """sum(weight * total) / sum(weight * count): the mean of the values
     behind per-group ``total``/``count`` when each group is repeated
@@ -165,15 +180,35 @@ def behaviour_by_weather_weighted(enriched: DataFrame) -> DataFrame:
     )
 
 
-def high_value_zones_by_hour(enriched: DataFrame, zones: DataFrame) -> DataFrame:
+def high_value_zones_by_hour(enriched: DataFrame, zones: DataFrame | None = None) -> DataFrame:
     """Per pickup hour: high-value zones with trips, and their mean tip
     percentage weighted by those trips.
 
-    Trips are first reduced to (zone, hour) counts, so the join with the zone
-    mart is between two small aggregates and the distinct count becomes a
-    plain count.
+    Trips are first reduced to (zone, hour) counts and sums. Without a
+    ``zones`` table the high-value zones are derived from those same sums, so
+    the trips are scanned once; the join is then between two aggregates and
+    the distinct count becomes a plain count.
     """
-    zone_hours = enriched.groupBy("pu_location_id", "pickup_hour").agg(F.count(F.lit(1)).alias("trips"))
+    zone_hours = enriched.groupBy("pu_location_id", "pickup_hour").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").alias("spent"),
+        F.sum("tip_percentage").alias("tip_sum"),
+        F.count("tip_percentage").alias("tip_count"),
+    )
+    if zones is None:
+        zones = (
+            zone_hours.groupBy("pu_location_id")
+            .agg(
+                F.sum("trips").alias("total_trips"),
+                F.sum("spent").alias("total_spent"),
+                F.try_divide(F.sum("tip_sum"), F.sum("tip_count")).alias("avg_tip_percentage"),
+            )
+            .where(
+                (F.col("total_trips") > marts.MIN_TRIPS)
+                & (F.col("total_spent") > marts.MIN_SPENT)
+                & (F.col("avg_tip_percentage") > marts.MIN_TIP_PERCENTAGE)
+            )
+        )
     side = zones.select("pu_location_id", F.col("avg_tip_percentage").alias("zone_tip"))
     joined = zone_hours.join(side, "pu_location_id")
     trips, tip = F.col("trips"), F.col("zone_tip")

@@ -8,6 +8,8 @@ from tripcast.operators import marts, reports, stats
 from tripcast.operators import trips as trip_ops
 from tripcast.operators.conform import conform_fact_trips as conform_fact
 from tripcast.operators.slots import trips_by_slot as slot_sums
+from tripcast.operators.reports import asc
+from tripcast.operators.reports import order_report as order
 from tripcast.plans import inputs
 from tripcast.plans.inputs import FACT_TRIPS_SQL, RAW_TRIPS_SQL, TRIP_DURATION_SQL, round_sql, with_inputs
 from tripcast.sources.tables import read_trip_sources
@@ -34,11 +36,11 @@ def trips_by_slot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tips_by_distance(spark: SparkSession, root: str) -> DataFrame:
-    return reports.tips_by_distance(inputs.fact(spark, root))
+    return order(reports.tips_by_distance(inputs.fact(spark, root)), asc("distance_bucket"))
 
 
 def trips_by_hour(spark: SparkSession, root: str) -> DataFrame:
-    return reports.trips_by_hour(inputs.fact(spark, root))
+    return order(reports.trips_by_hour(inputs.fact(spark, root)), asc("pickup_hour"))
 
 
 def peak_hour(spark: SparkSession, root: str) -> DataFrame:

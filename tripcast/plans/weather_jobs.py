@@ -9,6 +9,8 @@ from tripcast.operators import enrich, marts, reports, slots
 from tripcast.operators import weather as weather_ops
 from tripcast.operators.conform import conform_weather_rows as conform_readings
 from tripcast.plans import inputs
+from tripcast.operators.reports import asc, desc
+from tripcast.operators.reports import order_report as order
 from tripcast.plans.dimension import with_weather_ids
 from tripcast.plans.inputs import ENRICHED_TRIP_COLUMNS_SQL, FACT_TRIPS_SQL, READINGS_SQL, SLOT_AGGREGATES_SQL
 from tripcast.plans.inputs import SNAPSHOT_TIMES_SQL, enriched_sql, iso_instant_sql, readings_sql, round_sql, with_inputs
@@ -84,11 +86,12 @@ def trip_enriched_local_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trip_summary_per_hour(spark: SparkSession, root: str) -> DataFrame:
-    return marts.trip_summary_per_hour(inputs.enriched(spark, root))
+    summary = marts.trip_summary_per_hour(inputs.enriched(spark, root))
+    return order(summary, asc("pickup_hour"), asc("weather_category"))
 
 
 def high_value_customers(spark: SparkSession, root: str) -> DataFrame:
-    return inputs.high_value(spark, root)
+    return order(inputs.high_value(spark, root), desc("total_spent"))
 
 
 def high_value_zone_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -97,8 +100,7 @@ def high_value_zone_trips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def high_value_zones_by_hour(spark: SparkSession, root: str) -> DataFrame:
-    enriched = inputs.enriched(spark, root)
-    return reports.high_value_zones_by_hour(enriched, marts.high_value_customers(enriched))
+    return order(reports.high_value_zones_by_hour(inputs.enriched(spark, root)), asc("pickup_hour"))
 
 
 def trip_reading_pairs_by_slot(spark: SparkSession, root: str) -> DataFrame:
@@ -114,7 +116,7 @@ def peak_hours_temperature(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weather_impact(spark: SparkSession, root: str) -> DataFrame:
-    return reports.weather_impact(inputs.fact(spark, root), inputs.readings(spark, root))
+    return order(reports.weather_impact(inputs.fact(spark, root), inputs.readings(spark, root)), desc("nb_trips"))
 
 
 def weather_impact_per_trip(spark: SparkSession, root: str) -> DataFrame:
@@ -122,7 +124,8 @@ def weather_impact_per_trip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def behaviour_by_weather(spark: SparkSession, root: str) -> DataFrame:
-    return reports.behaviour_by_weather(marts.trip_summary_per_hour(inputs.enriched(spark, root)))
+    by_weather = reports.behaviour_by_weather(marts.trip_summary_per_hour(inputs.enriched(spark, root)))
+    return order(by_weather, desc("total_trips"))
 
 
 def behaviour_by_weather_weighted(spark: SparkSession, root: str) -> DataFrame:
@@ -130,7 +133,7 @@ def behaviour_by_weather_weighted(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tips_by_weather(spark: SparkSession, root: str) -> DataFrame:
-    return reports.tips_by_weather(inputs.enriched(spark, root))
+    return order(reports.tips_by_weather(inputs.enriched(spark, root)), desc("avg_tip_pct"))
 
 
 # DuckDB SQL over the raw tables stating what each job above returns.
