@@ -148,6 +148,8 @@ def test_duplicate_count_is_exact_on_both_paths(spark):
         + [rows.trip(PULocationID=i) for i in range(20)]
         + [rows.trip(source_period="2025-02")] * 2,
     )
-    for limit in (0, 1000):
-        got = {r.source_period: r.duplicate_rows for r in ops.duplicate_rows(raw, candidate_limit=limit).collect()}
+    # Small-table path, wide fallback past the candidate limit, two phases.
+    for small_bytes, limit in ((None, 1000), (0, 0), (0, 1000)):
+        result = ops.duplicate_rows(raw, candidate_limit=limit, small_bytes=small_bytes)
+        got = {r.source_period: r.duplicate_rows for r in result.collect()}
         assert got == {"2025-01": 2 + 1, "2025-02": 1}

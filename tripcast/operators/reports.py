@@ -20,9 +20,14 @@ TIP_PCT_RANGE = (0, 100)
 
 
 def order_report(df: DataFrame, *keys: Column) -> DataFrame:
-    """Sort a (small) report for display. Ascending keys put NULL last and
-    descending keys put it first, as the reports have always been read."""
-    return df.orderBy(*keys)
+    """Sort a report for display. Ascending keys put NULL last and
+    descending keys put it first, as the reports have always been read.
+
+    Only for reports whose size is bounded by their keys' domain (hours,
+    categories, buckets, zones): the rows are gathered into one partition
+    and sorted there, which avoids the sampling job of a global sort.
+    """
+    return df.coalesce(1).sortWithinPartitions(*keys)
 
 
 def asc(name: str) -> Column:

@@ -164,7 +164,9 @@ def _copies_per_period(rows: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def duplicate_rows(raw: DataFrame, candidate_limit: int = DUPLICATE_CANDIDATE_LIMIT) -> DataFrame:
+def duplicate_rows(
+    raw: DataFrame, candidate_limit: int = DUPLICATE_CANDIDATE_LIMIT, small_bytes: int | None = None
+) -> DataFrame:
     """Per source period: raw rows minus distinct raw rows, all columns
     compared and NULLs equal.
 
@@ -175,10 +177,15 @@ def duplicate_rows(raw: DataFrame, candidate_limit: int = DUPLICATE_CANDIDATE_LI
     ``candidate_limit``, they are broadcast, the rows behind them (copies
     plus rare collisions) are picked out without a shuffle, and only those
     are grouped by every column, which settles the exact count. With more
-    candidates the wide grouping of every row is used.
+    candidates, or for a table of at most ``small_bytes``, the wide grouping
+    of every row is used.
     """
+    from tripcast.plans.sizing import SMALL_INPUT_BYTES, is_small
     from tripcast.session import ensure_checkpoint_dir
 
+    if is_small(raw, limit=SMALL_INPUT_BYTES if small_bytes is None else small_bytes):
+        # A small table's wide shuffle is cheaper than two extra jobs.
+        return _copies_per_period(raw, raw.columns)
     ensure_checkpoint_dir(raw.sparkSession)
     cols = [F.col(c) for c in raw.columns]
     keys = ["source_period", "_h1", "_h2"]

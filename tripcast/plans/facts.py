@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.operators.trips import clean_trips
+from tripcast.plans.sizing import spread_if_small
 from tripcast.sources import sinks
 from tripcast.sources.landing import month_manifest, pending_months
 
@@ -36,7 +37,7 @@ def load_trip_period(raw_frames: list[DataFrame], period: str, fact_path: str) -
     spark = rows[0].sparkSession
     if not any(df.limit(1).count() for df in rows):
         raise LoadError(f"no raw trips for period {period}")
-    sinks.replace_partitions(clean_trips(*rows), fact_path, PARTITION)
+    sinks.replace_partitions(spread_if_small(clean_trips(*rows), *rows), fact_path, PARTITION)
     return read_fact(spark, fact_path).where(F.col(PARTITION) == period)
 
 
@@ -44,7 +45,7 @@ def backfill_trips(raw_frames: list[DataFrame], fact_path: str) -> DataFrame:
     """Clean every period of every raw format and replace those periods in
     the fact table (each format is conformed before the union)."""
     spark = raw_frames[0].sparkSession
-    sinks.replace_partitions(clean_trips(*raw_frames), fact_path, PARTITION)
+    sinks.replace_partitions(spread_if_small(clean_trips(*raw_frames), *raw_frames), fact_path, PARTITION)
     return read_fact(spark, fact_path)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripcast.operators.enrich import trip_enriched
 from tripcast.operators.marts import high_value_customers, trip_summary_per_hour
 from tripcast.operators.slots import weather_slots
+from tripcast.plans.sizing import spread_if_small
 from tripcast.sources import sinks
 
 ENRICHED = "trip_enriched"
@@ -23,7 +24,7 @@ def build_marts(spark: SparkSession, fact: DataFrame, readings: DataFrame, mart_
     """Write the three marts under ``mart_root`` and return (mart, row_count)."""
     root = mart_root.rstrip("/")
     enriched_path = f"{root}/{ENRICHED}"
-    sinks.overwrite(trip_enriched(fact, weather_slots(readings)), enriched_path)
+    sinks.overwrite(trip_enriched(spread_if_small(fact), weather_slots(readings)), enriched_path)
     enriched = spark.read.parquet(enriched_path)
     sinks.overwrite(trip_summary_per_hour(enriched), f"{root}/{SUMMARY}")
     sinks.overwrite(high_value_customers(enriched), f"{root}/{HIGH_VALUE}")

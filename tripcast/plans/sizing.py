@@ -1,0 +1,34 @@
+"""Choosing between plans by input size.
+
+Catalyst estimates a scan's size from its files before anything runs. Jobs
+use that estimate to pick a strategy: small inputs are spread over all cores
+before heavy per-row work (their shuffle is cheap), and large inputs keep the
+plan that avoids moving full rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# Inputs up to this size count as small.
+SMALL_INPUT_BYTES = 512 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (exact file sizes for a plain scan)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
+def is_small(*frames: DataFrame, limit: int = SMALL_INPUT_BYTES) -> bool:
+    return sum(estimated_bytes(df) for df in frames) <= limit
+
+
+def spread_if_small(df: DataFrame, *inputs: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's cores when its ``inputs`` are
+    small, so a few large input files do not leave the other cores idle for
+    the per-row work that follows; large inputs are left as partitioned."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if parallelism > 1 and is_small(*(inputs or (df,))):
+        return df.repartition(parallelism)
+    return df
