@@ -190,32 +190,34 @@ def high_value_zones_by_hour(enriched: DataFrame, zones: DataFrame | None = None
     percentage weighted by those trips.
 
     Trips are first reduced to (zone, hour) counts and sums. Without a
-    ``zones`` table the high-value zones are derived from those same sums, so
-    the trips are scanned once; the join is then between two aggregates and
-    the distinct count becomes a plain count.
+    ``zones`` table, each zone's mart measures are window totals over its
+    (at most 24) rows of that aggregate, so the trips are scanned once and
+    nothing is joined; with one, the aggregate is joined to it. Either way
+    the distinct zone count becomes a plain count. Trips without a zone
+    never match a zone.
     """
-    zone_hours = enriched.groupBy("pu_location_id", "pickup_hour").agg(
+    zone_hours = enriched.where(F.col("pu_location_id").isNotNull()).groupBy("pu_location_id", "pickup_hour").agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("total_amount").alias("spent"),
         F.sum("tip_percentage").alias("tip_sum"),
         F.count("tip_percentage").alias("tip_count"),
     )
     if zones is None:
-        zones = (
-            zone_hours.groupBy("pu_location_id")
-            .agg(
-                F.sum("trips").alias("total_trips"),
-                F.sum("spent").alias("total_spent"),
-                F.try_divide(F.sum("tip_sum"), F.sum("tip_count")).alias("avg_tip_percentage"),
-            )
-            .where(
-                (F.col("total_trips") > marts.MIN_TRIPS)
-                & (F.col("total_spent") > marts.MIN_SPENT)
-                & (F.col("avg_tip_percentage") > marts.MIN_TIP_PERCENTAGE)
-            )
+        zone = Window.partitionBy("pu_location_id")
+        joined = zone_hours.select(
+            "pickup_hour",
+            "trips",
+            F.try_divide(F.sum("tip_sum").over(zone), F.sum("tip_count").over(zone)).alias("zone_tip"),
+            F.sum("trips").over(zone).alias("total_trips"),
+            F.sum("spent").over(zone).alias("total_spent"),
+        ).where(
+            (F.col("total_trips") > marts.MIN_TRIPS)
+            & (F.col("total_spent") > marts.MIN_SPENT)
+            & (F.col("zone_tip") > marts.MIN_TIP_PERCENTAGE)
         )
-    side = zones.select("pu_location_id", F.col("avg_tip_percentage").alias("zone_tip"))
-    joined = zone_hours.join(side, "pu_location_id")
+    else:
+        side = zones.select("pu_location_id", F.col("avg_tip_percentage").alias("zone_tip"))
+        joined = zone_hours.join(side, "pu_location_id")
     trips, tip = F.col("trips"), F.col("zone_tip")
     return joined.groupBy("pickup_hour").agg(
         F.count(F.lit(1)).alias("nb_zones_hv"),
