@@ -50,6 +50,7 @@ CASES = {
         weather_jobs.BEHAVIOUR_BY_WEATHER_WEIGHTED_SQL,
     ),
     "tips_by_weather": (weather_jobs.tips_by_weather, weather_jobs.TIPS_BY_WEATHER_SQL),
+    "zone_weather_sensitivity": (weather_jobs.zone_weather_sensitivity, weather_jobs.ZONE_WEATHER_SENSITIVITY_SQL),
     "pending_months": (load_jobs.pending_months, load_jobs.PENDING_MONTHS_SQL),
 }
 

@@ -283,3 +283,32 @@ def zone_hour_demand(fact: DataFrame) -> DataFrame:
         F.sum("total_amount").alias("total_spent"),
         F.avg("tip_percentage").alias("avg_tip_percentage"),
     )
+
+
+WET_CATEGORIES = ("Rainy", "Stormy")
+DRY_CATEGORY = "Clear"
+
+
+def zone_weather_sensitivity(enriched: DataFrame) -> DataFrame:
+    """Per pickup zone: trips in clear and in wet (rainy or stormy) weather,
+    the mean tip percentage of each, and the wet-minus-clear gap.
+
+    Meant for trips enriched with the weather of their own hour and weekday.
+    One aggregate by zone; the hot zone is folded map-side like any other.
+    """
+    cat = F.col("weather_category")
+    wet, dry = cat.isin(*WET_CATEGORIES), cat == DRY_CATEGORY
+    tip = F.col("tip_percentage")
+    tip_dry = F.avg(F.when(dry, tip))
+    tip_wet = F.avg(F.when(wet, tip))
+    return (
+        enriched.where(F.col("pu_location_id").isNotNull() & (wet | dry))
+        .groupBy("pu_location_id")
+        .agg(
+            F.count(F.when(dry, 1)).alias("trips_clear"),
+            F.count(F.when(wet, 1)).alias("trips_wet"),
+            round_half_away(tip_dry, 2).alias("avg_tip_pct_clear"),
+            round_half_away(tip_wet, 2).alias("avg_tip_pct_wet"),
+            round_half_away(tip_wet - tip_dry, 2).alias("tip_pct_gap"),
+        )
+    )

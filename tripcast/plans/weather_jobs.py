@@ -136,6 +136,11 @@ def tips_by_weather(spark: SparkSession, root: str) -> DataFrame:
     return order(reports.tips_by_weather(inputs.enriched(spark, root)), desc("avg_tip_pct"))
 
 
+def zone_weather_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    aligned = enrich.trip_enriched_aligned(inputs.fact(spark, root), inputs.slots(spark, root))
+    return reports.zone_weather_sensitivity(aligned)
+
+
 # DuckDB SQL over the raw tables stating what each job above returns.
 
 NORMALIZE_WEATHER_SQL = READINGS_SQL
@@ -385,3 +390,19 @@ GROUP BY weather_category
 """,
     enriched=ENRICHED_SQL,
 )
+
+ZONE_WEATHER_SENSITIVITY_SQL = with_inputs(
+    f"""
+SELECT pu_location_id,
+       count(*) FILTER (WHERE weather_category = 'Clear') AS trips_clear,
+       count(*) FILTER (WHERE weather_category IN ('Rainy', 'Stormy')) AS trips_wet,
+       {round_sql("avg(tip_percentage) FILTER (WHERE weather_category = 'Clear')", 2)} AS avg_tip_pct_clear,
+       {round_sql("avg(tip_percentage) FILTER (WHERE weather_category IN ('Rainy', 'Stormy'))", 2)} AS avg_tip_pct_wet,
+       {round_sql("avg(tip_percentage) FILTER (WHERE weather_category IN ('Rainy', 'Stormy'))"
+                  " - avg(tip_percentage) FILTER (WHERE weather_category = 'Clear')", 2)} AS tip_pct_gap
+FROM enriched
+WHERE pu_location_id IS NOT NULL AND weather_category IN ('Clear', 'Rainy', 'Stormy')
+GROUP BY pu_location_id
+""",
+    enriched=enriched_sql(1),
+)
