@@ -84,11 +84,14 @@ def ingest_trip_files(
     """
     manifest = month_manifest(spark, start, end)
     pending = pending_months(manifest, landed, force).select("source_period").withColumn("pending", F.lit(True))
-    available = None
-    for df in raw_frames:
-        counts = df.groupBy("source_period").agg(F.count(F.lit(1)).alias("n"))
-        available = counts if available is None else available.unionByName(counts)
-    available = available.groupBy("source_period").agg(F.sum("n").alias("rows_available"))
+    per_layout = None
+    for index, df in enumerate(raw_frames):
+        counts = df.groupBy("source_period").agg(F.count(F.lit(1)).alias("n")).withColumn("layout", F.lit(index))
+        per_layout = counts if per_layout is None else per_layout.unionByName(counts)
+    available = per_layout.groupBy("source_period").agg(
+        F.sum("n").alias("rows_available"),
+        F.collect_list(F.when(F.col("n") > 0, F.col("layout"))).alias("layouts"),
+    )
     plan = (
         manifest.join(pending, "source_period", "left")
         .join(available, "source_period", "left")
@@ -100,6 +103,7 @@ def ingest_trip_files(
             .otherwise(FAILED)
             .alias("status"),
             F.coalesce("rows_available", F.lit(0)).cast("bigint").alias("rows_available"),
+            "layouts",
         )
     )
     # The plan has one row per month of the range: a small driver-side list.
@@ -107,10 +111,12 @@ def ingest_trip_files(
     for month in months:
         if month["status"] != SUCCESS:
             continue
-        rows = [df.where(F.col("source_period") == month["source_period"]) for df in raw_frames]
         target = f"{landing_root.rstrip('/')}/{month['object_path']}"
-        for i, df in enumerate(rows):
-            df.write.mode("overwrite" if i == 0 else "append").parquet(target)
+        # Only layouts holding rows of the month are landed; a month normally
+        # comes in one layout.
+        for i, layout in enumerate(sorted(month["layouts"])):
+            rows = raw_frames[layout].where(F.col("source_period") == month["source_period"])
+            rows.write.mode("overwrite" if i == 0 else "append").parquet(target)
     status = spark.createDataFrame(
         [
             (
