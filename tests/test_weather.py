@@ -208,3 +208,32 @@ def test_snapshot_quality(spark):
         1,
     )
     assert got[dt.date(2026, 5, 10)].no_condition == 1
+
+
+def test_results_do_not_depend_on_the_session_zone(spark):
+    from tripcast.sources import payloads
+
+    # Instants around the New York spring-forward and fall-back changes.
+    # 02:30 UTC on 9 March is also a wall-clock time New York skips.
+    stamps = ["2025-03-09T06:30:00Z", "2025-03-09T07:30:00Z", "2025-11-02T05:30:00Z", "2025-11-02T06:30:00Z", "2025-03-09T02:30:00Z"]
+    snaps = rows.snapshots(spark, [rows.snapshot(_ingested_at=s) for s in stamps])
+    at = [dt.datetime.fromisoformat(s.replace("Z", "+00:00")) for s in stamps]
+    schema = "fetch_id bigint, requested_at timestamp, city string, units string, status_code int, body string"
+    responses = spark.createDataFrame([(i, t, "nyc", "metric", 200, "{}") for i, t in enumerate(at)], schema)
+
+    def run():
+        readings = ops.normalize_weather(snaps).selectExpr("unix_seconds(recorded_at)", "pickup_hour", "day_of_week")
+        daily = ops.weather_daily_summary(ops.normalize_weather(snaps)).select("reading_date", "readings")
+        landed = payloads.weather_payload_landing(responses).select("fetch_id", "object_path", "ingested_text")
+        return [sorted(map(tuple, df.collect())) for df in (readings, daily, landed)]
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        utc = run()
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert run() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert sorted(r[1] for r in utc[0]) == [2, 5, 6, 6, 7]
+    assert utc[2][1][1] == "nyc/2025/03/09/weather_20250309_073000.json"
+    assert utc[2][4][1:] == ("nyc/2025/03/09/weather_20250309_023000.json", "2025-03-09T02:30:00.000000+00:00")

@@ -80,6 +80,28 @@ def utc_hour_start(instant: Column) -> Column:
     )
 
 
-def utc_text(instant: Column, pattern: str) -> Column:
-    """Format an instant's UTC wall-clock time with a datetime pattern."""
-    return F.date_format(wall_clock(instant), pattern)
+def utc_fields(instant: Column) -> dict[str, Column]:
+    """Year, month, day, hour, minute, second and microsecond of an instant
+    in UTC, as integers.
+
+    Text is built from these rather than with ``date_format``, which reads a
+    wall-clock value through the session zone and would move a UTC time that
+    the session zone skips (a daylight-saving gap) by an hour.
+    """
+    clock = wall_clock(instant)
+    return {
+        "year": F.year(clock),
+        "month": F.month(clock),
+        "day": F.dayofmonth(clock),
+        "hour": F.hour(clock),
+        "minute": F.minute(clock),
+        "second": F.second(clock),
+        "micros": F.pmod(F.unix_micros(instant), F.lit(1_000_000)),
+    }
+
+
+def utc_text(instant: Column, template: str, *fields: str) -> Column:
+    """``format_string(template, fields...)`` over the instant's UTC fields,
+    e.g. ``utc_text(ts, "%04d-%02d", "year", "month")``."""
+    parts = utc_fields(instant)
+    return F.format_string(template, *[parts[name] for name in fields])

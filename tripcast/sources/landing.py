@@ -35,15 +35,15 @@ def month_manifest(
             )
         ).alias("month")
     )
-    period = F.date_format("month", "yyyy-MM")
+    year, month = F.year("month"), F.month("month")
+    period = F.format_string("%04d-%02d", year, month)
     file_name = F.concat(F.lit(TRIP_FILE_PREFIX), period, F.lit(".parquet"))
+    folder = F.format_string(f"{TRIP_FILE_FOLDER}/%04d/%02d/", year, month)
     return months.select(
         period.alias("source_period"),
         file_name.alias("file_name"),
         F.concat(F.lit(base_uri.rstrip("/") + "/"), file_name).alias("source_uri"),
-        F.concat_ws("/", F.lit(TRIP_FILE_FOLDER), F.date_format("month", "yyyy"), F.date_format("month", "MM"), file_name).alias(
-            "object_path"
-        ),
+        F.concat(folder, file_name).alias("object_path"),
     )
 
 
