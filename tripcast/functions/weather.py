@@ -18,13 +18,8 @@ CATEGORY_BY_CONDITION = {
 }
 FALLBACK_CATEGORY = "Other"
 
-# The one-hour variant matches these exact spellings and calls the rest Clear.
-STRICT_CATEGORY_BY_CONDITION = {
-    "Rain": "Rainy",
-    "Drizzle": "Rainy",
-    "Thunderstorm": "Stormy",
-    "Snow": "Stormy",
-}
+# The one-hour variant matches the capitalised names exactly and calls every
+# other condition Clear.
 STRICT_FALLBACK_CATEGORY = "Clear"
 
 
@@ -53,21 +48,25 @@ def primary_condition(conditions: Column, field: str) -> Column:
     return F.get(conditions, 0).getField(field)
 
 
-def weather_category(main: Column) -> Column:
-    """Category of a condition name, matched case-insensitively but untrimmed."""
-    lowered = F.lower(main)
+def weather_category(main: Column, case_sensitive: bool = False, fallback: str = FALLBACK_CATEGORY) -> Column:
+    """Category of a condition name, untrimmed.
+
+    The default matches any case and falls back to ``Other`` (the scheduled
+    transform). ``case_sensitive=True`` matches the capitalised names only,
+    as the one-hour transform and the historical generator did; the former
+    falls back to ``Clear``, the latter to ``Other``.
+    """
+    key = main if case_sensitive else F.lower(main)
     expr = None
     for condition, category in CATEGORY_BY_CONDITION.items():
-        expr = (F.when if expr is None else expr.when)(lowered == condition, category)
-    return expr.otherwise(FALLBACK_CATEGORY)
+        name = condition.capitalize() if case_sensitive else condition
+        expr = (F.when if expr is None else expr.when)(key == name, category)
+    return expr.otherwise(fallback)
 
 
 def weather_category_strict(main: Column) -> Column:
-    """Category by exact spelling, with Clear for everything else."""
-    expr = None
-    for condition, category in STRICT_CATEGORY_BY_CONDITION.items():
-        expr = (F.when if expr is None else expr.when)(main == condition, category)
-    return expr.otherwise(STRICT_FALLBACK_CATEGORY)
+    """The one-hour transform's rule: exact spelling, ``Clear`` otherwise."""
+    return weather_category(main, case_sensitive=True, fallback=STRICT_FALLBACK_CATEGORY)
 
 
 def truncate_to_int(value: Column) -> Column:

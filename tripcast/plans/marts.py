@@ -1,8 +1,10 @@
 """Rebuilding the marts from the trip fact and the weather dimension.
 
-The enriched table is written first and both aggregate marts are computed
-from the written table, so the trip-weather join runs once per build. Each
-mart is replaced in full.
+The enriched table is built first and both aggregate marts are computed
+from the stored enriched rows, so the trip-weather join runs once per build.
+Each mart is replaced in full by publishing a new version and pointing its
+catalog table at it: readers see the old mart or the new one, never a mix,
+and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -18,16 +20,24 @@ from tripcast.sources import sinks
 ENRICHED = "trip_enriched"
 SUMMARY = "trip_summary_per_hour"
 HIGH_VALUE = "high_value_customers"
+MART_DATABASE = "mart"
 
 
-def build_marts(spark: SparkSession, fact: DataFrame, readings: DataFrame, mart_root: str) -> DataFrame:
-    """Write the three marts under ``mart_root`` and return (mart, row_count)."""
-    root = mart_root.rstrip("/")
-    enriched_path = f"{root}/{ENRICHED}"
-    sinks.overwrite(trip_enriched(spread_if_small(fact), weather_slots(readings)), enriched_path)
-    enriched = spark.read.parquet(enriched_path)
-    sinks.overwrite(trip_summary_per_hour(enriched), f"{root}/{SUMMARY}")
-    sinks.overwrite(high_value_customers(enriched), f"{root}/{HIGH_VALUE}")
-    # Row counts come from Parquet footers of the tables just written.
-    counts = [(name, spark.read.parquet(f"{root}/{name}").count()) for name in (ENRICHED, SUMMARY, HIGH_VALUE)]
+def mart_table(name: str, database: str = MART_DATABASE) -> str:
+    return f"{database}.{name}"
+
+
+def build_marts(
+    spark: SparkSession, fact: DataFrame, readings: DataFrame, mart_root: str, database: str = MART_DATABASE
+) -> DataFrame:
+    """Publish the three marts as catalog tables ``database.<mart>`` with
+    versions stored under ``mart_root``; return (mart, row_count)."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    enriched = trip_enriched(spread_if_small(fact), weather_slots(readings))
+    sinks.publish_table(spark, mart_table(ENRICHED, database), enriched, mart_root)
+    stored = spark.table(mart_table(ENRICHED, database))
+    sinks.publish_table(spark, mart_table(SUMMARY, database), trip_summary_per_hour(stored), mart_root)
+    sinks.publish_table(spark, mart_table(HIGH_VALUE, database), high_value_customers(stored), mart_root)
+    # Row counts of the published versions (Parquet footers, no data pass).
+    counts = [(name, spark.table(mart_table(name, database)).count()) for name in (ENRICHED, SUMMARY, HIGH_VALUE)]
     return spark.createDataFrame(counts, "mart string, row_count bigint")

@@ -30,6 +30,8 @@ def append_partitions(df: DataFrame, path: str, partition_col: str) -> None:
 
 
 def overwrite(df: DataFrame, path: str) -> None:
+    """Write ``df`` to ``path``, replacing what is there; for paths the caller
+    made for this run (a fresh version folder, a run's result)."""
     df.write.mode("overwrite").parquet(path)
 
 
@@ -47,7 +49,7 @@ def publish_table(spark: SparkSession, name: str, df: DataFrame, root: str) -> s
     """Write ``df`` as a new version under ``root`` and point the catalog table
     ``name`` at it in one metadata step, so readers of ``name`` see the old
     rows or the new rows, never a mix. Returns the version's path."""
-    location = f"{root.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
+    location = f"{root.rstrip('/')}/{name.replace('.', '/')}/v-{uuid.uuid4().hex}"
     overwrite(df, location)
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
