@@ -54,3 +54,11 @@ def test_no_python_in_report_plans(spark, data_dir):
     for job in jobs:
         plan = _plan(job(spark, root))
         assert not any(node in plan for node in PYTHON_NODES), (job.__name__, plan)
+
+
+def test_zone_join_is_broadcast_once_the_zone_mart_is_measured(spark, data_dir):
+    df = weather_jobs.high_value_zone_trips(spark, str(data_dir / "sf0.01"))
+    assert df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in final
+    assert "BroadcastHashJoin" in final and "SortMergeJoin" not in final
