@@ -1,9 +1,10 @@
 """Distribution statistics of trips: histogram, summary, correlation,
 hexagonal density, and approximate quantiles and counts.
 
-Global bounds (a histogram's range, a hexagonal grid's extent, a sample's
-acceptance rate) come from one aggregate row fetched before the main pass
-and used as literals, never joined to the rows.
+Global bounds are never joined to the rows. The histogram takes its range
+from its own small table of distinct durations; the hexagonal grid's extent
+and a sample's acceptance rate come from one aggregate row fetched before
+the main pass and used as literals.
 """
 
 from __future__ import annotations
@@ -48,24 +49,32 @@ def _extent(df: DataFrame, *cols: str):
 def duration_histogram(fact: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Durations of 1 to 60 minutes in ``bins`` equal bins between the
     observed minimum and maximum; the last bin is closed. Empty bins appear
-    with 0 trips; no rows at all when nothing qualifies."""
-    durations = report_durations(fact)
-    spark = durations.sparkSession
-    ext = _extent(durations, "d")
-    if ext["lo_d"] is None:
-        return spark.createDataFrame([], "bin int, bin_low double, bin_high double, trips bigint")
-    lo, hi = _widened(ext["lo_d"], ext["hi_d"])
-    lo_c = F.lit(lo)
-    width = (F.lit(hi) - lo_c) / F.lit(bins)
-    counts = durations.groupBy(
-        F.least(F.floor((F.col("d") - lo_c) / width) + 1, F.lit(bins)).cast("int").alias("bin")
-    ).agg(F.count(F.lit(1)).alias("trips"))
-    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    # ``counts`` has at most ``bins`` rows.
-    return grid.join(F.broadcast(counts), "bin", "left").select(
+    with 0 trips; no rows at all when nothing qualifies.
+
+    One scan of the trips: they are first counted per distinct duration.
+    Durations are whole seconds over 60, so that table has at most 3,541 rows
+    whatever the trip count, and the bounds (a window over it), the bins and
+    the empty-bin grid are all computed from it.
+    """
+    values = report_durations(fact).groupBy("d").agg(F.count(F.lit(1)).alias("n"))
+    everything = Window.partitionBy()
+    lo0, hi0 = F.min("d").over(everything), F.max("d").over(everything)
+    bounded = values.select(
+        "d",
+        "n",
+        F.when(lo0 == hi0, lo0 - 0.5).otherwise(lo0).alias("lo"),
+        F.when(lo0 == hi0, hi0 + 0.5).otherwise(hi0).alias("hi"),
+    ).withColumn("width", (F.col("hi") - F.col("lo")) / F.lit(bins))
+    counts = bounded.groupBy(
+        F.least(F.floor((F.col("d") - F.col("lo")) / F.col("width")) + 1, F.lit(bins)).cast("int").alias("bin")
+    ).agg(F.sum("n").alias("trips"))
+    grid = bounded.select("lo", "width").limit(1).select(
+        F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"), "lo", "width"
+    )
+    return grid.join(counts, "bin", "left").select(
         "bin",
-        (lo_c + (F.col("bin") - 1) * width).alias("bin_low"),
-        (lo_c + F.col("bin") * width).alias("bin_high"),
+        (F.col("lo") + (F.col("bin") - 1) * F.col("width")).alias("bin_low"),
+        (F.col("lo") + F.col("bin") * F.col("width")).alias("bin_high"),
         F.coalesce("trips", F.lit(0)).cast("bigint").alias("trips"),
     )
 
