@@ -204,19 +204,18 @@ def total_amount_quantiles_by_bucket_approx(fact: DataFrame, accuracy: int = QUA
 def heavy_hitter_zones_approx(fact: DataFrame, share: float = 0.01) -> DataFrame:
     """Pickup zones holding at least ``share`` of all trips, with their counts.
 
-    Zone ids are a small domain, so the counts are exact (a partial aggregate
-    per task, then at most one row per zone per task shuffled), which is
-    within any error bound a sketch would give.
+    Counts are exact: a partial aggregate per task, then one row per zone
+    per task shuffled, which meets any error bound a sketch would. The
+    per-zone table is materialised once (a reliable checkpoint) so the total,
+    the sum of its counts, needs no second scan of the trips and no
+    single-partition window.
     """
-    counts = fact.groupBy("pu_location_id").agg(F.count(F.lit(1)).alias("est_trips"))
-    # The total is the sum of the zone counts, a window over one row per
-    # zone: no second pass over the trips.
-    total = F.sum("est_trips").over(Window.partitionBy())
-    return (
-        counts.withColumn("_total", total)
-        .where(F.col("pu_location_id").isNotNull() & (F.col("est_trips") >= F.lit(share) * F.col("_total")))
-        .drop("_total")
-    )
+    from tripcast.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(fact.sparkSession)
+    counts = fact.groupBy("pu_location_id").agg(F.count(F.lit(1)).alias("est_trips")).checkpoint()
+    total = counts.agg(F.sum("est_trips")).first()[0] or 0
+    return counts.where(F.col("pu_location_id").isNotNull() & (F.col("est_trips") >= F.lit(share * total)))
 
 
 def distinct_routes_by_period_approx(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
