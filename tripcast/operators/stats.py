@@ -68,7 +68,8 @@ def duration_histogram(fact: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame
     counts = bounded.groupBy(
         F.least(F.floor((F.col("d") - F.col("lo")) / F.col("width")) + 1, F.lit(bins)).cast("int").alias("bin")
     ).agg(F.sum("n").alias("trips"))
-    grid = bounded.select("lo", "width").limit(1).select(
+    # Every row carries the same bounds, so distinct leaves exactly one.
+    grid = bounded.select("lo", "width").distinct().select(
         F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"), "lo", "width"
     )
     return grid.join(counts, "bin", "left").select(

@@ -35,7 +35,7 @@ def load_trip_period(raw_frames: list[DataFrame], period: str, fact_path: str) -
     rows. A period without raw rows fails the run."""
     rows = [df.where(F.col("source_period") == period) for df in raw_frames]
     spark = rows[0].sparkSession
-    if not any(df.limit(1).count() for df in rows):
+    if all(df.isEmpty() for df in rows):
         raise LoadError(f"no raw trips for period {period}")
     sinks.replace_partitions(spread_if_small(clean_trips(*rows), *rows), fact_path, PARTITION)
     return read_fact(spark, fact_path).where(F.col(PARTITION) == period)
