@@ -37,11 +37,13 @@ def _latest_snapshot_hour(spark: SparkSession, root: str) -> tuple[str, int]:
 
 
 def pending_months(spark: SparkSession, root: str) -> DataFrame:
+    """Months of the trip periods' range whose file is not yet in the bucket."""
     start, end = _period_range(spark, root)
     return pending(month_manifest(spark, start, end), read_table(spark, root, LANDED_OBJECTS))
 
 
 def trip_file_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Land the pending monthly files of the trip periods' range and report each month's status."""
     start, end = _period_range(spark, root)
     run = work_dir(spark, "trip-file-ingest")
     result = facts.ingest_trip_files(
@@ -56,12 +58,14 @@ def trip_file_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_trip_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the latest source period into a fresh fact table and return its rows."""
     _, period = _period_range(spark, root)
     run = work_dir(spark, "monthly-trip-load")
     return facts.load_trip_period(read_trip_sources(spark, root), period, f"{run}/fact_taxi_trips")
 
 
 def trip_history_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Load every period of both raw layouts into a fresh fact table and return it."""
     run = work_dir(spark, "trip-history-backfill")
     return facts.backfill_trips(read_trip_sources(spark, root), f"{run}/fact_taxi_trips")
 
@@ -83,23 +87,27 @@ def monthly_trip_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weather_day_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the latest collection day's snapshots into a fresh dimension and return that day's rows."""
     day, hour = _latest_snapshot_hour(spark, root)
     run = work_dir(spark, "weather-day-load")
     return dimension.load_weather_day(inputs.snapshots(spark, root), day, hour, f"{run}/dim_weather")
 
 
 def weather_hour_load(spark: SparkSession, root: str) -> DataFrame:
+    """Append the latest collection hour's strict readings to a fresh dimension and return them."""
     day, hour = _latest_snapshot_hour(spark, root)
     run = work_dir(spark, "weather-hour-load")
     return dimension.load_weather_hour(inputs.snapshots(spark, root), day, hour, f"{run}/dim_weather")
 
 
 def weather_dimension_replace(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the weather dimension with readings of every snapshot, published atomically."""
     run = work_dir(spark, "weather-dimension")
     return dimension.replace_weather_dimension(spark, inputs.snapshots(spark, root), DIMENSION_TABLE, run)
 
 
 def latest_weather(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most recently keyed readings of a freshly replaced dimension."""
     return dimension.latest_weather(weather_dimension_replace(spark, root))
 
 
@@ -165,6 +173,7 @@ def hourly_weather_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_build(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the three marts from the trip fact and the readings; return their row counts."""
     run = work_dir(spark, "mart-build")
     return build_marts(spark, inputs.fact(spark, root), inputs.readings(spark, root), f"{run}/mart")
 

@@ -16,86 +16,108 @@ from tripcast.sources.tables import read_trip_sources
 
 
 def clean_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Trip fact rows of both raw layouts: valid trips with duration, bucket,
+    payment label, 32-bit tip percentage and pickup slot."""
     return inputs.fact(spark, root)
 
 
 def trip_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Raw trips the fact build drops, each with the first validity rule it breaks."""
     return trip_ops.trip_rejects(*read_trip_sources(spark, root))
 
 
 def trip_period_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per source period: rows read and kept, exact copies, pickups outside the file's month, rejects by rule."""
     return trip_ops.trip_period_quality(*read_trip_sources(spark, root))
 
 
 def conform_fact_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows cast to the warehouse types; fails on text longer than a column allows."""
     return conform_fact(inputs.fact(spark, root))
 
 
 def trips_by_slot(spark: SparkSession, root: str) -> DataFrame:
+    """Trip counts and sums per pickup hour and weekday: the small side of every weather join."""
     return slot_sums(inputs.fact(spark, root))
 
 
 def tips_by_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Mean tip percentage and amount per distance bucket, over tips of 0 to 100 %."""
     return order(reports.tips_by_distance(inputs.fact(spark, root)), asc("distance_bucket"))
 
 
 def trips_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Trips per pickup hour of day."""
     return order(reports.trips_by_hour(inputs.fact(spark, root)), asc("pickup_hour"))
 
 
 def peak_hour(spark: SparkSession, root: str) -> DataFrame:
+    """The busiest pickup hour; the earlier hour wins a tie."""
     return reports.peak_hour(reports.trips_by_hour(inputs.fact(spark, root)))
 
 
 def trips_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Trips, revenue, mean duration and mean tip percentage per source period."""
     return reports.trips_by_period(inputs.fact(spark, root))
 
 
 def payment_mix_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Trips, share and revenue per payment label within each source period."""
     return reports.payment_mix_by_period(inputs.fact(spark, root))
 
 
 def zone_hour_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Trips, spend and mean tip percentage per pickup zone and hour."""
     return reports.zone_hour_demand(inputs.fact(spark, root))
 
 
 def high_value_zones_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """The high-value zone mart computed per source period."""
     return marts.high_value_zones(inputs.fact(spark, root), by=("source_period",))
 
 
 def duration_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Durations of 1 to 60 minutes in 60 equal bins over the observed range."""
     return stats.duration_histogram(inputs.fact(spark, root))
 
 
 def duration_describe(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, spread, extremes and exact quartiles of durations of 1 to 60 minutes."""
     return stats.duration_describe(inputs.fact(spark, root))
 
 
 def distance_tip_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of distance and tip percentage over every ordinary trip."""
     return stats.distance_tip_correlation(inputs.fact(spark, root))
 
 
 def distance_tip_correlation_sampled(spark: SparkSession, root: str) -> DataFrame:
+    """The same correlation over a random sample of at most 50,000 ordinary trips."""
     return stats.distance_tip_correlation_sampled(inputs.fact(spark, root))
 
 
 def distance_tip_hexbin(spark: SparkSession, root: str) -> DataFrame:
+    """Trips per cell of a hexagonal grid over distance and tip percentage."""
     return stats.distance_tip_hexbin(inputs.fact(spark, root))
 
 
 def duration_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate duration percentiles within a rank error of 1/10,000."""
     return stats.duration_quantiles_approx(inputs.fact(spark, root))
 
 
 def total_amount_quantiles_by_bucket_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of the trip total per distance bucket."""
     return stats.total_amount_quantiles_by_bucket_approx(inputs.fact(spark, root))
 
 
 def heavy_hitter_zones_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Pickup zones holding at least 1 % of all trips, with their counts."""
     return stats.heavy_hitter_zones_approx(inputs.fact(spark, root))
 
 
 def distinct_routes_by_period_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct pickup-dropoff zone pairs per source period."""
     return stats.distinct_routes_by_period_approx(inputs.fact(spark, root))
 
 

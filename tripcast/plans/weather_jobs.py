@@ -21,122 +21,151 @@ from tripcast.sources.tables import TEMPERATURE_PROFILE, WEATHER_PAYLOADS, read_
 
 
 def normalize_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Readings of every landed snapshot, by the scheduled transform's rules."""
     return inputs.readings(spark, root)
 
 
 def normalize_weather_strict(spark: SparkSession, root: str) -> DataFrame:
+    """Readings by the one-hour transform's rules (drops missing temperatures)."""
     return weather_ops.normalize_weather_strict(inputs.snapshots(spark, root))
 
 
 def conform_weather_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Readings cast to the dimension's types; fails on text longer than a column allows."""
     return conform_readings(inputs.readings(spark, root))
 
 
 def assign_weather_id(spark: SparkSession, root: str) -> DataFrame:
+    """Readings with dense ids 1..n in event-time order."""
     return with_weather_ids(inputs.readings(spark, root), 0)
 
 
 def weather_slots(spark: SparkSession, root: str) -> DataFrame:
+    """Weather summarised per hour and weekday slot, as the enriched mart joins it."""
     return inputs.slots(spark, root)
 
 
 def weather_slots_local_time(spark: SparkSession, root: str) -> DataFrame:
+    """Weather summarised per local wall-clock hour and weekday."""
     return slots.weather_slots_local_time(inputs.snapshots(spark, root))
 
 
 def fill_weather_slots(spark: SparkSession, root: str) -> DataFrame:
+    """All 168 slots, with profile temperatures where a slot has none."""
     return slots.fill_weather_slots(inputs.slots(spark, root), read_table(spark, root, TEMPERATURE_PROFILE))
 
 
 def weather_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Readings, temperature range and mean, wind, rainy and stormy counts per UTC day."""
     return weather_ops.weather_daily_summary(inputs.readings(spark, root))
 
 
 def weather_gap_hours(spark: SparkSession, root: str) -> DataFrame:
+    """UTC hours without any reading between the first and last reading."""
     return weather_ops.weather_gap_hours(inputs.readings(spark, root))
 
 
 def late_weather_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots collected more than an hour after observation."""
     return weather_ops.late_weather_readings(inputs.snapshots(spark, root))
 
 
 def weather_snapshot_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing day: files, copies, missing temperatures, bad times, missing conditions, long text."""
     return weather_ops.weather_snapshot_quality(inputs.snapshots(spark, root))
 
 
 def weather_payload_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Provider responses that can be landed, with object path, stamp and stamped payload."""
     return payloads.weather_payload_landing(read_table(spark, root, WEATHER_PAYLOADS))
 
 
 def weather_payload_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Provider responses that cannot be landed, with the reason."""
     return payloads.weather_payload_rejects(read_table(spark, root, WEATHER_PAYLOADS))
 
 
 def trip_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """Every trip with its slot's weather, weekdays compared as the mart always has."""
     return inputs.enriched(spark, root)
 
 
 def trip_enriched_aligned(spark: SparkSession, root: str) -> DataFrame:
+    """Every trip with the weather of its own hour and weekday."""
     return enrich.trip_enriched_aligned(inputs.fact(spark, root), inputs.slots(spark, root))
 
 
 def trip_enriched_local_time(spark: SparkSession, root: str) -> DataFrame:
+    """Every trip with weather summarised by local wall-clock slot."""
     local = slots.weather_slots_local_time(inputs.snapshots(spark, root))
     return enrich.trip_enriched_local_time(inputs.fact(spark, root), local)
 
 
 def trip_summary_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly summary mart: trips and mean measures per hour and weather category."""
     summary = marts.trip_summary_per_hour(inputs.enriched(spark, root))
     return order(summary, asc("pickup_hour"), asc("weather_category"))
 
 
 def high_value_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The high-value pickup zone mart, largest spend first."""
     return order(inputs.high_value(spark, root), desc("total_spent"))
 
 
 def high_value_zone_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched trips in high-value zones with their zone's measures."""
     enriched = inputs.enriched(spark, root)
     return marts.high_value_zone_trips(enriched, marts.high_value_customers(enriched))
 
 
 def high_value_zones_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour: high-value zones with trips and their trip-weighted mean tip percentage."""
     return order(reports.high_value_zones_by_hour(inputs.enriched(spark, root)), asc("pickup_hour"))
 
 
 def trip_reading_pairs_by_slot(spark: SparkSession, root: str) -> DataFrame:
+    """Trips, readings and trip x reading pairs per slot."""
     return slots.trip_reading_pairs_by_slot(inputs.fact(spark, root), inputs.readings(spark, root))
 
 
 def weather_slot_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Readings and trips in each of the 168 slots."""
     return slots.weather_slot_coverage(inputs.fact(spark, root), inputs.readings(spark, root))
 
 
 def peak_hours_temperature(spark: SparkSession, root: str) -> DataFrame:
+    """The ten hours with most trip x reading pairs and their mean temperature."""
     return reports.peak_hours_temperature(inputs.fact(spark, root), inputs.readings(spark, root))
 
 
 def weather_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs, wind, duration and tipping per reading category."""
     return order(reports.weather_impact(inputs.fact(spark, root), inputs.readings(spark, root)), desc("nb_trips"))
 
 
 def weather_impact_per_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Wind, duration and tipping per slot category, each trip counted once."""
     return reports.weather_impact_per_trip(inputs.fact(spark, root), inputs.slots(spark, root))
 
 
 def behaviour_by_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Per category: trips and unweighted means of the hourly summary's means."""
     by_weather = reports.behaviour_by_weather(marts.trip_summary_per_hour(inputs.enriched(spark, root)))
     return order(by_weather, desc("total_trips"))
 
 
 def behaviour_by_weather_weighted(spark: SparkSession, root: str) -> DataFrame:
+    """Per category: trips and means with every trip weighing the same."""
     return reports.behaviour_by_weather_weighted(inputs.enriched(spark, root))
 
 
 def tips_by_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Mean tip percentage, tip and total per known weather category."""
     return order(reports.tips_by_weather(inputs.enriched(spark, root)), desc("avg_tip_pct"))
 
 
 def zone_weather_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """Per pickup zone: trips and tips in clear against wet weather of the trip's own slot."""
     aligned = enrich.trip_enriched_aligned(inputs.fact(spark, root), inputs.slots(spark, root))
     return reports.zone_weather_sensitivity(aligned)
 
