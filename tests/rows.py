@@ -13,7 +13,8 @@ BASE_PICKUP = dt.datetime(2025, 1, 15, 10, 0, 0)
 
 
 def trip(**overrides) -> dict:
-    """One raw trip in the current layout: a 10-minute, 3-mile card trip."""
+    """One raw trip in the current layout: a 10-minute, 3-mile card trip,
+    made up for the test."""
     row = {
         "VendorID": 1,
         "tpep_pickup_datetime": BASE_PICKUP,
