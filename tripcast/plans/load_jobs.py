@@ -29,11 +29,23 @@ def _period_range(spark: SparkSession, root: str) -> tuple[str, str]:
     return row[0], row[1]
 
 
+SNAPSHOT_NAME = r"/weather_(\d{8})_(\d{2})\d{4}\.json$"
+
+
 def _latest_snapshot_hour(spark: SparkSession, root: str) -> tuple[str, int]:
-    """Day and hour of the most recently named snapshot file."""
-    name = inputs.snapshots(spark, root).agg(F.max("source_file")).first()[0]
-    stamp = name.rsplit("weather_", 1)[1]
-    return f"{stamp[0:4]}-{stamp[4:6]}-{stamp[6:8]}", int(stamp[9:11])
+    """Day and hour of the most recently named snapshot file (names that do
+    not follow the landing pattern are ignored)."""
+    stamp = F.regexp_extract("source_file", SNAPSHOT_NAME, 1)
+    hour = F.regexp_extract("source_file", SNAPSHOT_NAME, 2)
+    latest = (
+        inputs.snapshots(spark, root)
+        .where(stamp != "")
+        .agg(F.max(F.concat(stamp, hour)))
+        .first()[0]
+    )
+    if latest is None:
+        raise dimension.LoadError("no snapshot file follows the landing pattern")
+    return f"{latest[0:4]}-{latest[4:6]}-{latest[6:8]}", int(latest[8:10])
 
 
 def pending_months(spark: SparkSession, root: str) -> DataFrame:
