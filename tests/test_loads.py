@@ -256,3 +256,17 @@ def test_landed_file_readers(spark):
     assert read_weather_day(spark, root, "2026-05-10", 1, missing_ok=True).count() == 0
     rows.trips(spark, [rows.trip(), rows.trip()]).write.parquet(f"{root}/yellow_taxi/2025/01/yellow_tripdata_2025-01.parquet")
     assert read_trip_month(spark, root, "2025-01").count() == 2
+
+
+def test_monthly_refresh_lands_then_loads_and_stops_on_a_missing_month(spark):
+    raw = [rows.trips(spark, [rows.trip(source_period="2025-03"), rows.trip(source_period="2025-03", PULocationID=9)])]
+    listing = spark.createDataFrame([("yellow_taxi/2025/01/yellow_tripdata_2025-01.parquet",)], "object_key string")
+    run = _tmp()
+    first = facts.refresh_trip_month(spark, raw, listing, "2025-03", f"{run}/landing", f"{run}/fact").collect()
+    assert len(first) == 2
+    assert spark.read.parquet(f"{run}/landing/yellow_taxi/2025/03/yellow_tripdata_2025-03.parquet").count() == 2
+    again = facts.refresh_trip_month(spark, raw, listing, "2025-03", f"{run}/landing", f"{run}/fact").collect()
+    assert sorted(r.pu_location_id for r in again) == sorted(r.pu_location_id for r in first)
+    with pytest.raises(facts.LoadError):
+        facts.refresh_trip_month(spark, raw, listing, "2025-04", f"{run}/landing", f"{run}/fact")
+    assert facts.read_fact(spark, f"{run}/fact").count() == 2
