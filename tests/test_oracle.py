@@ -52,6 +52,9 @@ CASES = {
     "tips_by_weather": (weather_jobs.tips_by_weather, weather_jobs.TIPS_BY_WEATHER_SQL),
     "zone_weather_sensitivity": (weather_jobs.zone_weather_sensitivity, weather_jobs.ZONE_WEATHER_SENSITIVITY_SQL),
     "pending_months": (load_jobs.pending_months, load_jobs.PENDING_MONTHS_SQL),
+    "heavy_hitter_zones_approx": (trip_jobs.heavy_hitter_zones_approx, trip_jobs.HEAVY_HITTER_ZONES_APPROX_SQL),
+    "trip_file_ingest": (load_jobs.trip_file_ingest, load_jobs.TRIP_FILE_INGEST_SQL),
+    "mart_build": (load_jobs.mart_build, load_jobs.MART_BUILD_SQL),
 }
 
 

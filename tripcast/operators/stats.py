@@ -10,6 +10,7 @@ the main pass and used as literals.
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -216,7 +217,9 @@ def heavy_hitter_zones_approx(fact: DataFrame, share: float = 0.01) -> DataFrame
     ensure_checkpoint_dir(fact.sparkSession)
     counts = fact.groupBy("pu_location_id").agg(F.count(F.lit(1)).alias("est_trips")).checkpoint()
     total = counts.agg(F.sum("est_trips")).first()[0] or 0
-    return counts.where(F.col("pu_location_id").isNotNull() & (F.col("est_trips") >= F.lit(share * total)))
+    # Decimal arithmetic: a zone holding exactly ``share`` of the trips is in.
+    threshold = F.lit(Decimal(str(share))) * F.lit(total)
+    return counts.where(F.col("pu_location_id").isNotNull() & (F.col("est_trips") >= threshold))
 
 
 def distinct_routes_by_period_approx(fact: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -42,7 +42,7 @@ def high_value(spark: SparkSession, root: str) -> DataFrame:
 # stating what the inputs above hold; the job modules compose their own SQL
 # from these.
 
-RAW_TRIPS_SQL = """
+CURRENT_RAW_TRIPS_SQL = """
 SELECT CAST(VendorID AS INTEGER) AS vendor_id, tpep_pickup_datetime, tpep_dropoff_datetime,
        CAST(passenger_count AS DOUBLE) AS passenger_count, trip_distance,
        CAST(RatecodeID AS DOUBLE) AS rate_code_id, store_and_fwd_flag,
@@ -51,7 +51,9 @@ SELECT CAST(VendorID AS INTEGER) AS vendor_id, tpep_pickup_datetime, tpep_dropof
        tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, cbd_congestion_fee,
        source_period
 FROM trip_records
-UNION ALL
+"""
+
+LEGACY_RAW_TRIPS_SQL = """
 SELECT CAST(VendorID AS INTEGER), tpep_pickup_datetime, tpep_dropoff_datetime,
        CAST(passenger_count AS DOUBLE), trip_distance, CAST(RatecodeID AS DOUBLE), store_and_fwd_flag,
        PULocationID, DOLocationID, TRY_CAST(payment_type AS INTEGER), fare_amount, extra, mta_tax,
@@ -60,12 +62,16 @@ SELECT CAST(VendorID AS INTEGER), tpep_pickup_datetime, tpep_dropoff_datetime,
 FROM trip_records_legacy
 """
 
+RAW_TRIPS_SQL = CURRENT_RAW_TRIPS_SQL + "UNION ALL" + LEGACY_RAW_TRIPS_SQL
+
 TRIP_DURATION_SQL = (
     "((epoch_us(tpep_dropoff_datetime) // 1000000) - (epoch_us(tpep_pickup_datetime) // 1000000)) / 60"
 )
 
-FACT_TRIPS_SQL = f"""
-WITH raw AS ({RAW_TRIPS_SQL}),
+def fact_trips_sql(raw_sql: str = RAW_TRIPS_SQL) -> str:
+    """Fact rows (without the load time) over the raw rows of ``raw_sql``."""
+    return f"""
+WITH raw AS ({raw_sql}),
 timed AS (
   SELECT *, {TRIP_DURATION_SQL} AS trip_duration_minutes FROM raw
   WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
@@ -87,6 +93,9 @@ FROM timed
 WHERE trip_duration_minutes > 0 AND trip_duration_minutes < 300
 """
 
+
+FACT_TRIPS_SQL = fact_trips_sql()
+
 ISO_DATETIME_SQL_PATTERN = r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?"
 
 
@@ -162,10 +171,10 @@ s.weather_category
 """
 
 
-def enriched_sql(weekday_shift: int = 0) -> str:
+def enriched_sql(weekday_shift: int = 0, fact_sql: str = FACT_TRIPS_SQL) -> str:
     """Enriched trips joined to slots whose weekday is shifted by ``weekday_shift``."""
     return f"""
-WITH fact AS ({FACT_TRIPS_SQL}), slots AS ({WEATHER_SLOTS_SQL})
+WITH fact AS ({fact_sql}), slots AS ({WEATHER_SLOTS_SQL})
 SELECT {ENRICHED_TRIP_COLUMNS_SQL}
 FROM fact f LEFT JOIN slots s
   ON f.pickup_hour = s.pickup_hour AND f.pickup_day_of_week = s.day_of_week + {weekday_shift}

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tripcast import schemas
 from tripcast.plans import dimension, facts, inputs
+from tripcast.plans.inputs import TRIP_ENRICHED_SQL, with_inputs
 from tripcast.plans.marts import build_marts
+from tripcast.plans.weather_jobs import HIGH_VALUE_CUSTOMERS_SQL, TRIP_SUMMARY_PER_HOUR_SQL
 from tripcast.session import work_dir
 from tripcast.sources import objects, payloads, sinks
 from tripcast.sources.landing import month_manifest
@@ -190,8 +192,9 @@ def mart_build(spark: SparkSession, root: str) -> DataFrame:
     return build_marts(spark, inputs.fact(spark, root), inputs.readings(spark, root), f"{run}/mart")
 
 
-# DuckDB SQL over the raw tables stating what ``pending_months`` returns.
-PENDING_MONTHS_SQL = """
+# DuckDB SQL over the raw tables stating what the jobs above return.
+
+MANIFEST_SQL = """
 WITH periods AS (
   SELECT source_period FROM trip_records UNION ALL SELECT source_period FROM trip_records_legacy
 ),
@@ -199,15 +202,43 @@ months AS (
   SELECT unnest(generate_series(CAST(min(source_period) || '-01' AS DATE),
                                 CAST(max(source_period) || '-01' AS DATE), INTERVAL 1 MONTH)) AS month
   FROM periods
-),
-manifest AS (
-  SELECT strftime(month, '%Y-%m') AS source_period,
-         'yellow_tripdata_' || strftime(month, '%Y-%m') || '.parquet' AS file_name,
-         'https://d37ci6vzurychx.cloudfront.net/trip-data/yellow_tripdata_' || strftime(month, '%Y-%m') || '.parquet'
-           AS source_uri,
-         'yellow_taxi/' || strftime(month, '%Y/%m') || '/yellow_tripdata_' || strftime(month, '%Y-%m') || '.parquet'
-           AS object_path
-  FROM months
 )
-SELECT * FROM manifest WHERE object_path NOT IN (SELECT object_key FROM landed_objects)
+SELECT strftime(month, '%Y-%m') AS source_period,
+       'yellow_tripdata_' || strftime(month, '%Y-%m') || '.parquet' AS file_name,
+       'https://d37ci6vzurychx.cloudfront.net/trip-data/yellow_tripdata_' || strftime(month, '%Y-%m') || '.parquet'
+         AS source_uri,
+       'yellow_taxi/' || strftime(month, '%Y/%m') || '/yellow_tripdata_' || strftime(month, '%Y-%m') || '.parquet'
+         AS object_path
+FROM months
 """
+
+PENDING_MONTHS_SQL = with_inputs(
+    "SELECT * FROM manifest WHERE object_path NOT IN (SELECT object_key FROM landed_objects)",
+    manifest=MANIFEST_SQL,
+)
+
+TRIP_FILE_INGEST_SQL = with_inputs(
+    """
+SELECT m.source_period, m.object_path,
+       CASE WHEN m.object_path IN (SELECT object_key FROM landed_objects) THEN 'skipped'
+            WHEN coalesce(a.n, 0) > 0 THEN 'success' ELSE 'failed' END AS status,
+       CAST(CASE WHEN m.object_path IN (SELECT object_key FROM landed_objects) THEN 0
+                 ELSE coalesce(a.n, 0) END AS BIGINT) AS rows_landed
+FROM manifest m LEFT JOIN available a ON m.source_period = a.source_period
+""",
+    manifest=MANIFEST_SQL,
+    available="""SELECT source_period, count(*) AS n FROM (
+                   SELECT source_period FROM trip_records UNION ALL SELECT source_period FROM trip_records_legacy)
+                 GROUP BY source_period""",
+)
+
+MART_BUILD_SQL = with_inputs(
+    """
+SELECT 'trip_enriched' AS mart, count(*) AS row_count FROM enriched
+UNION ALL SELECT 'trip_summary_per_hour', count(*) FROM summary
+UNION ALL SELECT 'high_value_customers', count(*) FROM zones
+""",
+    enriched=TRIP_ENRICHED_SQL,
+    summary=TRIP_SUMMARY_PER_HOUR_SQL,
+    zones=HIGH_VALUE_CUSTOMERS_SQL,
+)

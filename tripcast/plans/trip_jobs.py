@@ -309,3 +309,13 @@ FROM c LEFT JOIN d ON c.source_period = d.source_period
            FROM trip_records_legacy t GROUP BY source_period)
          GROUP BY source_period""",
 )
+
+HEAVY_HITTER_ZONES_APPROX_SQL = with_inputs(
+    """
+SELECT z.pu_location_id, z.est_trips FROM z CROSS JOIN t
+WHERE z.pu_location_id IS NOT NULL AND z.est_trips >= 0.01 * t.total
+""",
+    fact=FACT_TRIPS_SQL,
+    z="SELECT pu_location_id, count(*) AS est_trips FROM fact GROUP BY pu_location_id",
+    t="SELECT sum(est_trips) AS total FROM z",
+)
