@@ -237,3 +237,13 @@ def test_results_do_not_depend_on_the_session_zone(spark):
     assert sorted(r[1] for r in utc[0]) == [2, 5, 6, 6, 7]
     assert utc[2][1][1] == "nyc/2025/03/09/weather_20250309_073000.json"
     assert utc[2][4][1:] == ("nyc/2025/03/09/weather_20250309_023000.json", "2025-03-09T02:30:00.000000+00:00")
+
+
+def test_local_time_slots_in_a_named_zone(spark):
+    # 23:30 UTC is 19:30 in New York in May (UTC-4) and 18:30 in January (UTC-5).
+    snaps = rows.snapshots(
+        spark,
+        [rows.snapshot(_ingested_at="2026-05-09T23:30:00Z"), rows.snapshot(_ingested_at="2026-01-10T23:30:00Z")],
+    )
+    got = {(r.local_hour, r.local_weekday) for r in slot_ops.weather_slots_local_time(snaps, zone="America/New_York").collect()}
+    assert got == {(19, 7), (18, 7)}

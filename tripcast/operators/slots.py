@@ -35,11 +35,16 @@ def weather_slots(readings: DataFrame) -> DataFrame:
     return readings.groupBy("pickup_hour", "day_of_week").agg(*_slot_aggregates())
 
 
-def weather_slots_local_time(snapshots: DataFrame) -> DataFrame:
-    """Slots of local wall-clock hour and weekday (1 = Sunday), using each
-    snapshot's own UTC offset, to match zone-less trip times."""
+def weather_slots_local_time(snapshots: DataFrame, zone: str | None = None) -> DataFrame:
+    """Slots of local wall-clock hour and weekday (1 = Sunday), to match
+    zone-less trip times. Local time uses each snapshot's own UTC offset, or
+    the named ``zone`` (e.g. 'America/New_York', daylight saving included)
+    when one is given."""
     readings = normalize_weather(snapshots, carry=("timezone",))
-    local = tt.wall_clock(F.col("recorded_at"), F.col("timezone"))
+    if zone is None:
+        local = tt.wall_clock(F.col("recorded_at"), F.col("timezone"))
+    else:
+        local = F.convert_timezone(F.lit("UTC"), F.lit(zone), tt.wall_clock(F.col("recorded_at")))
     return (
         readings.withColumn("local_time", local)
         .groupBy(F.hour("local_time").alias("local_hour"), F.dayofweek("local_time").alias("local_weekday"))
