@@ -153,3 +153,13 @@ def test_duplicate_count_is_exact_on_both_paths(spark):
         result = ops.duplicate_rows(raw, candidate_limit=limit, small_bytes=small_bytes)
         got = {r.source_period: r.duplicate_rows for r in result.collect()}
         assert got == {"2025-01": 2 + 1, "2025-02": 1}
+
+
+def test_quality_paths_agree(spark, data_dir):
+    from tripcast.sources.tables import read_trip_sources
+
+    frames = read_trip_sources(spark, str(data_dir / "odd"))
+    small = sorted(map(tuple, ops.trip_period_quality(*frames).collect()))
+    large = sorted(map(tuple, ops.trip_period_quality(*frames, small_bytes=0).collect()))
+    assert small == large
+    assert sum(r[3] for r in small) > 0

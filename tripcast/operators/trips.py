@@ -52,6 +52,12 @@ REJECT_REASON_SQL = (
 )
 
 
+OUTSIDE_MONTH_SQL = (
+    "tpep_pickup_datetime IS NOT NULL AND "
+    "format_string('%04d-%02d', year(tpep_pickup_datetime), month(tpep_pickup_datetime)) <> source_period"
+)
+
+
 def conformed_columns_sql(raw_columns: list[str]) -> list[str]:
     """Expressions renaming one raw file layout's columns to the fact's names
     and types.
@@ -203,10 +209,7 @@ def _period_counts(conformed: DataFrame) -> DataFrame:
     """Rows read and kept, pickups outside the file's month, and rejects by
     first failing rule, per source period (a partial aggregate per task)."""
     judged = conformed.selectExpr("*", f"{REJECT_REASON_SQL} AS reason")
-    outside_month = (
-        "tpep_pickup_datetime IS NOT NULL AND "
-        "format_string('%04d-%02d', year(tpep_pickup_datetime), month(tpep_pickup_datetime)) <> source_period"
-    )
+    outside_month = OUTSIDE_MONTH_SQL
     return judged.groupBy("source_period").agg(
         F.expr("count(1)").alias("rows_read"),
         F.expr("count(1) FILTER (WHERE reason IS NULL)").alias("rows_kept"),
@@ -230,16 +233,45 @@ QUALITY_COLUMNS = [
 ]
 
 
-def trip_period_quality(*raw_frames: DataFrame) -> DataFrame:
+def _weighted_period_counts(raw: DataFrame) -> DataFrame:
+    """All quality counts of one small raw layout from a single grouping of
+    its rows by every column: each distinct row is judged once and weighted
+    by its copies ``_n``."""
+    distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    judged = distinct_rows.selectExpr(*conformed_columns_sql(raw.columns), "_n").selectExpr(
+        "*", f"{REJECT_REASON_SQL} AS reason"
+    )
+    return judged.groupBy("source_period").agg(
+        F.expr("sum(_n)").alias("rows_read"),
+        F.expr("sum(_n) FILTER (WHERE reason IS NULL)").alias("rows_kept"),
+        F.expr("sum(_n - 1)").alias("duplicate_rows"),
+        F.expr(f"sum(_n) FILTER (WHERE {OUTSIDE_MONTH_SQL})").alias("outside_month"),
+        F.expr(f"sum(_n) FILTER (WHERE reason IN ('{MISSING_PICKUP}', '{MISSING_DROPOFF}'))").alias("missing_time"),
+        F.expr(f"sum(_n) FILTER (WHERE reason = '{BAD_FARE}')").alias("bad_fare"),
+        F.expr(f"sum(_n) FILTER (WHERE reason = '{BAD_DISTANCE}')").alias("bad_distance"),
+        F.expr(f"sum(_n) FILTER (WHERE reason = '{BAD_DURATION}')").alias("bad_duration"),
+    )
+
+
+def trip_period_quality(*raw_frames: DataFrame, small_bytes: int | None = None) -> DataFrame:
     """Per source period: rows read and kept, exact duplicates, pickups outside
     the file's month, and rejects by first failing rule.
 
     Duplicates are counted within each raw layout (rows of different layouts
-    never compare equal); both parts are small per-period tables joined at
-    the end.
+    never compare equal). Small inputs are grouped by every column once and
+    every count is taken from that grouping; large ones get the counts from
+    a partial aggregate and the duplicates from the two-phase count.
     """
+    from tripcast.plans.sizing import SMALL_INPUT_BYTES, is_small
+
+    limit = SMALL_INPUT_BYTES if small_bytes is None else small_bytes
+    if is_small(*raw_frames, limit=limit):
+        per_layout = reduce(DataFrame.unionByName, [_weighted_period_counts(df) for df in raw_frames])
+        return per_layout.groupBy("source_period").agg(
+            *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in QUALITY_COLUMNS]
+        )
     counts = _period_counts(union_conformed(*raw_frames))
-    copies = reduce(DataFrame.unionByName, [duplicate_rows(df) for df in raw_frames])
+    copies = reduce(DataFrame.unionByName, [duplicate_rows(df, small_bytes=limit) for df in raw_frames])
     copies = copies.groupBy("source_period").agg(F.sum("duplicate_rows").alias("duplicate_rows"))
     joined = counts.join(copies, "source_period", "left")
     return joined.select(
