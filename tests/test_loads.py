@@ -270,3 +270,22 @@ def test_monthly_refresh_lands_then_loads_and_stops_on_a_missing_month(spark):
     with pytest.raises(facts.LoadError):
         facts.refresh_trip_month(spark, raw, listing, "2025-04", f"{run}/landing", f"{run}/fact")
     assert facts.read_fact(spark, f"{run}/fact").count() == 2
+
+
+def test_landing_responses_twice_lands_each_fetch_once(spark):
+    at = dt.datetime(2026, 3, 1, 9, 10, 0, tzinfo=UTC)
+    # Provider responses made up for the test.
+    schema = "fetch_id bigint, requested_at timestamp, city string, units string, status_code int, body string"
+    responses = spark.createDataFrame(
+        [(1, at, "nyc", "metric", 200, '{"a": 1}'), (2, at, "nyc", "metric", 503, "busy"),
+         (3, at + dt.timedelta(seconds=2), "nyc", "metric", 200, '{"a": 1}')],
+        schema,
+    )
+    run = _tmp()
+    args = (f"{run}/landing", f"{run}/landed", f"{run}/quarantine")
+    first = sorted(r.fetch_id for r in payloads.land_responses(responses, *args).collect())
+    second = sorted(r.fetch_id for r in payloads.land_responses(responses, *args).collect())
+    assert first == second == [1, 3]
+    assert [r.fetch_id for r in spark.read.parquet(f"{run}/quarantine").collect()] == [2]
+    files = spark.read.text(f"{run}/landing/nyc/2026/03/01/*.json")
+    assert files.count() == 2

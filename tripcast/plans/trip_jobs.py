@@ -12,6 +12,8 @@ from tripcast.operators.reports import asc
 from tripcast.operators.reports import order_report as order
 from tripcast.plans import inputs
 from tripcast.plans.inputs import FACT_TRIPS_SQL, RAW_TRIPS_SQL, TRIP_DURATION_SQL, round_sql, with_inputs
+from tripcast.session import work_dir
+from tripcast.sources import sinks
 from tripcast.sources.tables import read_trip_sources
 
 
@@ -22,8 +24,13 @@ def clean_trips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trip_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Raw trips the fact build drops, each with the first validity rule it breaks."""
-    return trip_ops.trip_rejects(*read_trip_sources(spark, root))
+    """Raw trips the fact build drops, each with the first validity rule it
+    breaks, written to a quarantine table partitioned by source period and
+    read back."""
+    run = work_dir(spark, "trip-rejects")
+    rejects = trip_ops.trip_rejects(*read_trip_sources(spark, root))
+    sinks.replace_partitions(rejects, f"{run}/trip_rejects", "source_period")
+    return spark.read.schema(rejects.schema).parquet(f"{run}/trip_rejects").select(*rejects.columns)
 
 
 def trip_period_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,7 @@ from tripcast.plans.inputs import ENRICHED_TRIP_COLUMNS_SQL, FACT_TRIPS_SQL, REA
 from tripcast.plans.inputs import SNAPSHOT_TIMES_SQL, enriched_sql, iso_instant_sql, readings_sql, round_sql, with_inputs
 from tripcast.plans.inputs import TRIP_ENRICHED_SQL as ENRICHED_SQL
 from tripcast.plans.inputs import WEATHER_SLOTS_SQL as SLOTS_SQL
+from tripcast.session import work_dir
 from tripcast.sources import payloads
 from tripcast.sources.tables import TEMPERATURE_PROFILE, WEATHER_PAYLOADS, read_table
 
@@ -76,8 +77,11 @@ def weather_snapshot_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weather_payload_landing(spark: SparkSession, root: str) -> DataFrame:
-    """Provider responses that can be landed, with object path, stamp and stamped payload."""
-    return payloads.weather_payload_landing(read_table(spark, root, WEATHER_PAYLOADS))
+    """Land every landable provider response as a snapshot file, quarantine
+    the rest, and return the landed rows (read back from the landing log)."""
+    run = work_dir(spark, "weather-payload-landing")
+    responses = read_table(spark, root, WEATHER_PAYLOADS)
+    return payloads.land_responses(responses, f"{run}/landing", f"{run}/landed", f"{run}/quarantine")
 
 
 def weather_payload_rejects(spark: SparkSession, root: str) -> DataFrame:

@@ -29,6 +29,10 @@ def append_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     df.write.mode("append").partitionBy(partition_col).parquet(path)
 
 
+def append(df: DataFrame, path: str) -> None:
+    df.write.mode("append").parquet(path)
+
+
 def overwrite(df: DataFrame, path: str) -> None:
     """Write ``df`` to ``path``, replacing what is there; for paths the caller
     made for this run (a fresh version folder, a run's result)."""
@@ -40,7 +44,9 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hadoop_path):
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(hadoop_path, "_SUCCESS")) or (
+        fs.exists(hadoop_path) and fs.listStatus(hadoop_path)
+    ):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
