@@ -39,8 +39,13 @@ def trip_period_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conform_fact_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Fact rows cast to the warehouse types; fails on text longer than a column allows."""
-    return conform_fact(inputs.fact(spark, root))
+    """Fact rows cast to the warehouse types and written to a fresh fact
+    table, read back; text longer than a column allows fails the write job
+    before anything is committed."""
+    run = work_dir(spark, "conform-fact-trips")
+    rows = conform_fact(inputs.fact(spark, root))
+    sinks.replace_partitions(rows, f"{run}/fact_taxi_trips", "source_period")
+    return spark.read.schema(rows.schema).parquet(f"{run}/fact_taxi_trips").select(*rows.columns)
 
 
 def trips_by_slot(spark: SparkSession, root: str) -> DataFrame:

@@ -32,8 +32,13 @@ def normalize_weather_strict(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conform_weather_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Readings cast to the dimension's types; fails on text longer than a column allows."""
-    return conform_readings(inputs.readings(spark, root))
+    """Readings cast to the dimension's types and written to a fresh table,
+    read back; text longer than a column allows fails the write job before
+    anything is committed."""
+    run = work_dir(spark, "conform-weather-rows")
+    rows = conform_readings(inputs.readings(spark, root))
+    rows.write.parquet(f"{run}/readings")
+    return spark.read.schema(rows.schema).parquet(f"{run}/readings")
 
 
 def assign_weather_id(spark: SparkSession, root: str) -> DataFrame:
