@@ -192,3 +192,19 @@ def test_heavy_hitters_and_distinct_routes(spark, data_dir):
     }
     for r in stats.distinct_routes_by_period_approx(fact).collect():
         assert abs(r.routes - true_routes[r.source_period]) <= 0.05 * true_routes[r.source_period]
+
+
+def test_fare_per_distance_quantiles_hold_their_rank_error(spark, data_dir):
+    fact = inputs.fact(spark, str(data_dir / "sf0.01"))
+    rates = {}
+    for r in fact.select("source_period", "distance_bucket", (F.col("fare_amount") / F.col("trip_distance")).alias("x")).collect():
+        rates.setdefault((r.source_period, r.distance_bucket), []).append(r.x)
+    got = stats.fare_per_distance_by_period(fact).collect()
+    assert len(got) == len(rates)
+    for row in got:
+        values = sorted(rates[(row.source_period, row.distance_bucket)])
+        n = len(values)
+        assert row.trips == n
+        for q, v in ((0.5, row.median_fare_per_distance), (0.9, row.p90_fare_per_distance)):
+            positions = [i + 1 for i, x in enumerate(values) if x == v]
+            assert positions and min(abs(p - q * n) for p in positions) <= max(1, 0.01 * n)

@@ -228,3 +228,26 @@ def distinct_routes_by_period_approx(fact: DataFrame, rsd: float = 0.01) -> Data
     return fact.groupBy("source_period").agg(
         F.approx_count_distinct(F.struct("pu_location_id", "do_location_id"), rsd).alias("routes")
     )
+
+
+def fare_per_distance_by_period(fact: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Per source period and distance bucket: trips, and the approximate
+    median and 90th percentile of fare per unit of distance, to follow
+    tariff changes month by month.
+
+    Fare per distance takes any value, so an exact median would hold every
+    distinct value of a group; the sketch has a fixed size per group.
+    """
+    rate = F.col("fare_amount") / F.col("trip_distance")
+    q = F.percentile_approx(rate, F.array(F.lit(0.5), F.lit(0.9)), accuracy)
+    return (
+        fact.groupBy("source_period", "distance_bucket")
+        .agg(F.count(F.lit(1)).alias("trips"), q.alias("q"))
+        .select(
+            "source_period",
+            "distance_bucket",
+            "trips",
+            F.get("q", 0).alias("median_fare_per_distance"),
+            F.get("q", 1).alias("p90_fare_per_distance"),
+        )
+    )

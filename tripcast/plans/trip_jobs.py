@@ -133,6 +133,12 @@ def distinct_routes_by_period_approx(spark: SparkSession, root: str) -> DataFram
     return stats.distinct_routes_by_period_approx(inputs.fact(spark, root))
 
 
+def fare_per_distance_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Per source period and distance bucket: trips and the approximate median
+    and 90th percentile of fare per unit of distance."""
+    return stats.fare_per_distance_by_period(inputs.fact(spark, root))
+
+
 # DuckDB SQL over the raw tables stating what each job above returns.
 
 TIPS_BY_DISTANCE_SQL = with_inputs(
