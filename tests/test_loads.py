@@ -289,3 +289,13 @@ def test_landing_responses_twice_lands_each_fetch_once(spark):
     assert [r.fetch_id for r in spark.read.parquet(f"{run}/quarantine").collect()] == [2]
     files = spark.read.text(f"{run}/landing/nyc/2026/03/01/*.json")
     assert files.count() == 2
+
+
+def test_period_reload_with_no_valid_trips_empties_the_period(spark):
+    fact_path = _tmp() + "/fact"
+    good = [rows.trips(spark, [rows.trip(source_period="2025-01"), rows.trip(source_period="2025-02")])]
+    facts.backfill_trips(good, fact_path)
+    # The January file is replaced by one whose only trip has no fare.
+    bad = [rows.trips(spark, [rows.trip(source_period="2025-01", fare_amount=0.0), rows.trip(source_period="2025-02")])]
+    assert facts.load_trip_period(bad, "2025-01", fact_path).count() == 0
+    assert [r.source_period for r in facts.read_fact(spark, fact_path).collect()] == ["2025-02"]

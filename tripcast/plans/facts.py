@@ -31,13 +31,17 @@ class LoadError(RuntimeError):
 
 def load_trip_period(raw_frames: list[DataFrame], period: str, fact_path: str) -> DataFrame:
     """Clean one source period of the raw trips and replace that period in
-    the fact table. Other periods are untouched and a rerun gives the same
-    rows. A period without raw rows fails the run."""
+    the fact table, even with nothing when none of its trips is valid. Other
+    periods are untouched and a rerun gives the same rows. A period without
+    raw rows fails the run."""
+    from tripcast import schemas
+
     rows = [df.where(F.col("source_period") == period) for df in raw_frames]
     spark = rows[0].sparkSession
     if all(df.isEmpty() for df in rows):
         raise LoadError(f"no raw trips for period {period}")
-    sinks.replace_partitions(spread_if_small(clean_trips(*rows), *rows), fact_path, PARTITION)
+    cleaned = spread_if_small(clean_trips(*rows), *rows)
+    sinks.replace_partition(cleaned, fact_path, schemas.FACT_TRIPS, PARTITION, period)
     return read_fact(spark, fact_path).where(F.col(PARTITION) == period)
 
 

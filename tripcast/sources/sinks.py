@@ -25,6 +25,30 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     )
 
 
+def replace_partition(df: DataFrame, path: str, schema, partition_col: str, value: str) -> None:
+    """Replace exactly one partition (``partition_col`` = ``value``) of the
+    table at ``path`` with ``df``, even when ``df`` has no rows.
+
+    Spark's static partition overwrite does this through a temporary
+    external catalog table over ``path``; dropping that table afterwards
+    leaves the data in place. Dynamic overwrite cannot: it only replaces the
+    partitions the written rows fall in.
+    """
+    spark = df.sparkSession
+    name = f"tripcast_load_{uuid.uuid4().hex[:12]}"
+    view = f"{name}_rows"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    others = [f.name for f in schema.fields if f.name != partition_col]
+    quoted = value.replace("'", "''")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({partition_col}) LOCATION '{path}'")
+    try:
+        df.select(*others).createOrReplaceTempView(view)
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({partition_col} = '{quoted}') SELECT * FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def append_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     df.write.mode("append").partitionBy(partition_col).parquet(path)
 
