@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tripcast.operators.keys import assign_sequence_ids
 from tripcast.operators.trips import clean_trips
 from tripcast.plans import dimension, facts, load_jobs
 from tripcast.plans.marts import build_marts
-from tripcast.sources import payloads
+from tripcast.sources import objects, payloads
 from tripcast.sources.landing import month_manifest, pending_months
 
 UTC = dt.timezone.utc
@@ -66,14 +67,45 @@ def test_ingest_counts_success_skipped_failed(spark):
     root = _tmp()
     with pytest.raises(facts.LoadError):
         facts.ingest_trip_files(spark, raw, landed, "2025-01", "2025-03", root)
+    # The failed run landed January all the same; a fresh folder shows a first run's counts.
+    again = facts.ingest_trip_files(spark, raw, landed, "2025-01", "2025-01", root)
+    assert [r.status for r in again.status.collect()] == ["skipped"]
+    root = _tmp()
     result = facts.ingest_trip_files(spark, raw, landed, "2025-01", "2025-03", root, fail_on_error=False)
     got = {r.source_period: (r.status, r.rows_landed) for r in result.status.collect()}
     assert got == {"2025-01": ("success", 2), "2025-02": ("skipped", 0), "2025-03": ("failed", 0)}
     assert spark.read.parquet(f"{root}/yellow_taxi/2025/01/yellow_tripdata_2025-01.parquet").count() == 2
-    # A restart sees the landed month and skips it.
-    relanded = facts.landed_keys(spark, root, landed)
-    again = facts.ingest_trip_files(spark, raw, relanded, "2025-01", "2025-01", root)
-    assert [r.status for r in again.status.collect()] == ["skipped"]
+
+
+def test_ingest_goes_on_after_a_failed_write(spark):
+    raw = [rows.trips(spark, [rows.trip(source_period=p) for p in ("2025-01", "2025-02")])]
+    none = spark.createDataFrame([], "object_key string")
+    root = Path(_tmp())
+    # A plain file stands where January's folder has to be.
+    (root / "yellow_taxi/2025").mkdir(parents=True)
+    (root / "yellow_taxi/2025/01").write_text("in the way")
+    result = facts.ingest_trip_files(spark, raw, none, "2025-01", "2025-02", str(root), fail_on_error=False)
+    assert {r.source_period: r.status for r in result.status.collect()} == {"2025-01": "failed", "2025-02": "success"}
+
+
+def test_backfill_empties_a_period_without_valid_trips(spark):
+    path = _tmp() + "/fact"
+    periods = ("2025-01", "2025-02")
+    facts.backfill_trips([rows.trips(spark, [rows.trip(source_period=p) for p in periods])], path)
+    second = [rows.trip(source_period="2025-01"), rows.trip(source_period="2025-02", fare_amount=-1.0)]
+    left = facts.backfill_trips([rows.trips(spark, second)], path)
+    assert [r.source_period for r in left.collect()] == ["2025-01"]
+
+
+def test_objects_of_one_second_share_a_file(spark):
+    root = _tmp()
+    first = spark.createDataFrame([("a/x.json", '{"v":1}'), ("a/x.json", '{"v":2}')], "object_path string, payload string")
+    later = spark.createDataFrame([("a/x.json", '{"v":2}'), ("a/x.json", '{"v":3}')], "object_path string, payload string")
+    for batch in (first, later, later):
+        objects.write_objects(batch, root)
+    assert sorted(r.v for r in spark.read.json(f"{root}/a/x.json").collect()) == [1, 2, 3]
+    assert objects._qualified_root(spark, "s3a://bucket/landing") == "s3://bucket/landing"
+    assert objects._qualified_root(spark, root) == f"file://{root}"
 
 
 def test_payload_landing_and_rejects(spark):
@@ -151,19 +183,19 @@ def test_weather_day_load_is_idempotent_and_keys_grow(spark):
         spark,
         [
             rows.snapshot(),
-            rows.snapshot(source_file="nyc/2026/05/09/weather_20260509_181001.json", _ingested_at="2026-05-09T18:10:01Z"),
-            rows.snapshot(source_file="nyc/2026/05/10/weather_20260510_011001.json", _ingested_at="2026-05-10T01:10:01Z"),
+            rows.snapshot(source_file="nyc/2025/11/01/weather_20251101_181001.json", _ingested_at="2025-11-01T18:10:01Z"),
+            rows.snapshot(source_file="nyc/2025/11/02/weather_20251102_011001.json", _ingested_at="2025-11-02T01:10:01Z"),
         ],
     )
     with pytest.raises(dimension.LoadError):
-        dimension.load_weather_day(snaps, "2026-05-09", 24, path)
+        dimension.load_weather_day(snaps, "2025-11-01", 24, path)
     with pytest.raises(dimension.LoadError):
-        dimension.load_weather_day(snaps, "2026-05-11", 3, path)
-    day9 = dimension.load_weather_day(snaps, "2026-05-09", 18, path).collect()
+        dimension.load_weather_day(snaps, "2025-11-03", 3, path)
+    day9 = dimension.load_weather_day(snaps, "2025-11-01", 18, path).collect()
     assert sorted(r.weather_id for r in day9) == [1, 2]
-    day10 = dimension.load_weather_day(snaps, "2026-05-10", 1, path).collect()
+    day10 = dimension.load_weather_day(snaps, "2025-11-02", 1, path).collect()
     assert [r.weather_id for r in day10] == [3]
-    rerun = dimension.load_weather_day(snaps, "2026-05-09", 19, path).collect()
+    rerun = dimension.load_weather_day(snaps, "2025-11-01", 19, path).collect()
     assert sorted(r.weather_id for r in rerun) == [4, 5]
     assert dimension.read_dimension(spark, path).count() == 3
 
@@ -172,16 +204,16 @@ def test_weather_hour_load_appends_strict_readings(spark):
     path = _tmp() + "/dim"
     main = rows.snapshot()["main"]
     snaps = rows.snapshots(spark, [rows.snapshot(), rows.snapshot(main=dict(main, temp=None))])
-    got = dimension.load_weather_hour(snaps, "2026-05-09", 17, path).collect()
+    got = dimension.load_weather_hour(snaps, "2025-11-01", 17, path).collect()
     assert len(got) == 1 and got[0].day_of_week == 7
     with pytest.raises(dimension.LoadError):
-        dimension.load_weather_hour(snaps, "2026-05-09", 16, path)
+        dimension.load_weather_hour(snaps, "2025-11-01", 16, path)
 
 
 def test_dimension_replace_publishes_a_new_version(spark):
     root = _tmp()
     first = rows.snapshots(spark, [rows.snapshot(), rows.snapshot()])
-    second = rows.snapshots(spark, [rows.snapshot(_ingested_at=f"2026-05-09T{h:02d}:00:00Z") for h in range(12)])
+    second = rows.snapshots(spark, [rows.snapshot(_ingested_at=f"2025-11-01T{h:02d}:00:00Z") for h in range(12)])
     assert dimension.replace_weather_dimension(spark, first, "dim_weather_test", root).count() == 2
     table = dimension.replace_weather_dimension(spark, second, "dim_weather_test", root)
     assert sorted(r.weather_id for r in table.collect()) == list(range(1, 13))
@@ -203,7 +235,7 @@ def test_mart_build_counts_and_rerun(spark, data_dir):
 
 
 def test_hourly_refresh_lands_and_loads_the_day(spark):
-    at = dt.datetime(2026, 5, 9, 18, 10, 2, 500000, tzinfo=UTC)
+    at = dt.datetime(2025, 11, 1, 18, 10, 2, 500000, tzinfo=UTC)
     # Provider responses made up for the test: one landable, one rejected.
     body = json.dumps({"main": {"temp": 21.0, "humidity": 50}, "wind": {"speed": 2.0}, "dt": 1778349000,
                        "weather": [{"id": 500, "main": "Rain", "description": "light rain", "icon": "10d"}]})
@@ -212,12 +244,12 @@ def test_hourly_refresh_lands_and_loads_the_day(spark):
          (3, at + dt.timedelta(hours=2), "nyc", "metric", 200, body)],
         "fetch_id bigint, requested_at timestamp, city string, units string, status_code int, body string",
     )
-    snaps = rows.snapshots(spark, [rows.snapshot(), rows.snapshot(source_file="nyc/2026/05/08/weather_20260508_101001.json")])
+    snaps = rows.snapshots(spark, [rows.snapshot(), rows.snapshot(source_file="nyc/2025/10/31/weather_20251031_101001.json")])
     run = _tmp()
 
     def refresh():
         return load_jobs.refresh_weather_hour(
-            spark, responses, snaps, "2026-05-09", 18, f"{run}/landing", f"{run}/quarantine", f"{run}/dim"
+            spark, responses, snaps, "2025-11-01", 18, f"{run}/landing", f"{run}/quarantine", f"{run}/dim"
         ).collect()
 
     first = refresh()
@@ -235,25 +267,25 @@ def test_landed_file_readers(spark):
     from tripcast.sources.tables import read_trip_month, read_weather_day, read_weather_hour
 
     root = _tmp()
-    folder = f"{root}/nyc/2026/05/09"
+    folder = f"{root}/nyc/2025/11/01"
     os.makedirs(folder)
     sample = {k: v for k, v in rows.snapshot().items() if k != "source_file"}
-    for name, stamp in [("weather_20260509_171001.json", "2026-05-09T17:10:01Z"), ("weather_20260509_181002.json", "2026-05-09T18:10:02Z")]:
+    for name, stamp in [("weather_20251101_171001.json", "2025-11-01T17:10:01Z"), ("weather_20251101_181002.json", "2025-11-01T18:10:02Z")]:
         with open(f"{folder}/{name}", "w") as out:
             json.dump(dict(sample, _ingested_at=stamp), out, indent=2)
-    day = read_weather_day(spark, root, "2026-05-09", 18)
+    day = read_weather_day(spark, root, "2025-11-01", 18)
     assert sorted(r.source_file for r in day.collect()) == [
-        "nyc/2026/05/09/weather_20260509_171001.json",
-        "nyc/2026/05/09/weather_20260509_181002.json",
+        "nyc/2025/11/01/weather_20251101_171001.json",
+        "nyc/2025/11/01/weather_20251101_181002.json",
     ]
-    hour = read_weather_hour(spark, root, "2026-05-09", 18).collect()
-    assert [r._ingested_at for r in hour] == ["2026-05-09T18:10:02Z"]
-    assert hour[0].main.temp == 18.5
+    hour = read_weather_hour(spark, root, "2025-11-01", 18).collect()
+    assert [r._ingested_at for r in hour] == ["2025-11-01T18:10:02Z"]
+    assert hour[0].main.temp == 10.0
     with pytest.raises(ValueError):
-        read_weather_day(spark, root, "2026-05-09", 24)
+        read_weather_day(spark, root, "2025-11-01", 24)
     with pytest.raises(FileNotFoundError):
-        read_weather_day(spark, root, "2026-05-10", 1)
-    assert read_weather_day(spark, root, "2026-05-10", 1, missing_ok=True).count() == 0
+        read_weather_day(spark, root, "2025-11-02", 1)
+    assert read_weather_day(spark, root, "2025-11-02", 1, missing_ok=True).count() == 0
     rows.trips(spark, [rows.trip(), rows.trip()]).write.parquet(f"{root}/yellow_taxi/2025/01/yellow_tripdata_2025-01.parquet")
     assert read_trip_month(spark, root, "2025-01").count() == 2
 

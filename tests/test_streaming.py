@@ -24,11 +24,11 @@ def _tmp() -> str:
 
 def _snapshot_drops(spark):
     main = rows.snapshot()["main"]
-    early = [rows.snapshot(_ingested_at=f"2026-05-09T{h:02d}:10:00Z", main=dict(main, temp=float(h))) for h in range(6)]
+    early = [rows.snapshot(_ingested_at=f"2025-11-01T{h:02d}:10:00Z", main=dict(main, temp=float(h))) for h in range(6)]
     # A file observed days earlier that lands last, and one without a time.
     late = [
         rows.snapshot(_ingested_at=None, dt=1778000000, main=dict(main, temp=-3.0)),
-        rows.snapshot(_ingested_at="2026-05-09T02:55:00Z", weather=[]),
+        rows.snapshot(_ingested_at="2025-11-01T02:55:00Z", weather=[]),
     ]
     return rows.snapshots(spark, early).drop("source_file"), rows.snapshots(spark, late).drop("source_file")
 

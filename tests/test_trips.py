@@ -140,7 +140,7 @@ def test_rejects_and_fact_partition_the_raw_rows(spark, data_dir):
     assert ops.clean_trips(*frames).count() + ops.trip_rejects(*frames).count() == raw
 
 
-def test_duplicate_count_is_exact_on_both_paths(spark):
+def test_quality_counts_exact_duplicates(spark):
     raw = rows.trips(
         spark,
         [rows.trip()] * 3
@@ -148,18 +148,5 @@ def test_duplicate_count_is_exact_on_both_paths(spark):
         + [rows.trip(PULocationID=i) for i in range(20)]
         + [rows.trip(source_period="2025-02")] * 2,
     )
-    # Small-table path, wide fallback past the candidate limit, two phases.
-    for small_bytes, limit in ((None, 1000), (0, 0), (0, 1000)):
-        result = ops.duplicate_rows(raw, candidate_limit=limit, small_bytes=small_bytes)
-        got = {r.source_period: r.duplicate_rows for r in result.collect()}
-        assert got == {"2025-01": 2 + 1, "2025-02": 1}
-
-
-def test_quality_paths_agree(spark, data_dir):
-    from tripcast.sources.tables import read_trip_sources
-
-    frames = read_trip_sources(spark, str(data_dir / "odd"))
-    small = sorted(map(tuple, ops.trip_period_quality(*frames).collect()))
-    large = sorted(map(tuple, ops.trip_period_quality(*frames, small_bytes=0).collect()))
-    assert small == large
-    assert sum(r[3] for r in small) > 0
+    got = {r.source_period: (r.rows_read, r.duplicate_rows) for r in ops.trip_period_quality(raw).collect()}
+    assert got == {"2025-01": (25, 2 + 1), "2025-02": (2, 1)}

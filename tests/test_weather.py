@@ -24,35 +24,35 @@ def test_sample_snapshot_both_variants(spark):
     snaps = rows.snapshots(spark, [rows.snapshot()])
     a = _one(ops.normalize_weather(snaps))
     assert (a.pickup_hour, a.day_of_week, a.weather_main, a.weather_category) == (17, 6, "Clouds", "Other")
-    assert (a.humidity, a.wind_deg) == (65, 230)
+    assert (a.humidity, a.wind_deg) == (50, 90)
     b = _one(ops.normalize_weather_strict(snaps))
     assert (b.pickup_hour, b.day_of_week, b.weather_category) == (17, 7, "Clear")
     assert b.temperature == float(np.float32(a.temperature))
     assert b.wind_speed == float(np.float32(a.wind_speed)) != a.wind_speed
 
 
-@pytest.mark.parametrize("stamp", [None, "not-a-time", "2025-13-41T25:61:00+00:00", "", "2026-05-09"])
+@pytest.mark.parametrize("stamp", [None, "not-a-time", "2025-13-41T25:61:00+00:00", "", "2025-11-01"])
 def test_event_time_falls_back_to_observation(spark, stamp):
     snaps = rows.snapshots(spark, [rows.snapshot(_ingested_at=stamp)])
     a = _one(ops.normalize_weather(snaps).selectExpr("unix_seconds(recorded_at) AS s", "pickup_hour"))
-    assert a.s == int(dt.datetime(2026, 5, 9, 17, 3, 20, tzinfo=UTC).timestamp())
+    assert a.s == int(dt.datetime(2025, 11, 1, 17, 0, tzinfo=UTC).timestamp())
     b = _one(ops.normalize_weather_strict(snaps))
     assert (b.recorded_at, b.pickup_hour, b.day_of_week) == (None, None, None)
 
 
 def test_older_collector_stamp_is_second_choice(spark):
-    snaps = rows.snapshots(spark, [rows.snapshot(_ingested_at=None, ingested_at="2026-05-09 18:00:05")])
+    snaps = rows.snapshots(spark, [rows.snapshot(_ingested_at=None, ingested_at="2025-11-01 18:00:05")])
     a = _one(ops.normalize_weather(snaps).selectExpr("unix_seconds(recorded_at) AS s", "pickup_hour"))
-    assert a.s == int(dt.datetime(2026, 5, 9, 18, 0, 5, tzinfo=UTC).timestamp())
+    assert a.s == int(dt.datetime(2025, 11, 1, 18, 0, 5, tzinfo=UTC).timestamp())
     assert a.pickup_hour == 18
 
 
 @pytest.mark.parametrize(
     "stamp,hour,weekday",
     [
-        ("2026-05-09T23:30:00-05:00", 4, 0),
-        ("2026-05-09T23:30:00Z", 23, 6),
-        ("2026-05-09T23:30:00.5+00:00", 23, 6),
+        ("2025-11-01T23:30:00-05:00", 4, 0),
+        ("2025-11-01T23:30:00Z", 23, 6),
+        ("2025-11-01T23:30:00.5+00:00", 23, 6),
     ],
 )
 def test_offsets_are_honoured(spark, stamp, hour, weekday):
@@ -133,7 +133,7 @@ def test_slot_means_skip_nulls_and_null_slot_is_kept(spark):
 
 
 def test_local_time_slots_use_each_offset(spark):
-    snaps = rows.snapshots(spark, [rows.snapshot(timezone=-14400), rows.snapshot(timezone=3600, _ingested_at="2026-05-09T23:30:00Z")])
+    snaps = rows.snapshots(spark, [rows.snapshot(timezone=-14400), rows.snapshot(timezone=3600, _ingested_at="2025-11-01T23:30:00Z")])
     got = {(r.local_hour, r.local_weekday) for r in slot_ops.weather_slots_local_time(snaps).collect()}
     assert got == {(13, 7), (0, 1)}
 
@@ -170,9 +170,9 @@ def test_late_readings(spark):
     snaps = rows.snapshots(
         spark,
         [
-            rows.snapshot(source_file="a", _ingested_at="2026-05-09T18:03:21Z"),
-            rows.snapshot(source_file="b", _ingested_at="2026-05-09T18:03:20Z"),
-            rows.snapshot(source_file="c", _ingested_at=None, ingested_at="2026-05-10 17:03:20"),
+            rows.snapshot(source_file="a", _ingested_at="2025-11-01T18:00:01Z"),
+            rows.snapshot(source_file="b", _ingested_at="2025-11-01T18:00:00Z"),
+            rows.snapshot(source_file="c", _ingested_at=None, ingested_at="2025-11-02 17:00:00"),
             rows.snapshot(source_file="d", _ingested_at=None),
         ],
     )
@@ -187,17 +187,17 @@ def test_snapshot_quality(spark):
         [
             rows.snapshot(),
             rows.snapshot(),
-            rows.snapshot(source_file="nyc/2026/05/09/weather_20260509_181001.json", main=None, _ingested_at="bad"),
+            rows.snapshot(source_file="nyc/2025/11/01/weather_20251101_181001.json", main=None, _ingested_at="bad"),
             rows.snapshot(
-                source_file="nyc/2026/05/09/weather_20260509_191001.json",
+                source_file="nyc/2025/11/01/weather_20251101_191001.json",
                 weather=[{"id": 1, "main": "Clear", "description": long_text, "icon": ""}],
                 _ingested_at=None,
             ),
-            rows.snapshot(source_file="nyc/2026/05/10/weather_20260510_001001.json", weather=[]),
+            rows.snapshot(source_file="nyc/2025/11/02/weather_20251102_001001.json", weather=[]),
         ],
     )
     got = {r.landing_day: r for r in ops.weather_snapshot_quality(snaps).collect()}
-    day = got[dt.date(2026, 5, 9)]
+    day = got[dt.date(2025, 11, 1)]
     assert (day.files, day.distinct_files, day.missing_temp, day.no_time, day.bad_time, day.no_condition, day.long_text) == (
         4,
         3,
@@ -207,7 +207,7 @@ def test_snapshot_quality(spark):
         0,
         1,
     )
-    assert got[dt.date(2026, 5, 10)].no_condition == 1
+    assert got[dt.date(2025, 11, 2)].no_condition == 1
 
 
 def test_results_do_not_depend_on_the_session_zone(spark):
@@ -243,7 +243,7 @@ def test_local_time_slots_in_a_named_zone(spark):
     # 23:30 UTC is 19:30 in New York in May (UTC-4) and 18:30 in January (UTC-5).
     snaps = rows.snapshots(
         spark,
-        [rows.snapshot(_ingested_at="2026-05-09T23:30:00Z"), rows.snapshot(_ingested_at="2026-01-10T23:30:00Z")],
+        [rows.snapshot(_ingested_at="2025-11-01T23:30:00Z"), rows.snapshot(_ingested_at="2026-01-10T23:30:00Z")],
     )
     got = {(r.local_hour, r.local_weekday) for r in slot_ops.weather_slots_local_time(snaps, zone="America/New_York").collect()}
     assert got == {(19, 7), (18, 7)}

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripcast.session import work_dir
+
 # High-value zone thresholds; each test is strict.
 MIN_TRIPS = 10
 MIN_SPENT = 300
@@ -74,12 +76,16 @@ def high_value_customers(enriched: DataFrame, **thresholds) -> DataFrame:
     return high_value_zones(enriched, **thresholds)
 
 
+# Most zones whose measures are sent to every executor (a few numbers a row).
+BROADCAST_ZONES = 100_000
+
+
 def high_value_zone_trips(enriched: DataFrame, zones: DataFrame) -> DataFrame:
     """Enriched trips picked up in high-value zones, with their zone's measures.
 
-    The zone table is an aggregate whose size is only known at run time, so
-    no broadcast is forced: adaptive execution broadcasts it once its real
-    size is measured, or falls back to a shuffle join with skew splitting.
+    The zone table is computed and counted first. Up to ``BROADCAST_ZONES``
+    rows it is broadcast, so no trip moves; beyond that Spark joins by a
+    shuffle.
     """
     side = zones.select(
         "pu_location_id",
@@ -87,6 +93,12 @@ def high_value_zone_trips(enriched: DataFrame, zones: DataFrame) -> DataFrame:
         F.col("total_spent").alias("zone_total_spent"),
         F.col("avg_tip_percentage").alias("zone_avg_tip_percentage"),
     )
+    spark = zones.sparkSession
+    path = work_dir(spark, "high-value-zones")
+    side.write.parquet(path)
+    side = spark.read.schema(side.schema).parquet(path)
+    if side.count() <= BROADCAST_ZONES:
+        side = F.broadcast(side)
     return enriched.join(side, "pu_location_id").select(
         "pu_location_id",
         "pickup_hour",

@@ -24,10 +24,11 @@ def order_report(df: DataFrame, *keys: Column) -> DataFrame:
     descending keys put it first, as the reports have always been read.
 
     Only for reports whose size is bounded by their keys' domain (hours,
-    categories, buckets, zones): the rows are gathered into one partition
-    and sorted there, which avoids the sampling job of a global sort.
+    categories, buckets, zones): the finished rows are gathered into one
+    partition and sorted there, which avoids the sampling job of a global sort.
+    The exchange keeps the aggregates below it parallel.
     """
-    return df.coalesce(1).sortWithinPartitions(*keys)
+    return df.repartition(1).sortWithinPartitions(*keys)
 
 
 def asc(name: str) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.functions.numbers import pearson, round_half_away
@@ -54,30 +54,25 @@ def duration_histogram(fact: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame
 
     One scan of the trips: they are first counted per distinct duration.
     Durations are whole seconds over 60, so that table has at most 3,541 rows
-    whatever the trip count, and the bounds (a window over it), the bins and
-    the empty-bin grid are all computed from it.
+    whatever the trip count. It becomes one row, from which the bounds and all
+    bins, empty ones too, are computed.
     """
     values = report_durations(fact).groupBy("d").agg(F.count(F.lit(1)).alias("n"))
-    everything = Window.partitionBy()
-    lo0, hi0 = F.min("d").over(everything), F.max("d").over(everything)
-    bounded = values.select(
-        "d",
-        "n",
-        F.when(lo0 == hi0, lo0 - 0.5).otherwise(lo0).alias("lo"),
-        F.when(lo0 == hi0, hi0 + 0.5).otherwise(hi0).alias("hi"),
-    ).withColumn("width", (F.col("hi") - F.col("lo")) / F.lit(bins))
-    counts = bounded.groupBy(
-        F.least(F.floor((F.col("d") - F.col("lo")) / F.col("width")) + 1, F.lit(bins)).cast("int").alias("bin")
-    ).agg(F.sum("n").alias("trips"))
-    # Every row carries the same bounds, so distinct leaves exactly one.
-    grid = bounded.select("lo", "width").distinct().select(
-        F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"), "lo", "width"
+    single = values.agg(F.min("d").alias("lo0"), F.max("d").alias("hi0"), F.collect_list(F.struct("d", "n")).alias("held"))
+    widen = F.when(F.col("lo0") == F.col("hi0"), 0.5).otherwise(0.0)
+    bounded = single.where("lo0 IS NOT NULL").select("held", (F.col("lo0") - widen).alias("lo"), (F.col("hi0") + widen).alias("hi"))
+    rows = bounded.withColumn("width", (F.col("hi") - F.col("lo")) / F.lit(bins)).select(
+        "*", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")
     )
-    return grid.join(counts, "bin", "left").select(
+
+    def in_bin(value: Column) -> Column:
+        return F.least(F.floor((value["d"] - F.col("lo")) / F.col("width")) + 1, F.lit(bins)) == F.col("bin")
+
+    return rows.select(
         "bin",
         (F.col("lo") + (F.col("bin") - 1) * F.col("width")).alias("bin_low"),
         (F.col("lo") + F.col("bin") * F.col("width")).alias("bin_high"),
-        F.coalesce("trips", F.lit(0)).cast("bigint").alias("trips"),
+        F.aggregate(F.filter("held", in_bin), F.lit(0).cast("bigint"), lambda total, value: total + value["n"]).alias("trips"),
     )
 
 

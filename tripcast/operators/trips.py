@@ -156,71 +156,6 @@ def trip_rejects(*raw_frames: DataFrame) -> DataFrame:
     )
 
 
-# Most hash groups with copies that the duplicate count will broadcast; past
-# this it groups every row by every column instead.
-DUPLICATE_CANDIDATE_LIMIT = 2_000_000
-
-
-def _copies_per_period(rows: DataFrame, columns: list[str]) -> DataFrame:
-    return (
-        rows.groupBy(*columns)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("source_period")
-        .agg(F.sum(F.col("_n") - 1).alias("duplicate_rows"))
-    )
-
-
-def duplicate_rows(
-    raw: DataFrame, candidate_limit: int = DUPLICATE_CANDIDATE_LIMIT, small_bytes: int | None = None
-) -> DataFrame:
-    """Per source period: raw rows minus distinct raw rows, all columns
-    compared and NULLs equal.
-
-    Grouping every row by every column shuffles the whole table. Instead each
-    row is first reduced to two hashes of all its columns, and only (period,
-    hashes) is shuffled to find hash values seen more than once. Those
-    candidates are materialised and counted: when there are at most
-    ``candidate_limit``, they are broadcast, the rows behind them (copies
-    plus rare collisions) are picked out without a shuffle, and only those
-    are grouped by every column, which settles the exact count. With more
-    candidates, or for a table of at most ``small_bytes``, the wide grouping
-    of every row is used.
-    """
-    from tripcast.plans.sizing import SMALL_INPUT_BYTES, is_small
-    from tripcast.session import ensure_checkpoint_dir
-
-    if is_small(raw, limit=SMALL_INPUT_BYTES if small_bytes is None else small_bytes):
-        # A small table's wide shuffle is cheaper than two extra jobs.
-        return _copies_per_period(raw, raw.columns)
-    ensure_checkpoint_dir(raw.sparkSession)
-    cols = [F.col(c) for c in raw.columns]
-    keys = ["source_period", "_h1", "_h2"]
-    hashed = raw.withColumns({"_h1": F.xxhash64(*cols), "_h2": F.hash(*cols)})
-    repeated = (
-        hashed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1).select(*keys).checkpoint()
-    )
-    if repeated.count() > candidate_limit:
-        return _copies_per_period(raw, raw.columns)
-    candidates = hashed.join(F.broadcast(repeated), keys, "left_semi").drop("_h1", "_h2")
-    return _copies_per_period(candidates, raw.columns)
-
-
-def _period_counts(conformed: DataFrame) -> DataFrame:
-    """Rows read and kept, pickups outside the file's month, and rejects by
-    first failing rule, per source period (a partial aggregate per task)."""
-    judged = conformed.selectExpr("*", f"{REJECT_REASON_SQL} AS reason")
-    outside_month = OUTSIDE_MONTH_SQL
-    return judged.groupBy("source_period").agg(
-        F.expr("count(1)").alias("rows_read"),
-        F.expr("count(1) FILTER (WHERE reason IS NULL)").alias("rows_kept"),
-        F.expr(f"count(1) FILTER (WHERE {outside_month})").alias("outside_month"),
-        F.expr(f"count(1) FILTER (WHERE reason IN ('{MISSING_PICKUP}', '{MISSING_DROPOFF}'))").alias("missing_time"),
-        F.expr(f"count(1) FILTER (WHERE reason = '{BAD_FARE}')").alias("bad_fare"),
-        F.expr(f"count(1) FILTER (WHERE reason = '{BAD_DISTANCE}')").alias("bad_distance"),
-        F.expr(f"count(1) FILTER (WHERE reason = '{BAD_DURATION}')").alias("bad_duration"),
-    )
-
-
 QUALITY_COLUMNS = [
     "rows_read",
     "rows_kept",
@@ -234,7 +169,7 @@ QUALITY_COLUMNS = [
 
 
 def _weighted_period_counts(raw: DataFrame) -> DataFrame:
-    """All quality counts of one small raw layout from a single grouping of
+    """All quality counts of one raw layout from a single grouping of
     its rows by every column: each distinct row is judged once and weighted
     by its copies ``_n``."""
     distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
@@ -253,28 +188,15 @@ def _weighted_period_counts(raw: DataFrame) -> DataFrame:
     )
 
 
-def trip_period_quality(*raw_frames: DataFrame, small_bytes: int | None = None) -> DataFrame:
+def trip_period_quality(*raw_frames: DataFrame) -> DataFrame:
     """Per source period: rows read and kept, exact duplicates, pickups outside
     the file's month, and rejects by first failing rule.
 
     Duplicates are counted within each raw layout (rows of different layouts
-    never compare equal). Small inputs are grouped by every column once and
-    every count is taken from that grouping; large ones get the counts from
-    a partial aggregate and the duplicates from the two-phase count.
+    never compare equal). Each layout is read once and grouped by all its
+    columns, and every count is taken from that grouping.
     """
-    from tripcast.plans.sizing import SMALL_INPUT_BYTES, is_small
-
-    limit = SMALL_INPUT_BYTES if small_bytes is None else small_bytes
-    if is_small(*raw_frames, limit=limit):
-        per_layout = reduce(DataFrame.unionByName, [_weighted_period_counts(df) for df in raw_frames])
-        return per_layout.groupBy("source_period").agg(
-            *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in QUALITY_COLUMNS]
-        )
-    counts = _period_counts(union_conformed(*raw_frames))
-    copies = reduce(DataFrame.unionByName, [duplicate_rows(df, small_bytes=limit) for df in raw_frames])
-    copies = copies.groupBy("source_period").agg(F.sum("duplicate_rows").alias("duplicate_rows"))
-    joined = counts.join(copies, "source_period", "left")
-    return joined.select(
-        "source_period",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in QUALITY_COLUMNS],
+    per_layout = reduce(DataFrame.unionByName, [_weighted_period_counts(df) for df in raw_frames])
+    return per_layout.groupBy("source_period").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in QUALITY_COLUMNS]
     )

@@ -8,18 +8,23 @@ months, and replacing by pickup month would erase a neighbour's rows).
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
+from functools import reduce
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.operators.trips import clean_trips
-from tripcast.plans.sizing import spread_if_small
 from tripcast.sources import sinks
 from tripcast.sources.landing import month_manifest, pending_months
 
 PARTITION = "source_period"
 
+log = logging.getLogger(__name__)
+
 SUCCESS = "success"
 SKIPPED = "skipped"
 FAILED = "failed"
@@ -40,16 +45,24 @@ def load_trip_period(raw_frames: list[DataFrame], period: str, fact_path: str) -
     spark = rows[0].sparkSession
     if all(df.isEmpty() for df in rows):
         raise LoadError(f"no raw trips for period {period}")
-    cleaned = spread_if_small(clean_trips(*rows), *rows)
-    sinks.replace_partition(cleaned, fact_path, schemas.FACT_TRIPS, PARTITION, period)
+    sinks.replace_partition(clean_trips(*rows), fact_path, schemas.FACT_TRIPS, PARTITION, period)
     return read_fact(spark, fact_path).where(F.col(PARTITION) == period)
 
 
 def backfill_trips(raw_frames: list[DataFrame], fact_path: str) -> DataFrame:
     """Clean every period of every raw format and replace those periods in
-    the fact table (each format is conformed before the union)."""
+    the fact table (each format is conformed before the union). A period that
+    was read but has no valid trip is emptied."""
+    from tripcast import schemas
+
     spark = raw_frames[0].sparkSession
-    sinks.replace_partitions(spread_if_small(clean_trips(*raw_frames), *raw_frames), fact_path, PARTITION)
+    cleaned = clean_trips(*raw_frames)
+    sinks.replace_partitions(cleaned, fact_path, PARTITION)
+    read = reduce(DataFrame.union, [df.select(PARTITION) for df in raw_frames]).distinct()
+    # One row per month whose trips are all invalid: a small driver-side list.
+    for row in read.join(cleaned.select(PARTITION).distinct(), PARTITION, "left_anti").collect():
+        period = row[PARTITION]
+        sinks.replace_partition(cleaned.where(F.col(PARTITION) == period), fact_path, schemas.FACT_TRIPS, PARTITION, period)
     return read_fact(spark, fact_path)
 
 
@@ -79,13 +92,15 @@ def ingest_trip_files(
 ) -> IngestResult:
     """Land the pending monthly trip files of ``start``..``end``.
 
-    A month whose file is already in the bucket is skipped. Every other
-    month is landed from the source when the source holds it (all its raw
-    rows, duplicates kept, at its object path under ``landing_root``);
-    otherwise it fails, and the run carries on with the next month. The
-    status table has one row per month; the run raises at the end if any
-    month failed.
+    A month is skipped if its file is in the bucket's listing ``landed`` or was
+    landed under ``landing_root`` by an earlier run. Every other month is
+    landed from the source when the source holds it (all its raw rows,
+    duplicates kept, at its object path under ``landing_root``). A month that
+    the source lacks or that cannot be written fails, and the run carries on
+    with the next. The status table has one row per month; the run raises at
+    the end if any month failed.
     """
+    landed = landed_keys(spark, landing_root, landed)
     manifest = month_manifest(spark, start, end)
     pending = pending_months(manifest, landed, force).select("source_period").withColumn("pending", F.lit(True))
     per_layout = None
@@ -112,28 +127,34 @@ def ingest_trip_files(
     )
     # The plan has one row per month of the range: a small driver-side list.
     months = plan.collect()
+    outcome = {}
     for month in months:
+        outcome[month["source_period"]] = month["status"]
         if month["status"] != SUCCESS:
             continue
         target = f"{landing_root.rstrip('/')}/{month['object_path']}"
-        # Only layouts holding rows of the month are landed; a month normally
-        # comes in one layout.
-        for i, layout in enumerate(sorted(month["layouts"])):
-            rows = raw_frames[layout].where(F.col("source_period") == month["source_period"])
-            rows.write.mode("overwrite" if i == 0 else "append").parquet(target)
+        # Layouts of one month go into one write, so that its completion
+        # marker stands for all of them.
+        parts = [raw_frames[n].where(F.col(PARTITION) == month["source_period"]) for n in sorted(month["layouts"])]
+        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        try:
+            rows.write.mode("overwrite").parquet(target)
+        except (PySparkException, Py4JError) as error:
+            log.error("trip file of %s could not be landed: %s", month["source_period"], error)
+            outcome[month["source_period"]] = FAILED
     status = spark.createDataFrame(
         [
             (
                 m["source_period"],
                 m["object_path"],
-                m["status"],
-                m["rows_available"] if m["status"] == SUCCESS else 0,
+                outcome[m["source_period"]],
+                m["rows_available"] if outcome[m["source_period"]] == SUCCESS else 0,
             )
             for m in months
         ],
         "source_period string, object_path string, status string, rows_landed bigint",
     )
-    counts = {s: sum(1 for m in months if m["status"] == s) for s in (SUCCESS, SKIPPED, FAILED)}
+    counts = {s: sum(o == s for o in outcome.values()) for s in (SUCCESS, SKIPPED, FAILED)}
     result = IngestResult(status, counts[SUCCESS], counts[SKIPPED], counts[FAILED])
     if fail_on_error and result.failed:
         raise LoadError(
@@ -172,6 +193,5 @@ def refresh_trip_month(
 ) -> DataFrame:
     """Monthly entry point: land the month's file if missing (stopping when
     the source does not have it), then load it into the fact table."""
-    landed = landed_keys(spark, landing_root, listing)
-    ingest_trip_files(spark, raw_frames, landed, period, period, landing_root)
+    ingest_trip_files(spark, raw_frames, listing, period, period, landing_root)
     return load_trip_period(raw_frames, period, fact_path)

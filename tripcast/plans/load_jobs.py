@@ -1,8 +1,9 @@
 """Scheduled loads and entry points, run against a table root.
 
-Each run writes under a fresh folder of the shared checkpoint folder. The
-period, day and hour a load handles are read from the tables (the latest one
-present), so the jobs work on whatever data the root holds.
+A scheduler names the period, day or hour to load and a lasting ``target``
+folder, where a later run meets what earlier ones stored. Without them a load
+takes the latest period, day or hour that the tables hold, and a fresh folder
+under the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ from tripcast.sources.tables import LANDED_OBJECTS, WEATHER_PAYLOADS, read_table
 
 DIMENSION_TABLE = "dim_weather"
 
+# The months that a scheduled ingest looks for unless told otherwise.
+FIRST_MONTH = "2025-01"
+LAST_MONTH = "2026-02"
+
 
 def _period_range(spark: SparkSession, root: str) -> tuple[str, str]:
     frames = [df.select("source_period") for df in read_trip_sources(spark, root)]
@@ -50,68 +55,84 @@ def _latest_snapshot_hour(spark: SparkSession, root: str) -> tuple[str, int]:
     return f"{latest[0:4]}-{latest[4:6]}-{latest[6:8]}", int(latest[8:10])
 
 
-def pending_months(spark: SparkSession, root: str) -> DataFrame:
-    """Months of the trip periods' range whose file is not yet in the bucket."""
-    start, end = _period_range(spark, root)
-    return pending(month_manifest(spark, start, end), read_table(spark, root, LANDED_OBJECTS))
-
-
-def trip_file_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Land the pending monthly files of the trip periods' range and report each month's status."""
-    start, end = _period_range(spark, root)
-    run = work_dir(spark, "trip-file-ingest")
-    result = facts.ingest_trip_files(
-        spark,
-        read_trip_sources(spark, root),
-        read_table(spark, root, LANDED_OBJECTS),
-        start,
-        end,
-        f"{run}/landing",
-    )
-    return result.status
-
-
-def monthly_trip_load(spark: SparkSession, root: str) -> DataFrame:
-    """Load the latest source period into a fresh fact table and return its rows."""
-    _, period = _period_range(spark, root)
-    run = work_dir(spark, "monthly-trip-load")
-    return facts.load_trip_period(read_trip_sources(spark, root), period, f"{run}/fact_taxi_trips")
-
-
-def trip_history_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Load every period of both raw layouts into a fresh fact table and return it."""
-    run = work_dir(spark, "trip-history-backfill")
-    return facts.backfill_trips(read_trip_sources(spark, root), f"{run}/fact_taxi_trips")
+def pending_months(
+    spark: SparkSession, root: str, start: str = FIRST_MONTH, end: str = LAST_MONTH, force: bool = False
+) -> DataFrame:
+    """Months from ``start`` to ``end`` whose file is not yet in the bucket; all of them with ``force``."""
+    return pending(month_manifest(spark, start, end), read_table(spark, root, LANDED_OBJECTS), force)
 
 
-def monthly_trip_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Refresh the latest month still missing from the bucket (or the latest
-    month when none is missing)."""
-    waiting = pending_months(spark, root).agg(F.max("source_period")).first()[0]
-    period = waiting or _period_range(spark, root)[1]
-    run = work_dir(spark, "monthly-trip-refresh")
+def trip_file_ingest(
+    spark: SparkSession,
+    root: str,
+    start: str | None = None,
+    end: str | None = None,
+    force: bool = False,
+    target: str | None = None,
+) -> DataFrame:
+    """Land the pending monthly files from ``start`` to ``end`` (the trips' own range if
+    not given) and report each month's status."""
+    if not (start and end):
+        first, last = _period_range(spark, root)
+        start, end = start or first, end or last
+    landing = f"{target or work_dir(spark, 'trip-file-ingest')}/landing"
+    listing = read_table(spark, root, LANDED_OBJECTS)
+    return facts.ingest_trip_files(spark, read_trip_sources(spark, root), listing, start, end, landing, force).status
+
+
+def monthly_trip_load(spark: SparkSession, root: str, period: str | None = None, target: str | None = None) -> DataFrame:
+    """Load one source period into the fact table and return its rows."""
+    period = period or _period_range(spark, root)[1]
+    target = target or work_dir(spark, "monthly-trip-load")
+    return facts.load_trip_period(read_trip_sources(spark, root), period, f"{target}/fact_taxi_trips")
+
+
+def trip_history_backfill(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load every period of both raw layouts into the fact table and return it."""
+    target = target or work_dir(spark, "trip-history-backfill")
+    return facts.backfill_trips(read_trip_sources(spark, root), f"{target}/fact_taxi_trips")
+
+
+def monthly_trip_refresh(spark: SparkSession, root: str, period: str | None = None, target: str | None = None) -> DataFrame:
+    """Land the file of one month if it is missing and load the month. Without a ``period``
+    it is the latest month missing from the bucket, or the latest month when none is missing."""
+    if not period:
+        first, last = _period_range(spark, root)
+        period = pending_months(spark, root, first, last).agg(F.max("source_period")).first()[0] or last
+    target = target or work_dir(spark, "monthly-trip-refresh")
     return facts.refresh_trip_month(
         spark,
         read_trip_sources(spark, root),
         read_table(spark, root, LANDED_OBJECTS),
         period,
-        f"{run}/landing",
-        f"{run}/fact_taxi_trips",
+        f"{target}/landing",
+        f"{target}/fact_taxi_trips",
     )
 
 
-def weather_day_load(spark: SparkSession, root: str) -> DataFrame:
-    """Load the latest collection day's snapshots into a fresh dimension and return that day's rows."""
-    day, hour = _latest_snapshot_hour(spark, root)
-    run = work_dir(spark, "weather-day-load")
-    return dimension.load_weather_day(inputs.snapshots(spark, root), day, hour, f"{run}/dim_weather")
+def _snapshot_hour(spark: SparkSession, root: str, day: str | None, hour: int | None) -> tuple[str, int]:
+    if day is None or hour is None:
+        latest_day, latest_hour = _latest_snapshot_hour(spark, root)
+        return day or latest_day, latest_hour if hour is None else hour
+    return day, hour
 
 
-def weather_hour_load(spark: SparkSession, root: str) -> DataFrame:
-    """Append the latest collection hour's strict readings to a fresh dimension and return them."""
-    day, hour = _latest_snapshot_hour(spark, root)
-    run = work_dir(spark, "weather-hour-load")
-    return dimension.load_weather_hour(inputs.snapshots(spark, root), day, hour, f"{run}/dim_weather")
+def weather_day_load(
+    spark: SparkSession, root: str, day: str | None = None, hour: int | None = None, target: str | None = None
+) -> DataFrame:
+    """Load one collection day's snapshots into the dimension and return that day's rows."""
+    day, hour = _snapshot_hour(spark, root, day, hour)
+    target = target or work_dir(spark, "weather-day-load")
+    return dimension.load_weather_day(inputs.snapshots(spark, root), day, hour, f"{target}/dim_weather")
+
+
+def weather_hour_load(
+    spark: SparkSession, root: str, day: str | None = None, hour: int | None = None, target: str | None = None
+) -> DataFrame:
+    """Append one collection hour's strict readings to the dimension and return them."""
+    day, hour = _snapshot_hour(spark, root, day, hour)
+    target = target or work_dir(spark, "weather-hour-load")
+    return dimension.load_weather_hour(inputs.snapshots(spark, root), day, hour, f"{target}/dim_weather")
 
 
 def weather_dimension_replace(spark: SparkSession, root: str) -> DataFrame:
@@ -162,27 +183,29 @@ def _read_landed_day(spark: SparkSession, landing_root: str, prefix: str) -> Dat
     return objects.read_snapshot_files(spark, landing_root, f"{prefix}*.json")
 
 
-def hourly_weather_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Refresh the hour of the latest landable provider response."""
+def hourly_weather_refresh(
+    spark: SparkSession, root: str, day: str | None = None, hour: int | None = None, target: str | None = None
+) -> DataFrame:
+    """Refresh one hour, that of the latest landable provider response if none is named."""
     responses = read_table(spark, root, WEATHER_PAYLOADS)
-    latest = payloads.classify_payloads(responses).where(F.col("reason").isNull()).agg(F.max("requested_at")).first()[0]
-    if latest is None:
-        raise dimension.LoadError("no landable weather responses")
-    stamp = spark.createDataFrame([(latest,)], "t timestamp").select(
-        payloads.object_path(F.col("t")).alias("p")
-    ).first()["p"]
-    name = stamp.rsplit("weather_", 1)[1]
-    day, hour = f"{name[0:4]}-{name[4:6]}-{name[6:8]}", int(name[9:11])
-    run = work_dir(spark, "hourly-weather-refresh")
+    if day is None or hour is None:
+        landable = payloads.classify_payloads(responses).where(F.col("reason").isNull())
+        latest = landable.agg(F.max("requested_at").alias("t")).select(payloads.object_path(F.col("t"))).first()[0]
+        if latest is None:
+            raise dimension.LoadError("no landable weather responses")
+        name = latest.rsplit("weather_", 1)[1]
+        day = day or f"{name[0:4]}-{name[4:6]}-{name[6:8]}"
+        hour = int(name[9:11]) if hour is None else hour
+    target = target or work_dir(spark, "hourly-weather-refresh")
     return refresh_weather_hour(
         spark,
         responses,
         inputs.snapshots(spark, root),
         day,
         hour,
-        f"{run}/landing",
-        f"{run}/payload_quarantine",
-        f"{run}/dim_weather",
+        f"{target}/landing",
+        f"{target}/payload_quarantine",
+        f"{target}/dim_weather",
     )
 
 
@@ -194,14 +217,11 @@ def mart_build(spark: SparkSession, root: str) -> DataFrame:
 
 # DuckDB SQL over the raw tables stating what the jobs above return.
 
-MANIFEST_SQL = """
-WITH periods AS (
-  SELECT source_period FROM trip_records UNION ALL SELECT source_period FROM trip_records_legacy
-),
-months AS (
-  SELECT unnest(generate_series(CAST(min(source_period) || '-01' AS DATE),
-                                CAST(max(source_period) || '-01' AS DATE), INTERVAL 1 MONTH)) AS month
-  FROM periods
+def _manifest_sql(first: str, last: str) -> str:
+    """The monthly files between two months given as SQL text expressions."""
+    return f"""
+WITH months AS (
+  SELECT unnest(generate_series(CAST({first} || '-01' AS DATE), CAST({last} || '-01' AS DATE), INTERVAL 1 MONTH)) AS month
 )
 SELECT strftime(month, '%Y-%m') AS source_period,
        'yellow_tripdata_' || strftime(month, '%Y-%m') || '.parquet' AS file_name,
@@ -212,9 +232,12 @@ SELECT strftime(month, '%Y-%m') AS source_period,
 FROM months
 """
 
+
+PERIODS_SQL = "(SELECT source_period FROM trip_records UNION ALL SELECT source_period FROM trip_records_legacy)"
+
 PENDING_MONTHS_SQL = with_inputs(
     "SELECT * FROM manifest WHERE object_path NOT IN (SELECT object_key FROM landed_objects)",
-    manifest=MANIFEST_SQL,
+    manifest=_manifest_sql(f"'{FIRST_MONTH}'", f"'{LAST_MONTH}'"),
 )
 
 TRIP_FILE_INGEST_SQL = with_inputs(
@@ -226,7 +249,7 @@ SELECT m.source_period, m.object_path,
                  ELSE coalesce(a.n, 0) END AS BIGINT) AS rows_landed
 FROM manifest m LEFT JOIN available a ON m.source_period = a.source_period
 """,
-    manifest=MANIFEST_SQL,
+    manifest=_manifest_sql(f"(SELECT min(source_period) FROM {PERIODS_SQL})", f"(SELECT max(source_period) FROM {PERIODS_SQL})"),
     available="""SELECT source_period, count(*) AS n FROM (
                    SELECT source_period FROM trip_records UNION ALL SELECT source_period FROM trip_records_legacy)
                  GROUP BY source_period""",

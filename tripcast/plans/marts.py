@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tripcast.operators.enrich import trip_enriched
 from tripcast.operators.marts import high_value_customers, trip_summary_per_hour
 from tripcast.operators.slots import weather_slots
-from tripcast.plans.sizing import spread_if_small
 from tripcast.sources import sinks
 
 ENRICHED = "trip_enriched"
@@ -33,7 +32,7 @@ def build_marts(
     """Publish the three marts as catalog tables ``database.<mart>`` with
     versions stored under ``mart_root``; return (mart, row_count)."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    enriched = trip_enriched(spread_if_small(fact), weather_slots(readings))
+    enriched = trip_enriched(fact, weather_slots(readings))
     sinks.publish_table(spark, mart_table(ENRICHED, database), enriched, mart_root)
     stored = spark.table(mart_table(ENRICHED, database))
     sinks.publish_table(spark, mart_table(SUMMARY, database), trip_summary_per_hour(stored), mart_root)
