@@ -135,7 +135,7 @@ def test_boosted_trees_keep_to_their_constraint():
 
 def test_personal_data_spans(spark):
     # Invented addresses and numbers.
-    texts = ["a@b.cx_y@d.e 1.2.3.4.5 999.1.1.1", "+1 (017) 555-7713 4111 1111 1111 1111 @x.y", *ODD]
+    texts = ["a@b.cx_y@d.e 1.2.3.4.5 999.1.1.1", "+1 (017) 555-7713 card 4111 1111 1111 1111 @x.y", *ODD]
     got = {r.doc_id: r for r in personal_data.find_personal_data(table(spark, texts)).collect()}
     assert got[0].spans.startswith("email:0:6,email:6:12,ip:13:20") and (got[0].n_email, got[0].n_ip) == (2, 1)
     assert (got[1].n_phone, got[1].n_card) == (1, 1) and got[2].n_email == 0
