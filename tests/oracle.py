@@ -16,6 +16,7 @@ TABLES = [
     "weather_payloads",
     "landed_objects",
     "temperature_profile",
+    "zone_lookup",
 ]
 
 

@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import rows
-from tripcast.operators.conform import conform_fact_trips, conform_weather_rows
+from tripcast import schemas
+from tripcast.operators.conform import conform_fact_trips, conform_weather_rows, overlong_weather_rows
 from tripcast.operators.keys import assign_sequence_ids
 from tripcast.operators.trips import clean_trips
 from tripcast.plans import dimension, facts, load_jobs
@@ -161,6 +162,14 @@ def test_conform_fails_on_long_text_and_writes_nothing(spark):
     assert ok.ingested_at is not None
 
 
+def test_overlong_readings_are_set_aside(spark):
+    texts = [("x" * 50, "é" * 100), ("x" * 51, "é" * 101), (None, " " * 101)]
+    readings = rows.reading(spark, [{"weather_main": m, "weather_description": d} for m, d in texts])
+    assert [r.weather_main for r in conform_weather_rows(readings).collect()] == ["x" * 50]
+    aside = {r.weather_main: (r.weather_description, r.breached) for r in overlong_weather_rows(readings).collect()}
+    assert aside == {"x" * 51: ("é" * 101, ["weather_main", "weather_description"]), None: (" " * 101, ["weather_description"])}
+
+
 def test_period_load_replaces_only_its_period(spark):
     fact_path = _tmp() + "/fact"
     raw = [
@@ -331,3 +340,70 @@ def test_period_reload_with_no_valid_trips_empties_the_period(spark):
     bad = [rows.trips(spark, [rows.trip(source_period="2025-01", fare_amount=0.0), rows.trip(source_period="2025-02")])]
     assert facts.load_trip_period(bad, "2025-01", fact_path).count() == 0
     assert [r.source_period for r in facts.read_fact(spark, fact_path).collect()] == ["2025-02"]
+
+
+def _tables(spark, trips=(), legacy=(), snapshots=(), **others) -> str:
+    """A folder with the raw tables of a small made-up case."""
+    root = _tmp()
+    frames = {
+        "trip_records": rows.trips(spark, list(trips)),
+        "trip_records_legacy": rows.legacy_trips(spark, list(legacy)),
+        "weather_snapshots": rows.snapshots(spark, list(snapshots)),
+        **others,
+    }
+    for name, frame in frames.items():
+        frame.write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+def test_warehouse_grows_by_range_and_reruns_change_nothing(spark):
+    trips = [rows.trip(source_period=p) for p in ("2025-01", "2025-02", "2025-02", "2025-03")]
+    root, target = _tables(spark, trips, [rows.trip(source_period="2024-12")], [rows.snapshot()]), _tmp()
+
+    def counts(**options):
+        return {r.table_name: r.row_count for r in load_jobs.warehouse_refresh(spark, root, target=target, **options).collect()}
+
+    first = counts(start="2025-01", end="2025-02")
+    assert (first["fact_taxi_trips"], first["dim_weather"], first["trip_enriched"]) == (3, 1, 3)
+    assert counts(start="2025-03", end="2025-03")["fact_taxi_trips"] == 4
+    whole = counts()
+    assert whole["fact_taxi_trips"] == whole["trip_enriched"] == 5
+    assert counts() == whole == counts(force=True)
+    # A month whose trips have become invalid is emptied only when forced.
+    changed = _tables(spark, [rows.trip(source_period="2025-02", fare_amount=0.0)], snapshots=[rows.snapshot()])
+    assert load_jobs.warehouse_refresh(spark, changed, target=target).first().row_count == 5
+    assert load_jobs.warehouse_refresh(spark, changed, target=target, force=True).first().row_count == 3
+
+
+def test_audit_counts_changed_copies(spark):
+    old = [rows.trip(total_amount=t) for t in (1.0, 1.0, 1.0, 2.0, None)]
+    new = [rows.trip(total_amount=t) for t in (1.0, 1.0, 3.0, None)]
+    fact_path = _tmp() + "/fact"
+    empty = rows.legacy_trips(spark, [])
+    facts.backfill_trips([rows.trips(spark, old), empty], fact_path)
+    root = _tables(spark, [*new, rows.trip(source_period="2025-02", fare_amount=0.0)])
+    got = load_jobs.period_reload_audit(spark, root, fact_path).collect()
+    assert sorted(map(tuple, got)) == [("2025-01", 5, 4, 2, 1), ("2025-02", 0, 0, 0, 0)]
+
+
+def test_catch_up_lands_missed_hours_and_reloads_their_days(spark):
+    def at(day, hour, minute=0):
+        return dt.datetime(2025, 11, day, hour, minute, tzinfo=UTC)
+
+    runs = [("hourly_weather_refresh", at(1, 22), "success"), ("hourly_weather_refresh", at(1, 23), "failed"),
+            ("hourly_weather_refresh", at(3, 1), "running"), ("mart_build", at(4, 5), "success")]
+    runs = spark.createDataFrame([(n, j, t, t, None, s) for n, (j, t, s) in enumerate(runs)], schemas.REFRESH_RUN)
+    # Provider responses made up for the test.
+    body = json.dumps({"main": {"temp": 21.0}, "dt": 1762000000, "weather": [{"main": "Rain"}]})
+    asked = [(at(1, 22, 59), 200), (at(1, 23, 1), 200), (at(1, 23, 1), 200), (at(3, 1, 59), 200), (at(3, 1, 5), 500), (at(3, 2), 200)]
+    responses = spark.createDataFrame([(n, t, "x", "metric", s, body) for n, (t, s) in enumerate(asked)], schemas.WEATHER_PAYLOAD)
+    files = [rows.snapshot(source_file=f"nyc/2025/11/{d:02d}/weather_202511{d:02d}_100000.json") for d in (1, 1, 3, 4)]
+    root, target = _tables(spark, snapshots=files, refresh_runs=runs, weather_payloads=responses), _tmp()
+    for _ in range(2):
+        got = load_jobs.weather_refresh_catch_up(spark, root, target=target)
+        days = {str(r.load_date): r["count"] for r in got.groupBy("load_date").count().collect()}
+        assert days == {"2025-11-01": 4, "2025-11-03": 2}
+    assert got.where("weather_category = 'Rainy'").count() == 3
+    assert [r.reason for r in spark.read.parquet(f"{target}/payload_quarantine").collect()] == ["http_error"]
+    early = load_jobs.weather_refresh_catch_up(spark, root, until=dt.datetime(2025, 11, 1, 22))
+    assert early.count() == 0 and early.columns == got.columns

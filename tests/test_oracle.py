@@ -51,9 +51,16 @@ CASES = {
     ),
     "tips_by_weather": (weather_jobs.tips_by_weather, weather_jobs.TIPS_BY_WEATHER_SQL),
     "zone_weather_sensitivity": (weather_jobs.zone_weather_sensitivity, weather_jobs.ZONE_WEATHER_SENSITIVITY_SQL),
+    "conform_weather_rows": (weather_jobs.conform_weather_rows, weather_jobs.CONFORM_WEATHER_ROWS_SQL),
+    "trip_weather_at_pickup": (weather_jobs.trip_weather_at_pickup, weather_jobs.TRIP_WEATHER_AT_PICKUP_SQL),
+    "weather_demand_lift": (weather_jobs.weather_demand_lift, weather_jobs.WEATHER_DEMAND_LIFT_SQL),
+    "trip_speed_outliers": (trip_jobs.trip_speed_outliers, trip_jobs.TRIP_SPEED_OUTLIERS_SQL),
+    "zone_profile": (trip_jobs.zone_profile, trip_jobs.ZONE_PROFILE_SQL),
     "pending_months": (load_jobs.pending_months, load_jobs.PENDING_MONTHS_SQL),
     "heavy_hitter_zones_approx": (trip_jobs.heavy_hitter_zones_approx, trip_jobs.HEAVY_HITTER_ZONES_APPROX_SQL),
     "trip_file_ingest": (load_jobs.trip_file_ingest, load_jobs.TRIP_FILE_INGEST_SQL),
+    "warehouse_refresh": (load_jobs.warehouse_refresh, load_jobs.WAREHOUSE_REFRESH_SQL),
+    "period_reload_audit": (load_jobs.period_reload_audit, load_jobs.PERIOD_RELOAD_AUDIT_SQL),
     "mart_build": (load_jobs.mart_build, load_jobs.MART_BUILD_SQL),
 }
 

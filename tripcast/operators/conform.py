@@ -1,8 +1,9 @@
 """Checks rows against a stored table's types and text limits before writing.
 
-A violation raises inside the tasks (``raise_error``), so the write job
-aborts before committing and the target keeps its previous contents; no
-separate counting pass over the data is needed.
+For trips a violation raises inside the tasks (``raise_error``), so the write
+job aborts before committing and the target keeps its previous contents; no
+separate counting pass over the data is needed. Weather readings come from an
+outside provider, so those with over-long text are set aside instead.
 """
 
 from __future__ import annotations
@@ -45,5 +46,18 @@ def conform_fact_trips(fact: DataFrame, ingested_at: Column | None = None) -> Da
     return conform_to(fact, schemas.FACT_TRIPS, schemas.FACT_TEXT_LIMITS, ingested_at)
 
 
+def _breached_columns() -> Column:
+    """Names of the reading's text columns over their limit."""
+    limits = schemas.WEATHER_TEXT_LIMITS.items()
+    return F.array_compact(F.array(*[F.when(F.char_length(name) > limit, name) for name, limit in limits]))
+
+
 def conform_weather_rows(readings: DataFrame, ingested_at: Column | None = None) -> DataFrame:
-    return conform_to(readings, schemas.WEATHER_READING, schemas.WEATHER_TEXT_LIMITS, ingested_at)
+    """The readings whose text fits the dimension, cast to its types."""
+    fitting = readings.where(F.size(_breached_columns()) == 0)
+    return conform_to(fitting, schemas.WEATHER_READING, {}, ingested_at)
+
+
+def overlong_weather_rows(readings: DataFrame) -> DataFrame:
+    """The readings that do not fit, unshortened, with the ``breached`` columns."""
+    return readings.withColumn("breached", _breached_columns()).where(F.size("breached") > 0)

@@ -200,3 +200,37 @@ def trip_period_quality(*raw_frames: DataFrame) -> DataFrame:
     return per_layout.groupBy("source_period").agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in QUALITY_COLUMNS]
     )
+
+
+# Faster trips than this, in miles an hour, cannot be real.
+MAX_SPEED_MPH = 100.0
+
+
+def _speed_mph() -> Column:
+    """Trip distances are miles, whatever the bucket labels say."""
+    return F.col("trip_distance") / F.col("trip_duration_minutes") * 60
+
+
+def speed_outlier_counts(fact: DataFrame, max_speed: float = MAX_SPEED_MPH) -> DataFrame:
+    """Per source period: its trips and how many are faster than ``max_speed``."""
+    return fact.groupBy("source_period").agg(
+        F.count("*").alias("period_trips"), F.count_if(_speed_mph() > max_speed).alias("period_outliers")
+    )
+
+
+def trip_speed_outliers(fact: DataFrame, counts: DataFrame, max_speed: float = MAX_SPEED_MPH) -> DataFrame:
+    """The trips faster than ``max_speed`` with the ``counts`` of their
+    period: one row a month, so small that trips stay where they are."""
+    fast = fact.withColumn("speed_mph", _speed_mph()).where(F.col("speed_mph") > max_speed)
+    return fast.join(F.broadcast(counts), "source_period").select(
+        "source_period",
+        "tpep_pickup_datetime",
+        "tpep_dropoff_datetime",
+        "pu_location_id",
+        "do_location_id",
+        "trip_distance",
+        "trip_duration_minutes",
+        "speed_mph",
+        "period_trips",
+        "period_outliers",
+    )

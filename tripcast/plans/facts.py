@@ -66,6 +66,52 @@ def backfill_trips(raw_frames: list[DataFrame], fact_path: str) -> DataFrame:
     return read_fact(spark, fact_path)
 
 
+def load_missing_periods(raw_frames: list[DataFrame], start: str, end: str, fact_path: str, force: bool = False) -> DataFrame:
+    """Load the periods from ``start`` to ``end`` that the fact table does not
+    hold yet, or all of them with ``force``, and return the whole table."""
+    from tripcast import schemas
+
+    spark = raw_frames[0].sparkSession
+    wanted = [df.where(F.col(PARTITION).between(start, end)) for df in raw_frames]
+    if not force:
+        # One short text a month.
+        held = [row[0] for row in sinks.read_or_empty(spark, fact_path, schemas.FACT_TRIPS).select(PARTITION).distinct().collect()]
+        wanted = [df.where(~F.col(PARTITION).isin(held)) for df in wanted]
+    if not all(df.isEmpty() for df in wanted):
+        backfill_trips(wanted, fact_path)
+    return sinks.read_or_empty(spark, fact_path, schemas.FACT_TRIPS).select(*schemas.FACT_COLUMNS)
+
+
+def audit_reload(raw_frames: list[DataFrame], fact_path: str, audit_path: str) -> DataFrame:
+    """Load every period of the raw trips again and compare the stored rows
+    before and after, repeats counted and load times left aside.
+
+    The earlier rows and the ``changes`` (each differing row with its copies
+    before and after) are kept under ``audit_path``. Returns one row for each
+    period: rows before and after, removed and added.
+    """
+    from tripcast import schemas
+
+    spark = raw_frames[0].sparkSession
+    read_fact(spark, fact_path).write.partitionBy(PARTITION).parquet(f"{audit_path}/before")
+    before, after = read_fact(spark, f"{audit_path}/before"), backfill_trips(raw_frames, fact_path)
+    compared = [c for c in schemas.FACT_COLUMNS if c != "ingested_at"]
+    both = before.select(*compared, F.lit(1).alias("old"), F.lit(0).alias("new")).union(
+        after.select(*compared, F.lit(0).alias("old"), F.lit(1).alias("new"))
+    )
+    copies = both.groupBy(*compared).agg(F.sum("old").alias("copies_before"), F.sum("new").alias("copies_after"))
+    changes = copies.where("copies_before <> copies_after")
+    changes.write.parquet(f"{audit_path}/changes")
+    moved = F.col("copies_after") - F.col("copies_before")
+    changed = spark.read.schema(changes.schema).parquet(f"{audit_path}/changes").groupBy(PARTITION).agg(
+        F.sum(F.greatest(-moved, F.lit(0))).alias("rows_removed"), F.sum(F.greatest(moved, F.lit(0))).alias("rows_added")
+    )
+    periods = reduce(DataFrame.union, [df.select(PARTITION) for df in raw_frames]).distinct()
+    counts = [df.groupBy(PARTITION).agg(F.count("*").alias(name)) for df, name in ((before, "rows_before"), (after, "rows_after"))]
+    report = reduce(lambda report, part: report.join(part, PARTITION, "left"), [*counts, changed], periods)
+    return report.select(PARTITION, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("rows_before", "rows_after", "rows_removed", "rows_added")])
+
+
 def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     from tripcast import schemas
 

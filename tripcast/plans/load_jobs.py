@@ -8,21 +8,24 @@ under the shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast import schemas
 from tripcast.plans import dimension, facts, inputs
-from tripcast.plans.inputs import TRIP_ENRICHED_SQL, with_inputs
+from tripcast.plans.inputs import FACT_TRIPS_SQL, TRIP_ENRICHED_SQL, with_inputs
 from tripcast.plans.marts import build_marts
 from tripcast.plans.weather_jobs import HIGH_VALUE_CUSTOMERS_SQL, TRIP_SUMMARY_PER_HOUR_SQL
 from tripcast.session import work_dir
-from tripcast.sources import objects, payloads, sinks
+from tripcast.sources import payloads
 from tripcast.sources.landing import month_manifest
 from tripcast.sources.landing import pending_months as pending
-from tripcast.sources.tables import LANDED_OBJECTS, WEATHER_PAYLOADS, read_table, read_trip_sources
+from tripcast.sources.tables import LANDED_OBJECTS, REFRESH_RUNS, WEATHER_PAYLOADS, read_table, read_trip_sources
 
 DIMENSION_TABLE = "dim_weather"
+FACT_TABLE = "fact_taxi_trips"
 
 # The months that a scheduled ingest looks for unless told otherwise.
 FIRST_MONTH = "2025-01"
@@ -164,23 +167,18 @@ def refresh_weather_hour(
     in_hour = responses.where(
         (F.col("requested_at") >= hour_start) & (F.col("requested_at") < hour_start + F.expr("interval 1 hour"))
     )
-    objects.write_objects(payloads.weather_payload_landing(in_hour), landing_root)
-    rejects = payloads.weather_payload_rejects(in_hour).withColumn("run_hour", F.lit(f"{day}T{hour:02d}"))
-    sinks.replace_partitions(rejects, quarantine_path, "run_hour")
-    prefix = dimension.day_folder_prefix(day)
-    landed = _read_landed_day(spark, landing_root, prefix)
-    day_snapshots = dimension.snapshots_of_day(snapshots, day).select(*landed.columns).unionByName(landed)
+    landed = _land(in_hour, landing_root, quarantine_path)
+    day_snapshots = dimension.snapshots_of_day(snapshots.select(*landed.columns).unionByName(landed), day)
     loaded = dimension.load_weather_day(day_snapshots, day, hour, dimension_path)
     return loaded.select(*schemas.READING_COLUMNS)
 
 
-def _read_landed_day(spark: SparkSession, landing_root: str, prefix: str) -> DataFrame:
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(f"{landing_root.rstrip('/')}/{prefix}")
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(folder):
-        return spark.createDataFrame([], schemas.WEATHER_SNAPSHOT_TABLE)
-    return objects.read_snapshot_files(spark, landing_root, f"{prefix}*.json")
+def _land(responses: DataFrame, landing_root: str, quarantine_path: str) -> DataFrame:
+    """Land or quarantine the responses not handled before, and return all
+    that were ever landed there as snapshots, from the log of landed responses."""
+    log = payloads.land_responses(responses, landing_root, f"{landing_root.rstrip('/')}-log", quarantine_path)
+    parsed = log.select(F.col("object_path").alias("source_file"), F.from_json("payload", schemas.WEATHER_SNAPSHOT).alias("s"))
+    return parsed.select("source_file", "s.*")
 
 
 def hourly_weather_refresh(
@@ -209,6 +207,79 @@ def hourly_weather_refresh(
     )
 
 
+REFRESH_JOB = "hourly_weather_refresh"
+
+
+def _missed_hours(runs: DataFrame, until: dt.datetime | None) -> tuple[int, int] | None:
+    """First and last hour (since 1970, UTC) without a successful refresh
+    since the latest successful one, or None if none was missed."""
+    hour = F.floor(F.unix_seconds("scheduled_for") / 3600)
+    own = runs.where(F.col("job") == REFRESH_JOB)
+    first, last, done = own.agg(F.min(hour), F.max(hour), F.max(F.when(F.col("status") == "success", hour))).first()
+    if until is not None:
+        last = int((until if until.tzinfo else until.replace(tzinfo=dt.timezone.utc)).timestamp() // 3600)
+    begin = first if done is None else done + 1
+    return None if begin is None or begin > last else (begin, last)
+
+
+def weather_refresh_catch_up(
+    spark: SparkSession, root: str, until: dt.datetime | None = None, target: str | None = None
+) -> DataFrame:
+    """Make up all hourly refreshes missed up to ``until`` (UTC), the latest
+    scheduled one if not given: land the hours' responses and load each day
+    concerned whole. Returns the days' readings.
+
+    Missed hours follow one another, so all are landed in one pass and all
+    days loaded in one write, however long the outage was.
+    """
+    target = target or work_dir(spark, "weather-refresh-catch-up")
+    missed = _missed_hours(read_table(spark, root, REFRESH_RUNS), until)
+    columns = [F.to_date(dimension.PARTITION).alias("load_date"), *schemas.READING_COLUMNS]
+    if missed is None:
+        return spark.createDataFrame([], dimension.DIMENSION_SCHEMA).select(*columns)
+    requested = F.floor(F.unix_seconds("requested_at") / 3600)
+    responses = read_table(spark, root, WEATHER_PAYLOADS).where(requested.between(*missed))
+    landed = _land(responses, f"{target}/landing", f"{target}/payload_quarantine")
+    snapshots = inputs.snapshots(spark, root).select(*landed.columns).unionByName(landed)
+    days = [dt.datetime.fromtimestamp(hour * 3600, dt.timezone.utc).date().isoformat() for hour in missed]
+    return dimension.load_weather_days(snapshots, *days, f"{target}/dim_weather").select(*columns)
+
+
+def period_reload_audit(spark: SparkSession, root: str, fact_path: str | None = None) -> DataFrame:
+    """Load every period again and count the rows that changed; without a
+    ``fact_path`` the fact table is loaded first."""
+    run = work_dir(spark, "period-reload-audit")
+    raw = read_trip_sources(spark, root)
+    if fact_path is None:
+        fact_path = f"{run}/fact_taxi_trips"
+        facts.backfill_trips(raw, fact_path)
+    return facts.audit_reload(raw, fact_path, f"{run}/audit")
+
+
+def warehouse_refresh(
+    spark: SparkSession,
+    root: str,
+    start: str | None = None,
+    end: str | None = None,
+    force: bool = False,
+    target: str | None = None,
+) -> DataFrame:
+    """Bring a whole warehouse up to date and return the row count of every table.
+
+    Loads the months from ``start`` to ``end`` that the ``target`` folder does
+    not hold yet (all of them with ``force``), replaces the weather dimension
+    and rebuilds the marts from all months held.
+    """
+    target = target or work_dir(spark, "warehouse")
+    first, last = (start, end) if start and end else _period_range(spark, root)
+    fact = facts.load_missing_periods(
+        read_trip_sources(spark, root), start or first, end or last, f"{target}/{FACT_TABLE}", force
+    )
+    weather = dimension.replace_weather_dimension(spark, inputs.snapshots(spark, root), DIMENSION_TABLE, target)
+    own = spark.createDataFrame([(FACT_TABLE, fact.count()), (DIMENSION_TABLE, weather.count())], "table_name string, row_count bigint")
+    return own.union(build_marts(spark, fact, weather, f"{target}/mart"))
+
+
 def mart_build(spark: SparkSession, root: str) -> DataFrame:
     """Publish the three marts from the trip fact and the readings; return their row counts."""
     run = work_dir(spark, "mart-build")
@@ -265,3 +336,23 @@ UNION ALL SELECT 'high_value_customers', count(*) FROM zones
     summary=TRIP_SUMMARY_PER_HOUR_SQL,
     zones=HIGH_VALUE_CUSTOMERS_SQL,
 )
+
+WAREHOUSE_REFRESH_SQL = with_inputs(
+    """
+SELECT 'fact_taxi_trips' AS table_name, count(*) AS row_count FROM fact
+UNION ALL SELECT 'dim_weather', count(*) FROM weather_snapshots
+UNION ALL SELECT * FROM marts
+""",
+    fact=FACT_TRIPS_SQL,
+    marts=MART_BUILD_SQL,
+)
+
+PERIOD_RELOAD_AUDIT_SQL = with_inputs(
+    """
+SELECT p.source_period, count(f.source_period) AS rows_before, count(f.source_period) AS rows_after,
+       CAST(0 AS BIGINT) AS rows_removed, CAST(0 AS BIGINT) AS rows_added
+FROM (SELECT DISTINCT source_period FROM raw) p LEFT JOIN fact f ON f.source_period = p.source_period GROUP BY 1
+""",
+    raw=PERIODS_SQL[1:-1],
+    fact=FACT_TRIPS_SQL,
+)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripcast.operators import marts, reports, stats
+from tripcast.operators import marts, reports, stats, zones
 from tripcast.operators import trips as trip_ops
 from tripcast.operators.conform import conform_fact_trips as conform_fact
 from tripcast.operators.slots import trips_by_slot as slot_sums
@@ -14,7 +14,7 @@ from tripcast.plans import inputs
 from tripcast.plans.inputs import FACT_TRIPS_SQL, RAW_TRIPS_SQL, TRIP_DURATION_SQL, round_sql, with_inputs
 from tripcast.session import work_dir
 from tripcast.sources import sinks
-from tripcast.sources.tables import read_trip_sources
+from tripcast.sources.tables import ZONE_LOOKUP, read_table, read_trip_sources
 
 
 def clean_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -139,6 +139,21 @@ def fare_per_distance_by_period(spark: SparkSession, root: str) -> DataFrame:
     return stats.fare_per_distance_by_period(inputs.fact(spark, root))
 
 
+def trip_speed_outliers(spark: SparkSession, root: str, max_speed: float = trip_ops.MAX_SPEED_MPH) -> DataFrame:
+    """Trips faster than ``max_speed`` miles an hour. The trips and outliers of
+    every source period are written to a table, which the rows' counts come from."""
+    run = work_dir(spark, "trip-speed-outliers")
+    fact = inputs.fact(spark, root)
+    counts = trip_ops.speed_outlier_counts(fact, max_speed)
+    counts.write.parquet(f"{run}/period_counts")
+    return trip_ops.trip_speed_outliers(fact, spark.read.schema(counts.schema).parquet(f"{run}/period_counts"), max_speed)
+
+
+def zone_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Every zone by name with its pickups, dropoffs, revenue and commonest destination."""
+    return zones.zone_profile(inputs.fact(spark, root), read_table(spark, root, ZONE_LOOKUP))
+
+
 # DuckDB SQL over the raw tables stating what each job above returns.
 
 TIPS_BY_DISTANCE_SQL = with_inputs(
@@ -337,3 +352,33 @@ WHERE z.pu_location_id IS NOT NULL AND z.est_trips >= 0.01 * t.total
     z="SELECT pu_location_id, count(*) AS est_trips FROM fact GROUP BY pu_location_id",
     t="SELECT sum(est_trips) AS total FROM z",
 )
+
+TRIP_SPEED_OUTLIERS_SQL = with_inputs(
+    """
+SELECT source_period, tpep_pickup_datetime, tpep_dropoff_datetime, pu_location_id, do_location_id, trip_distance,
+       trip_duration_minutes, speed_mph, period_trips,
+       count(*) OVER (PARTITION BY source_period) AS period_outliers
+FROM (SELECT *, trip_distance / trip_duration_minutes * 60 AS speed_mph,
+             count(*) OVER (PARTITION BY source_period) AS period_trips FROM fact)
+WHERE speed_mph > 100
+""",
+    fact=FACT_TRIPS_SQL,
+)
+
+ZONE_PROFILE_SQL = with_inputs(
+    """
+SELECT i.id AS location_id, z.borough, z.zone_name, coalesce(p.n, 0) AS pickups, coalesce(d.n, 0) AS dropoffs,
+       coalesce(p.revenue, 0) AS revenue, t.do_location_id AS top_destination_id, tz.zone_name AS top_destination_name
+FROM ids i
+LEFT JOIN zone_lookup z ON z.location_id = i.id
+LEFT JOIN (SELECT pu_location_id, count(*) AS n, sum(total_amount) AS revenue FROM fact GROUP BY 1) p ON p.pu_location_id = i.id
+LEFT JOIN (SELECT do_location_id, count(*) AS n FROM fact GROUP BY 1) d ON d.do_location_id = i.id
+LEFT JOIN top t ON t.pu_location_id = i.id
+LEFT JOIN zone_lookup tz ON tz.location_id = t.do_location_id
+""",
+    fact=FACT_TRIPS_SQL,
+    ids="""SELECT location_id AS id FROM zone_lookup UNION SELECT pu_location_id FROM fact WHERE pu_location_id IS NOT NULL
+           UNION SELECT do_location_id FROM fact WHERE do_location_id IS NOT NULL""",
+    top="""SELECT pu_location_id, CAST(do_location_id AS BIGINT) AS do_location_id FROM fact WHERE do_location_id IS NOT NULL
+           GROUP BY pu_location_id, do_location_id QUALIFY row_number() OVER (PARTITION BY pu_location_id ORDER BY count(*) DESC, do_location_id) = 1""",
+)

@@ -5,9 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripcast.operators import enrich, marts, reports, slots
+from tripcast.operators import enrich, marts, observed, reports, slots
 from tripcast.operators import weather as weather_ops
 from tripcast.operators.conform import conform_weather_rows as conform_readings
+from tripcast.operators.conform import overlong_weather_rows
 from tripcast.plans import inputs
 from tripcast.operators.reports import asc, desc
 from tripcast.operators.reports import order_report as order
@@ -33,10 +34,12 @@ def normalize_weather_strict(spark: SparkSession, root: str) -> DataFrame:
 
 def conform_weather_rows(spark: SparkSession, root: str) -> DataFrame:
     """Readings cast to the dimension's types and written to a fresh table,
-    read back; text longer than a column allows fails the write job before
-    anything is committed."""
+    read back; those with text longer than a column allows go to a quarantine
+    table with the names of the columns."""
     run = work_dir(spark, "conform-weather-rows")
-    rows = conform_readings(inputs.readings(spark, root))
+    readings = inputs.readings(spark, root)
+    overlong_weather_rows(readings).write.parquet(f"{run}/quarantine")
+    rows = conform_readings(readings)
     rows.write.parquet(f"{run}/readings")
     return spark.read.schema(rows.schema).parquet(f"{run}/readings")
 
@@ -179,6 +182,21 @@ def zone_weather_sensitivity(spark: SparkSession, root: str) -> DataFrame:
     return reports.zone_weather_sensitivity(aligned)
 
 
+def trip_weather_at_pickup(spark: SparkSession, root: str) -> DataFrame:
+    """Every trip with the weather last observed before its pickup."""
+    return observed.trip_weather_at_pickup(inputs.fact(spark, root), inputs.snapshots(spark, root))
+
+
+def weather_demand_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Trips an hour in each kind of weather against the usual number."""
+    return observed.weather_demand_lift(inputs.fact(spark, root), inputs.snapshots(spark, root))
+
+
+def tip_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """What moves the tip percentage of card trips, by linear regression."""
+    return observed.tip_drivers(inputs.fact(spark, root), inputs.snapshots(spark, root))
+
+
 # DuckDB SQL over the raw tables stating what each job above returns.
 
 NORMALIZE_WEATHER_SQL = READINGS_SQL
@@ -444,3 +462,44 @@ GROUP BY pu_location_id
 """,
     enriched=enriched_sql(1),
 )
+
+CONFORM_WEATHER_ROWS_SQL = with_inputs(
+    """
+SELECT * FROM readings
+WHERE coalesce(length(weather_main), 0) <= 50 AND coalesce(length(weather_description), 0) <= 100
+""",
+    readings=READINGS_SQL,
+)
+
+# One reading for each local observation time, as (observed_at_local, ...).
+OBSERVATIONS_SQL = f"""
+SELECT timezone('UTC', to_timestamp(dt)) + to_seconds(timezone) AS observed_at_local,
+       arg_max({{'t': temperature, 'h': humidity, 'w': wind_speed, 'c': weather_category}}, source_file) AS m
+FROM ({readings_sql(", source_file, dt, timezone")}) WHERE dt IS NOT NULL AND timezone IS NOT NULL GROUP BY 1
+"""
+
+TRIP_WEATHER_AT_PICKUP_SQL = with_inputs(
+    """
+SELECT source_period, tpep_pickup_datetime, tpep_dropoff_datetime, pu_location_id, do_location_id, trip_distance,
+       trip_duration_minutes, tip_percentage, total_amount, observed_at_local,
+       (epoch_us(tpep_pickup_datetime) - epoch_us(observed_at_local)) / 60000000 AS weather_age_minutes,
+       m.t AS temperature, m.h AS humidity, m.w AS wind_speed, m.c AS weather_category
+FROM fact ASOF LEFT JOIN observations ON tpep_pickup_datetime >= observed_at_local
+""",
+    fact=FACT_TRIPS_SQL,
+    observations=OBSERVATIONS_SQL,
+)
+
+WEATHER_DEMAND_LIFT_SQL = with_inputs(
+    """
+SELECT weather_category, count(*) AS hours, CAST(sum(trips) AS BIGINT) AS trips, sum(trips) / count(*) AS trips_per_hour,
+       avg(usual) AS usual_per_hour, sum(trips) / count(*) / nullif(avg(usual), 0) AS lift
+FROM (SELECT *, avg(trips) OVER (PARTITION BY dayofweek(hr), hour(hr)) AS usual FROM counted)
+GROUP BY weather_category
+""",
+    fact=FACT_TRIPS_SQL,
+    hours=f"""SELECT date_trunc('hour', observed_at_local) AS hr, arg_max(m.c, observed_at_local) AS weather_category
+              FROM ({OBSERVATIONS_SQL}) GROUP BY 1""",
+    counted="""SELECT hr, weather_category, count(tpep_pickup_datetime) AS trips
+               FROM hours LEFT JOIN fact ON date_trunc('hour', tpep_pickup_datetime) = hr GROUP BY ALL""",
+)

@@ -173,5 +173,24 @@ TEMPERATURE_PROFILE = T.StructType(
     [T.StructField("hour_of_day", T.IntegerType()), T.StructField("temperature", T.DoubleType())]
 )
 
+ZONE = T.StructType(
+    [
+        T.StructField("location_id", T.LongType()),
+        T.StructField("borough", T.StringType()),
+        T.StructField("zone_name", T.StringType()),
+    ]
+)
+
+REFRESH_RUN = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("job", T.StringType()),
+        T.StructField("scheduled_for", T.TimestampType()),
+        T.StructField("started_at", T.TimestampType()),
+        T.StructField("finished_at", T.TimestampType()),
+        T.StructField("status", T.StringType()),
+    ]
+)
+
 FACT_COLUMNS = [f.name for f in FACT_TRIPS.fields]
 READING_COLUMNS = [f.name for f in WEATHER_READING.fields]

@@ -17,6 +17,8 @@ WEATHER_SNAPSHOTS = "weather_snapshots"
 WEATHER_PAYLOADS = "weather_payloads"
 LANDED_OBJECTS = "landed_objects"
 TEMPERATURE_PROFILE = "temperature_profile"
+ZONE_LOOKUP = "zone_lookup"
+REFRESH_RUNS = "refresh_runs"
 
 _SCHEMAS = {
     TRIP_RECORDS: schemas.RAW_TRIPS,
@@ -25,6 +27,8 @@ _SCHEMAS = {
     WEATHER_PAYLOADS: schemas.WEATHER_PAYLOAD,
     LANDED_OBJECTS: schemas.LANDED_OBJECT,
     TEMPERATURE_PROFILE: schemas.TEMPERATURE_PROFILE,
+    ZONE_LOOKUP: schemas.ZONE,
+    REFRESH_RUNS: schemas.REFRESH_RUN,
 }
 
 
