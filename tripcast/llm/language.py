@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.llm.recurrent import SEGMENT, ByteTagger
-from tripcast.llm.tables import document_key, read_table
+from tripcast.llm.tables import document_key, in_share, read_table
 from tripcast.llm.word_arrays import Block, blocks
 
 UNKNOWN = "und"
@@ -54,7 +54,7 @@ def _train(texts: DataFrame) -> tuple[ByteTagger, list[str]] | None:
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, SAMPLE_OF_LANGUAGE / n))])
     # A stretch of each text from anywhere in it.
     begin = F.pmod(F.xxhash64("id"), F.greatest(F.lit(1), F.length("text") - 4 * SEGMENT)).cast("int") + 1
-    chosen = known.where(F.pmod(F.xxhash64("id", F.lit("language")), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    chosen = known.where(in_share(share[F.col("lang")], "language"))
     sample = chosen.select("lang", F.substr("text", begin, F.lit(4 * SEGMENT)).alias("text")).toArrow()
     if not sample.num_rows:
         return None

@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.llm.skip_chain import BUCKETS, SkipChain
-from tripcast.llm.tables import document_key, read_table
+from tripcast.llm.tables import document_key, read_table, sampled
 
 KINDS = ["email", "ip", "card", "phone"]
-#: Documents that the random field is fitted on, and the length of the longest.
+#: About so many documents the random field is fitted on, and the length of the longest.
 TRAINING_DOCUMENTS = 3_000
 TRAINING_LENGTH = 20_000
 #: Probability from which the field adds a token.
@@ -158,8 +158,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     counts as empty and has none; repeated rows are searched each for itself.
     """
     chosen = docs.where(F.col("text").rlike("[0-9@]") & (F.length("text") <= TRAINING_LENGTH)).select(document_key().alias("id"), "text")
-    rank = F.xxhash64("id", F.lit("personal data"))
-    sample = [row.text for row in chosen.orderBy(rank).limit(TRAINING_DOCUMENTS).select("text").collect()]
+    sample = [row.text for row in sorted(sampled(chosen, TRAINING_DOCUMENTS, "personal data").collect())]
     counts = "".join(f"n_{k} long, " for k in KINDS)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_finder(_train(sample)), f"doc_id long, {counts}base_sha256 string, spans string, n_added long")
 

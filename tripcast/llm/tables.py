@@ -34,6 +34,18 @@ def document_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     return F.coalesce(F.col(doc_id).cast("long"), F.xxhash64(F.col(text)))
 
 
+def in_share(share: Column | float, salt: str) -> Column:
+    """Whether a row is among the ``share`` of all that is drawn by a hash of its ``id``."""
+    parts = 1 << 40
+    return F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(parts)) < F.lit(share) * parts
+
+
+def sampled(df: DataFrame, rows: int, salt: str) -> DataFrame:
+    """About ``rows`` rows of ``df``, drawn by ``id`` where they lie, so that
+    no others are moved; of rows with one id, one."""
+    return df.where(in_share(min(1.0, rows / max(df.count(), 1)), salt)).dropDuplicates(["id"])
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, also where ``use`` needs it
     for every element of an array."""
