@@ -60,16 +60,18 @@ def test_running_weather_slots_equal_the_batch_summary(spark):
     run = _tmp()
     early, late = _snapshot_drops(spark)
     early.write.json(f"{run}/landing/a")
-    result, checkpoint = f"{run}/slots", f"{run}/checkpoint"
 
     def start():
-        return streams.start_weather_slots(streams.snapshot_stream(spark, f"{run}/landing/*"), result, checkpoint)
+        return streams.start_weather_slots(streams.snapshot_stream(spark, f"{run}/landing/*"), "slots_now", run, f"{run}/checkpoint")
 
     streams.run_until_idle(start())
+    first = spark.table("slots_now")
     late.write.json(f"{run}/landing/b")
     streams.run_until_idle(start())
     batch = weather_slots(normalize_weather(spark.read.schema(schemas.WEATHER_SNAPSHOT).json(f"{run}/landing/*")))
-    assert _sorted(spark.read.parquet(result)) == _sorted(batch)
+    assert _sorted(spark.table("slots_now")) == _sorted(batch)
+    # Who reads the earlier result while the next is written still gets all of it.
+    assert first.count() == 6
 
 
 def test_trip_streams(spark):
@@ -78,12 +80,12 @@ def test_trip_streams(spark):
     first = [rows.trip(tpep_pickup_datetime=base.replace(hour=h), tpep_dropoff_datetime=base.replace(hour=h, minute=20)) for h in (1, 2, 2)]
     second = [rows.trip(source_period="2025-02"), rows.trip(fare_amount=0.0), rows.trip()]
     rows.trips(spark, first).write.parquet(f"{run}/landing/a")
-    fact_sink, counts = f"{run}/fact", f"{run}/by_hour"
+    fact_sink = f"{run}/fact"
 
     def start_all():
         source = f"{run}/landing/*"
         streams.run_until_idle(streams.start_trip_load(streams.trip_file_stream(spark, source), fact_sink, f"{run}/ck1"))
-        streams.run_until_idle(streams.start_trips_by_hour(streams.trip_file_stream(spark, source), counts, f"{run}/ck2"))
+        streams.run_until_idle(streams.start_trips_by_hour(streams.trip_file_stream(spark, source), "trips_now", run, f"{run}/ck2"))
 
     start_all()
     rows.trips(spark, second).write.parquet(f"{run}/landing/b")
@@ -93,7 +95,7 @@ def test_trip_streams(spark):
     batch = clean_trips(raw)
     streamed = spark.read.schema(schemas.FACT_TRIPS).parquet(fact_sink)
     assert _sorted(streamed.drop("ingested_at")) == _sorted(batch.drop("ingested_at"))
-    assert _sorted(spark.read.parquet(counts)) == _sorted(trips_by_hour(batch))
+    assert _sorted(spark.table("trips_now")) == _sorted(trips_by_hour(batch))
     assert {r.source_period for r in streamed.select("source_period").distinct().collect()} == {"2025-01", "2025-02"}
 
 

@@ -9,9 +9,8 @@ their rows are kept.
 
 Append outputs use the Parquet file sink, which commits each micro-batch
 exactly once through its own log. Running aggregates keep per-key state in
-the checkpoint and write the complete result of each micro-batch with
-``foreachBatch``, overwriting the previous result; a replayed batch rewrites
-the same rows.
+the checkpoint and publish the complete result of each micro-batch as a new
+version of a catalog table; a replayed batch publishes the same rows.
 """
 
 from __future__ import annotations
@@ -99,35 +98,30 @@ def start_trip_enrichment(
     return _trigger(writer, available_now, interval).outputMode("append").start(sink)
 
 
-def _overwrite_result(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.overwrite(batch, path)
-
-    return write
-
-
 def start_running_aggregate(
-    aggregate: DataFrame, result: str, checkpoint: str, available_now: bool = True, interval: str = "1 hour"
+    aggregate: DataFrame, table: str, root: str, checkpoint: str, available_now: bool = True, interval: str = "1 hour"
 ) -> StreamingQuery:
-    """Keep a streaming aggregate's state in ``checkpoint`` and store its
-    complete result at ``result`` after every micro-batch."""
-    writer = (
-        aggregate.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_overwrite_result(result))
-    )
+    """Keep a streaming aggregate's state in ``checkpoint`` and publish its
+    complete result as the catalog table ``table``, stored under ``root``,
+    after every micro-batch. Readers see one whole result or the next."""
+    spark = aggregate.sparkSession
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        sinks.publish_table(spark, table, batch, root)
+
+    writer = aggregate.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _trigger(writer, available_now, interval).start()
 
 
-def start_trips_by_hour(raw_trips: DataFrame, result: str, checkpoint: str, **trigger) -> StreamingQuery:
+def start_trips_by_hour(raw_trips: DataFrame, table: str, root: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Running count of cleaned trips per pickup hour."""
-    return start_running_aggregate(trips_by_hour(clean_trips(raw_trips)), result, checkpoint, **trigger)
+    return start_running_aggregate(trips_by_hour(clean_trips(raw_trips)), table, root, checkpoint, **trigger)
 
 
-def start_weather_slots(snapshots: DataFrame, result: str, checkpoint: str, **trigger) -> StreamingQuery:
+def start_weather_slots(snapshots: DataFrame, table: str, root: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Running hour-and-weekday weather summary (means and greatest labels
     are all mergeable, so the state is one row per slot)."""
-    return start_running_aggregate(weather_slots(normalize_weather(snapshots)), result, checkpoint, **trigger)
+    return start_running_aggregate(weather_slots(normalize_weather(snapshots)), table, root, checkpoint, **trigger)
 
 
 def start_payload_landing(
