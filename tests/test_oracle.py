@@ -56,6 +56,7 @@ CASES = {
     "weather_demand_lift": (weather_jobs.weather_demand_lift, weather_jobs.WEATHER_DEMAND_LIFT_SQL),
     "trip_speed_outliers": (trip_jobs.trip_speed_outliers, trip_jobs.TRIP_SPEED_OUTLIERS_SQL),
     "zone_profile": (trip_jobs.zone_profile, trip_jobs.ZONE_PROFILE_SQL),
+    "zone_flow_balance": (trip_jobs.zone_flow_balance, trip_jobs.ZONE_FLOW_BALANCE_SQL),
     "pending_months": (load_jobs.pending_months, load_jobs.PENDING_MONTHS_SQL),
     "heavy_hitter_zones_approx": (trip_jobs.heavy_hitter_zones_approx, trip_jobs.HEAVY_HITTER_ZONES_APPROX_SQL),
     "trip_file_ingest": (load_jobs.trip_file_ingest, load_jobs.TRIP_FILE_INGEST_SQL),

@@ -56,6 +56,44 @@ def test_no_python_in_report_plans(spark, data_dir):
         assert not any(node in plan for node in PYTHON_NODES), (job.__name__, plan)
 
 
+def _nodes(df) -> list[str]:
+    """Names of the physical plan's operators from the result down."""
+    text = df._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"^[\s:+-]*(?:\*\(\d+\) )?(\w+ ?\w*)", text, re.M)
+
+
+def test_reports_are_sorted_after_a_parallel_aggregate(spark, data_dir):
+    root = str(data_dir / "sf0.01")
+    jobs = [
+        trip_jobs.tips_by_distance,
+        trip_jobs.trips_by_hour,
+        weather_jobs.high_value_customers,
+        weather_jobs.trip_summary_per_hour,
+        weather_jobs.tips_by_weather,
+    ]
+    for job in jobs:
+        nodes = _nodes(job(spark, root))
+        sort, aggregate = (next(i for i, n in enumerate(nodes) if n.startswith(kind)) for kind in ("Sort", "HashAggregate"))
+        assert any(n.startswith("Exchange") for n in nodes[sort:aggregate]), (job.__name__, nodes)
+
+
+def test_histogram_reads_each_trip_table_once(spark, data_dir):
+    nodes = _nodes(trip_jobs.duration_histogram(spark, str(data_dir / "sf0.01")))
+    assert sum(n.startswith("FileScan") for n in nodes) == 2, nodes
+
+
+def test_trips_in_high_value_zones_are_never_shuffled(spark, data_dir):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        nodes = _nodes(weather_jobs.high_value_zone_trips(spark, str(data_dir / "sf0.01")))
+    finally:
+        spark.conf.set(setting, before)
+    assert any(n.startswith("BroadcastHashJoin") for n in nodes)
+    assert not any(n.startswith("Exchange") for n in nodes), nodes
+
+
 def test_zone_join_is_broadcast_once_the_zone_mart_is_measured(spark, data_dir):
     df = weather_jobs.high_value_zone_trips(spark, str(data_dir / "sf0.01"))
     assert df.collect()

@@ -37,3 +37,22 @@ def zone_profile(fact: DataFrame, lookup: DataFrame) -> DataFrame:
         "top_destination_id",
         "top_destination_name",
     )
+
+
+def zone_flow_balance(fact: DataFrame) -> DataFrame:
+    """Per zone and hour of day: trips that end there, trips that start there,
+    and how many more end than start. Where many more end, empty cars gather.
+
+    Each trip counts for both its ends, each in its own hour; an end without a
+    zone is left out. Both ends are summed within a task before any shuffle.
+    """
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    ends = F.array(
+        F.struct(F.col("do_location_id").alias("location_id"), F.hour("tpep_dropoff_datetime").alias("hour_of_day"), one.alias("ended"), none.alias("started")),
+        F.struct(F.col("pu_location_id").alias("location_id"), F.col("pickup_hour").alias("hour_of_day"), none.alias("ended"), one.alias("started")),
+    )
+    return fact.select(F.inline(ends)).where(F.col("location_id").isNotNull()).groupBy("location_id", "hour_of_day").agg(
+        F.sum("ended").alias("arrivals"),
+        F.sum("started").alias("departures"),
+        F.sum(F.col("ended") - F.col("started")).alias("balance"),
+    )

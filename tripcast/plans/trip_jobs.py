@@ -154,6 +154,11 @@ def zone_profile(spark: SparkSession, root: str) -> DataFrame:
     return zones.zone_profile(inputs.fact(spark, root), read_table(spark, root, ZONE_LOOKUP))
 
 
+def zone_flow_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Taxis that arrive against taxis that leave, per zone and hour of day."""
+    return zones.zone_flow_balance(inputs.fact(spark, root))
+
+
 # DuckDB SQL over the raw tables stating what each job above returns.
 
 TIPS_BY_DISTANCE_SQL = with_inputs(
@@ -382,3 +387,14 @@ LEFT JOIN zone_lookup tz ON tz.location_id = t.do_location_id
     top="""SELECT pu_location_id, CAST(do_location_id AS BIGINT) AS do_location_id FROM fact WHERE do_location_id IS NOT NULL
            GROUP BY pu_location_id, do_location_id QUALIFY row_number() OVER (PARTITION BY pu_location_id ORDER BY count(*) DESC, do_location_id) = 1""",
 )
+
+ZONE_FLOW_BALANCE_SQL = with_inputs(
+    """
+SELECT location_id, hour_of_day, count(*) FILTER (WHERE step = 1) AS arrivals, count(*) FILTER (WHERE step = -1) AS departures,
+       CAST(sum(step) AS BIGINT) AS balance
+FROM (SELECT do_location_id AS location_id, hour(tpep_dropoff_datetime) AS hour_of_day, 1 AS step FROM fact
+      UNION ALL SELECT pu_location_id, hour(tpep_pickup_datetime), -1 FROM fact)
+WHERE location_id IS NOT NULL GROUP BY 1, 2
+""",
+    fact=FACT_TRIPS_SQL,
+)
