@@ -141,6 +141,41 @@ def test_personal_data_spans(spark):
     assert (got[1].n_phone, got[1].n_card) == (1, 1) and got[2].n_email == 0
 
 
+PATTERNS = [
+    r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    r"[0-9]([\x20-]?[0-9])+",
+    r"\+[0-9][\x20().0-9-]+[0-9]",
+]
+
+
+def plain_spans(text: str) -> list:
+    """All matches of the plain patterns that pass their kind's test."""
+
+    def passes(kind: int, match: str) -> bool:
+        digits = [int(c) for c in match if c in "0123456789"]
+        if kind == 1:
+            return max(map(int, match.split("."))) <= 255
+        if kind == 2:
+            doubled = [d if n % 2 == 0 else 2 * d - 9 * (d > 4) for n, d in enumerate(reversed(digits))]
+            return 14 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+        return kind == 0 or 10 <= len(digits) <= 15
+
+    return sorted((m.start(), kind, m.end()) for kind, p in enumerate(PATTERNS) for m in re.finditer(p, text) if passes(kind, m.group()))
+
+
+def test_personal_data_patterns_match_plain_ones():
+    rng = random.Random(0)
+    found = Counter()
+    for alphabet in ("a1@.-", "a@@.. ", "0125.. ", "001.", "0123456789", "0123456789 -", "+0123456789 ().-", "é1+@.٣ \n", "+1 "):
+        for _ in range(3000):
+            text = "".join(rng.choices(alphabet, k=rng.randint(0, 40)))
+            want = plain_spans(text)
+            assert personal_data.pattern_spans(text) == want, text
+            found.update(kind for _, kind, _ in want)
+    assert min(found[kind] for kind in range(4)) > 100
+
+
 def test_token_counts_across_blocks(spark, tmp_path):
     rng = np.random.default_rng(0)
     tokens = np.where(rng.random(5000) < 0.02, 9, 1).astype("<u2")
