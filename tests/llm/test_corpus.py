@@ -141,6 +141,15 @@ def test_personal_data_spans(spark):
     assert (got[1].n_phone, got[1].n_card) == (1, 1) and got[2].n_email == 0
 
 
+def test_random_field_parts_numbers_that_stand_together(spark):
+    # Invented numbers; as one match, the last two have too many digits.
+    texts = [f"{sentence(n, 9)} +1 ({200 + n}) 555-{1000 + n} {sentence(n + 500, 9)}" for n in range(150)]
+    texts += [f"{sentence(n, 9)} 4111111111111111 {sentence(n + 500, 9)}" for n in range(150)]
+    texts.append("call +1 (826) 555-4081 4111111111111111 now")
+    row = personal_data.find_personal_data(table(spark, texts)).where("doc_id = 300").first()
+    assert (row.n_phone, row.n_card, row.n_added) == (0, 0, 2) and row.spans == "phone:5:22,card:23:39"
+
+
 PATTERNS = [
     r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",

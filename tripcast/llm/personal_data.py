@@ -2,8 +2,9 @@
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern and
 always reported. A skip-chain conditional random field learns from them how
-such tokens look and what stands around them, and adds tokens that the patterns
-miss, such as a repeated number that was recognised elsewhere in the text.
+such tokens look and what stands around them, and adds what the patterns miss:
+a number that another follows so closely that a pattern takes both for one, or
+a repeated number that was recognised elsewhere in the text.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ TRAINING_DOCUMENTS = 3_000
 TRAINING_LENGTH = 20_000
 #: Probability from which the field adds a token.
 SURE = 0.95
+#: Most digits of a card and of a phone number, which may stand as several tokens.
+MOST_DIGITS = {2: 19, 3: 15}
 
 # Possessive repeats give the same matches as greedy ones here, in linear time.
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
@@ -103,11 +106,21 @@ def _describe(tokens: list[tuple[int, int, int, str]], texts: list[str]) -> tupl
     return np.array(features, np.int64).reshape(-1, 5), [np.array(x, np.int64).reshape(-1, 2) for x in (chain, skip)]
 
 
+def _unclear(text: str, spans: list[Span]) -> bool:
+    """Whether a long run of digits in several pieces passed no test. It may
+    hold several numbers, so nothing says what its tokens are."""
+    runs = [m for pattern in (_CARD, _PHONE) for m in pattern.finditer(text) if " " in m.group() and sum(map(str.isdigit, m.group())) >= 14]
+    return any(not any(a <= m.start() and m.end() <= b for a, _, b in spans) for m in runs)
+
+
 def _train(texts: list[str]) -> SkipChain:
+    """Fit on what the patterns find; texts with unclear numbers teach nothing."""
     model = SkipChain(len(KINDS) + 1)
     tokens, labels = [], []
     for of, text in enumerate(texts):
         spans = pattern_spans(text)
+        if _unclear(text, spans):
+            continue
         for token in _tokens(text, of):
             tokens.append(token)
             labels.append(next((kind + 1 for a, kind, b in spans if a < token[2] and token[1] < b), 0))
@@ -116,16 +129,28 @@ def _train(texts: list[str]) -> SkipChain:
     return model
 
 
+def _continues(text: str, last: Span, kind: int, begin: int, end: int) -> bool:
+    """Whether the token belongs to the number that ``last`` has begun."""
+    if last[1] != kind or kind not in MOST_DIGITS or text[begin] == "+" or text[last[2] : begin].strip(" ().-"):
+        return False
+    return sum(map(str.isdigit, text[last[0] : end])) <= MOST_DIGITS[kind]
+
+
 def _added(texts: list[str], known: list[list[Span]], model: SkipChain) -> list[list[Span]]:
-    """Spans of tokens that the field is sure of and no pattern touches."""
+    """Spans of what the field is sure of and no pattern touches; the tokens of
+    one number make one span."""
     tokens = [t for of, text in enumerate(texts) for t in _tokens(text, of)]
     extra: list[list[Span]] = [[] for _ in texts]
     if tokens:
         chance = model.marginals(*_describe(tokens, texts))
         for n in np.flatnonzero(chance[:, 1:].max(axis=1) >= SURE):
             of, begin, end, _ = tokens[n]
-            if not any(a < end and begin < b for a, _, b in known[of]):
-                extra[of].append((begin, int(chance[n, 1:].argmax()), end))
+            kind = int(chance[n, 1:].argmax())
+            if any(a < end and begin < b for a, _, b in known[of]):
+                continue
+            if extra[of] and _continues(texts[of], extra[of][-1], kind, begin, end):
+                begin = extra[of].pop()[0]
+            extra[of].append((begin, kind, end))
     return extra
 
 
