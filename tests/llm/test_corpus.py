@@ -82,6 +82,20 @@ def test_near_duplicates_match_brute_force(spark):
     assert got == dict(enumerate(parent))
 
 
+def test_pairs_on_one_template_are_all_found(spark):
+    rng = random.Random(3)
+    template, texts = sentence(500, 240), []
+    for pair in range(300):
+        # Pairs share most of their own words, and only the template with all others.
+        own = sentence(5000 + pair, 40).split()
+        changed = [*own[:20], *(f"new{rng.random()}" for _ in range(20))]
+        texts += [f"{template} {' '.join(own)}", f"{template} {' '.join(changed)}"]
+    x, y, z = (shingles(texts[n]) for n in (0, 1, 2))
+    assert len(x & y) >= 0.8 * len(x | y) and len(x & z) < 0.8 * len(x | z)
+    got = {r.id: r.group_id for r in near_duplicates.near_duplicate_groups(table(spark, texts)).collect()}
+    assert got == {n: n - n % 2 for n in range(len(texts))}
+
+
 def test_contained_items_match_brute_force(spark):
     items = [(n, sentence(1000 + n, 12 + 9 * n)) for n in range(6)] + [(50, None), (51, ""), (52, "two words")]
     texts = [f"{sentence(n, 400)} {items[n % 6][1]} {sentence(n + 70, 900)}" for n in range(8)]

@@ -9,15 +9,22 @@ sets, so a bucket costs as many comparisons as it has members. The first
 leader is the text that meets most others, as the original of a family of
 copies does. Further rounds take leaders from groups that a bucket still holds
 apart, until a round finds no link.
+
+Texts that are still apart in a bucket then meet by their rarest shingles. Two
+sets that are similar enough must share one of the few that come first when
+shingles are ordered from rare to common, so all pairs without such a shingle
+are ruled out unseen. Texts on one long template, each with words of its own,
+have only their own shingles there, and no pair of them is formed in vain.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.llm.components import connected_components
@@ -29,6 +36,8 @@ THRESHOLD = 0.8
 SHINGLE = 5
 BANDS = 24
 BAND_ROWS = 7
+#: Ratio of the largest to the least size in a class of set sizes.
+SIZE_STEP = 1.05
 
 
 def _shingle_sets(block, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -95,6 +104,62 @@ def _linked(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return both.where(alike).select("a", "b")
 
 
+def _root_links(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The roots ``a``, ``b`` of those ``pairs`` that are similar enough."""
+    found = _linked(pairs.select("a", "b"), sets, threshold)
+    return stored(found.join(pairs, ["a", "b"]).select(F.col("root").alias("a"), F.col("leader_root").alias("b")).distinct(), "links")
+
+
+def _least_common(a: Column, b: Column, threshold: float) -> Column:
+    """Shingles that sets of sizes ``a`` and ``b`` share at least if they are similar enough."""
+    return F.ceil((a + b) * (threshold / (1 + threshold)) - 1e-6)
+
+
+def _rare_shingle_pairs(apart: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of different roots that may be similar enough, with
+    their roots; no similar pair of ``apart`` (``id``, ``root``) is missing."""
+    texts = sets.join(apart, "id").select("id", "root", F.size("shingles").alias("size"), "shingles")
+    owned = stored(texts.select("id", "root", "size", F.explode("shingles").alias("shingle")), "owned")
+    # A shingle of one group alone makes no pair across groups, but takes its place in the order.
+    spread = owned.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    shared = owned.join(spread.select("shingle", "texts"), "shingle").groupBy("id", "root", "size").agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("shared"))
+
+    # Similar sets have similar sizes. A text meets each class of sizes in reach
+    # with as many of its first shingles as the least size of that class asks for.
+    def size_class(size: Column) -> Column:
+        return F.floor(F.log(size) / math.log(SIZE_STEP) + 1e-9).cast("int")
+
+    size = F.col("size")
+    reach = shared.withColumn("own", size_class(size)).withColumn("other", F.explode(F.sequence(size_class(size * threshold), size_class(size / threshold))))
+    least = F.greatest(F.pow(F.lit(SIZE_STEP), F.col("other")) * (1 - 1e-6), size * threshold)
+    alone = size - F.size("shared")
+    first = F.greatest(size - _least_common(size, least, threshold) + 1 - alone, F.lit(0)).cast("int")
+    placed = reach.select("id", "root", "size", alone.alias("alone"), F.least("own", "other").alias("small"), F.greatest("own", "other").alias("large"), F.posexplode(F.slice("shared", 1, first)).alias("place", "at"))
+    placed = stored(placed.select("id", "root", "size", (F.col("alone") + F.col("place")).alias("place"), F.xxhash64("at.shingle", "small", "large").alias("meeting")), "placed")
+
+    # Members of a meeting's largest group need not meet each other.
+    parties = placed.groupBy("meeting", "root").agg(F.count("*").alias("n")).groupBy("meeting")
+    largest = parties.agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("groups")).where("groups > 1").select("meeting", "largest")
+    met = stored(placed.join(largest, "meeting"), "met")
+    a = met.where("root <> largest").select("meeting", *(F.col(c).alias(f"{c}_a") for c in ("id", "root", "size", "place")))
+    b = met.select("meeting", "largest", *(F.col(c).alias(f"{c}_b") for c in ("id", "root", "size", "place")))
+    common = _least_common(F.col("size_a"), F.col("size_b"), threshold)
+    within = (F.col("size_a") - F.col("place_a") >= common) & (F.col("size_b") - F.col("place_b") >= common)
+    once = (F.col("root_b") == F.col("largest")) | (F.col("root_a") < F.col("root_b"))
+    pairs = a.join(b, (a["meeting"] == b["meeting"]) & (F.col("root_a") != F.col("root_b")) & once & within)
+    return pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), F.col("root_a").alias("root"), F.col("root_b").alias("leader_root")).distinct()
+
+
+def _merged(roots: DataFrame | None, links: DataFrame) -> DataFrame:
+    """``roots`` (``id``, ``root``) after the roots ``a`` and ``b`` of each link became one."""
+    moved = connected_components(links).withColumnRenamed("root", "new_root")
+    first = moved.select(F.col("node").alias("id"), F.col("new_root").alias("root"))
+    if roots is None:
+        return first
+    later = roots.join(moved, roots["root"] == moved["node"], "left").select("id", F.coalesce("new_root", "root").alias("root"))
+    return stored(later.union(first), "roots")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """``id``, ``group_id`` for every row: the least id among all documents
     that are copies of each other, directly or through others.
@@ -129,20 +194,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             .select("key", F.col("leader.id").alias("b"), F.col("leader.root").alias("leader_root"))
         )
         pairs = grouped.join(leaders, "key").where("root <> leader_root").select(F.col("id").alias("a"), "b", "root", "leader_root").distinct()
-        pairs = stored(pairs, "pairs")
-        found = _linked(pairs.select("a", "b"), sets, threshold)
-        links = stored(found.join(pairs, ["a", "b"]).select(F.col("root").alias("a"), F.col("leader_root").alias("b")).distinct(), "links")
+        links = _root_links(stored(pairs, "pairs"), sets, threshold)
         if links.isEmpty():
             break
-        moved = connected_components(links).withColumnRenamed("root", "new_root")
-        if roots is None:
-            roots = moved.select(F.col("node").alias("id"), F.col("new_root").alias("root"))
-        else:
-            later = roots.join(moved, roots["root"] == moved["node"], "left").select("id", F.coalesce("new_root", "root").alias("root"))
-            first = moved.select(F.col("node").alias("id"), F.col("new_root").alias("root"))
-            roots = stored(later.union(first), "roots")
+        roots = _merged(roots, links)
         grouped = stored(members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")), "grouped")
         round_number += 1
+    apart = stored(grouped.join(leaders.select("key"), "key").select("id", "root").distinct(), "apart")
+    if not apart.isEmpty():
+        links = _root_links(stored(_rare_shingle_pairs(apart, sets, threshold), "pairs"), sets, threshold)
+        if not links.isEmpty():
+            roots = _merged(roots, links)
 
     firsts = distinct.select("digest", "digest2", F.col("id").alias("first"))
     if roots is None:
