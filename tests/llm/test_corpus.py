@@ -96,6 +96,13 @@ def test_pairs_on_one_template_are_all_found(spark):
     assert got == {n: n - n % 2 for n in range(len(texts))}
 
 
+def test_a_text_written_twice_is_a_copy(spark):
+    texts = [sentence(800 + n // 2, 60) for n in range(40)]
+    texts = [f"{t} {t}" if n % 2 else t for n, t in enumerate(texts)]
+    got = {r.id: r.group_id for r in near_duplicates.near_duplicate_groups(table(spark, texts)).collect()}
+    assert got == {n: n - n % 2 for n in range(40)}
+
+
 def test_contained_items_match_brute_force(spark):
     items = [(n, sentence(1000 + n, 12 + 9 * n)) for n in range(6)] + [(50, None), (51, ""), (52, "two words")]
     texts = [f"{sentence(n, 400)} {items[n % 6][1]} {sentence(n + 70, 900)}" for n in range(8)]

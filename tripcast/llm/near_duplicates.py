@@ -1,9 +1,9 @@
-"""Near-duplicate documents from weighted MinHash signatures and banded joins.
+"""Near-duplicate documents from MinHash signatures and banded joins.
 
 Texts are compared as sets of five-word shingles, and two texts with a Jaccard
 similarity of 0.8 or more belong to one group, as do all that are linked
-through others. Signatures weigh a shingle by one plus the logarithm of its
-count. Texts that agree in a whole band of the signature share a bucket; each
+through others. Signatures give every shingle of a text the same weight however
+often it repeats, so they estimate the very similarity that links texts. Texts that agree in a whole band of the signature share a bucket; each
 bucket compares its members with one of them, the leader, by exact shingle
 sets, so a bucket costs as many comparisons as it has members. The first
 leader is the text that meets most others, as the original of a family of
@@ -40,16 +40,15 @@ BAND_ROWS = 7
 SIZE_STEP = 1.05
 
 
-def _shingle_sets(block, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles by text, their texts and their counts."""
+def _shingle_sets(block, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles by text and their texts."""
     starts, ends = block.words()
     found, owner = shingles(block.hashes(starts, ends), block.owner(starts), length)
     order = np.lexsort((found, owner))
     found, owner = found[order], owner[order]
     new = np.ones(len(found), dtype=bool)
     new[1:] = (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])
-    at = np.flatnonzero(new)
-    return found[at], owner[at], np.diff(np.append(at, len(found)))
+    return found[new], owner[new]
 
 
 def _list_column(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -68,8 +67,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             digest = np.zeros((2, block.size), np.uint64)
             for k in range(2):
                 np.add.at(digest[k], owner, mix(words + mix(2 * place.astype(np.uint64) + np.uint64(k))))
-            found, of, copies = _shingle_sets(block, SHINGLE)
-            keys = band_keys(signatures(found, 1 + np.log(copies), of, block.size, BANDS * BAND_ROWS), BANDS)
+            found, of = _shingle_sets(block, SHINGLE)
+            keys = band_keys(signatures(found, np.ones(len(found)), of, block.size, BANDS * BAND_ROWS), BANDS)
             keys = keys[count > 0]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -85,7 +84,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _shingles_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch.column("text")):
-            found, of, _ = _shingle_sets(block, SHINGLE)
+            found, of = _shingle_sets(block, SHINGLE)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").slice(block.first, block.size), _list_column(found, np.bincount(of, minlength=block.size))],
                 ["id", "shingles"],
