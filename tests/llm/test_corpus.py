@@ -224,6 +224,12 @@ def test_licences_and_their_absence(spark):
     assert got[0, 1] == "MIT" and (1, 0) not in got and got.get((2, 0), "unknown") == "unknown" and len(got) <= 2
 
 
+def test_notices_without_a_word_on_licensing(spark):
+    texts = ["Hello\nAll rights reserved.", "Redistribution and use in source and binary forms, with or without", "all the rights of the river and use in the park"]
+    got = {(r.doc_id, r.paragraph): r.family for r in licences.find_licences(table(spark, texts)).collect()}
+    assert got == {(0, 1): "All-rights-reserved", (1, 0): "BSD"}
+
+
 def test_language_held_out(spark, data_dir):
     docs = spark.read.parquet(str(data_dir / "sf0.01/documents.parquet"))
     odd = table(spark, ODD).select("doc_id", "text", F.lit(None).cast("string").alias("lang"))

@@ -14,8 +14,9 @@ import numpy as np
 
 #: Licence families and the usual wordings of their notices.
 NOTICES = {
+    "All-rights-reserved": ["All rights reserved"],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "Released under the Apache License 2.0", "SPDX-License-Identifier: Apache-2.0"],
-    "BSD": ["Released under the BSD License", "Licensed under the 3-clause BSD license", "Use of this source code is governed by a BSD-style license"],
+    "BSD": ["Released under the BSD License", "Licensed under the 3-clause BSD license", "Use of this source code is governed by a BSD-style license", "Redistribution and use in source and binary forms"],
     "CC-BY": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "CC-BY-NC": ["Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC-BY-SA": ["Licensed under CC BY-SA 4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
@@ -29,7 +30,7 @@ NO_NOTICES = [
     "he lost his driving license on the way to work", "a fishing license is needed for this lake", "the license plate of the car", "they were licensed to sell food in the park",
     "the general public is invited to version two of the show", "this work is released today", "under the bridge and by the river", "she took poetic license with the story",
 ]
-#: Every notice has a word with one of these stems.
+#: Most notices have a word with one of these stems, and one of an unknown family is only known by it.
 STEMS = r"licen[cs]"
 NONE = "none"
 UNKNOWN = "unknown"
@@ -40,6 +41,13 @@ def ngrams(text: str) -> set[str]:
     return {*words, *(f"{a} {b}" for a, b in zip(words, words[1:], strict=False))}
 
 
+def cues() -> str:
+    """A pattern that every confirmed notice matches: a stem, or a word pair of
+    a notice without one. Most n-grams of a notice always include a pair."""
+    pairs = {g for texts in NOTICES.values() for t in texts if not re.search(STEMS, t.lower()) for g in ngrams(t) if " " in g}
+    return "|".join([STEMS, *(rf"\b{g.replace(' ', '[^a-z0-9]+')}\b" for g in sorted(pairs))])
+
+
 @dataclass
 class LicenceModel:
     classes: list[str]

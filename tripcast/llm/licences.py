@@ -1,7 +1,7 @@
 """Licence scan: name the licence family of notices in whole texts.
 
-A text is split into paragraphs at line ends, those with a word on licensing
-are scored by the classifier, and a prediction stands only if the paragraph
+A text is split into paragraphs at line ends, those with a word on licensing or
+a word pair of a notice are scored by the classifier, and a prediction stands only if the paragraph
 also holds most of the words and word pairs of one of the family's notices.
 All scoring is done by DataFrame expressions within the row: no shuffle, no
 Python on executors.
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.llm.licence_model import NONE, NOTICES, STEMS, UNKNOWN, LicenceModel, ngrams, train
+from tripcast.llm.licence_model import NONE, NOTICES, STEMS, UNKNOWN, LicenceModel, cues, ngrams, train
 from tripcast.llm.tables import let, read_table
 
 #: Share of a notice's n-grams that a paragraph must hold to confirm it.
@@ -50,20 +50,21 @@ def find_licences(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``paragraph`` (from 0), ``family``, ``probability`` and
     ``overlap`` for every paragraph that reads like a licence notice.
 
-    A notice of no known family, and one that no notice confirms, is
-    ``unknown``. Null and empty texts have no paragraphs; repeated rows are
+    A paragraph on licensing of no known family, and one that no notice
+    confirms, is ``unknown``. Null and empty texts have no paragraphs; repeated rows are
     scanned each for itself.
     """
     model = train()
-    lines = docs.where(F.lower("text").rlike(STEMS)).select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
-    scored = lines.where(F.lower("line").rlike(STEMS)).select("doc_id", "paragraph", _ngrams(F.col("line")).alias("grams"))
+    # A word pair may lie across two lines here, which only lets more texts pass.
+    lines = docs.where(F.lower("text").rlike(cues())).select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
+    scored = lines.where(F.lower("line").rlike(cues())).select("doc_id", "paragraph", F.lower("line").rlike(STEMS).alias("licensing"), _ngrams(F.col("line")).alias("grams"))
     scored = scored.withColumn("probabilities", _probabilities(F.col("grams"), model))
     best = F.array_max("probabilities")
     named = F.array(*map(F.lit, model.classes))[F.array_position("probabilities", best).cast("int") - 1]
-    scored = scored.select("doc_id", "paragraph", "grams", best.alias("probability"), named.alias("named")).where(F.col("named") != NONE)
+    scored = scored.select("doc_id", "paragraph", "licensing", "grams", best.alias("probability"), named.alias("named")).where(F.col("named") != NONE)
     scored = scored.withColumn("overlap", _overlap(F.col("grams"), F.col("named")))
     sure = (F.col("probability") >= model.least_probability) & (F.col("overlap") >= LEAST_OVERLAP)
-    return scored.select("doc_id", "paragraph", F.when(sure, F.col("named")).otherwise(UNKNOWN).alias("family"), "probability", "overlap")
+    return scored.where(sure | F.col("licensing")).select("doc_id", "paragraph", F.when(sure, F.col("named")).otherwise(UNKNOWN).alias("family"), "probability", "overlap")
 
 
 def document_licences(spark: SparkSession, root: str) -> DataFrame:
