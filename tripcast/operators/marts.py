@@ -7,7 +7,7 @@ before the shuffle; a hot pickup zone costs nothing extra.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.session import work_dir
@@ -53,20 +53,21 @@ def high_value_zones(
     zones month by month. A NULL zone is its own group.
     """
     keys = [*by, "pu_location_id"]
-    return (
-        trips.groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("total_trips"),
-            F.sum("total_amount").alias("total_spent"),
-            F.avg("tip_percentage").alias("avg_tip_percentage"),
-            F.avg("trip_distance").alias("avg_trip_distance"),
-            F.avg("total_amount").alias("avg_ticket"),
-        )
-        .where(
-            (F.col("total_trips") > min_trips)
-            & (F.col("total_spent") > min_spent)
-            & (F.col("avg_tip_percentage") > min_tip_percentage)
-        )
+    zones = trips.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("total_trips"),
+        F.sum("total_amount").alias("total_spent"),
+        F.avg("tip_percentage").alias("avg_tip_percentage"),
+        F.avg("trip_distance").alias("avg_trip_distance"),
+        F.avg("total_amount").alias("avg_ticket"),
+    )
+    return _of_high_value(zones, min_trips, min_spent, min_tip_percentage)
+
+
+def _of_high_value(zones: DataFrame, min_trips: int, min_spent: float, min_tip_percentage: float) -> DataFrame:
+    return zones.where(
+        (F.col("total_trips") > min_trips)
+        & (F.col("total_spent") > min_spent)
+        & (F.col("avg_tip_percentage") > min_tip_percentage)
     )
 
 
@@ -109,3 +110,49 @@ def high_value_zone_trips(enriched: DataFrame, zones: DataFrame) -> DataFrame:
         "zone_total_spent",
         "zone_avg_tip_percentage",
     )
+
+
+# Trip measures whose sums and counts are kept, so that their means can be merged.
+TOTALLED_MEASURES = ["trip_distance", "trip_duration_minutes", "fare_amount", "tip_amount", "tip_percentage", "total_amount"]
+
+
+def trip_totals(fact: DataFrame) -> DataFrame:
+    """Sums from which both marts can be put together again: trips, and sum and
+    count of each measure, per source period, pickup hour, weekday and zone.
+
+    A period has at most 168 slots for each zone, however many trips it holds.
+    Weather plays no part, since trips of one slot all meet the same."""
+    sums = [f(F.col(m)).alias(f"{name}_{m}") for m in TOTALLED_MEASURES for name, f in (("sum", F.sum), ("count", F.count))]
+    return fact.groupBy("source_period", "pickup_hour", "pickup_day_of_week", "pu_location_id").agg(F.count("*").alias("trips"), *sums)
+
+
+def _mean(measure: str) -> Column:
+    return F.try_divide(F.sum(f"sum_{measure}"), F.sum(f"count_{measure}"))
+
+
+def summary_from_totals(totals: DataFrame, slots: DataFrame) -> DataFrame:
+    """``trip_summary_per_hour`` of the trips behind ``totals``, with the weather of ``slots``."""
+    slot_totals = totals.withColumn("weight", F.col("trips").cast("double"))
+    weather = slots.select(F.col("pickup_hour").alias("_hour"), F.col("day_of_week").alias("_weekday"), "temperature", "humidity", "wind_speed", "weather_category")
+    met = slot_totals.join(F.broadcast(weather), (F.col("pickup_hour") == F.col("_hour")) & (F.col("pickup_day_of_week") == F.col("_weekday")), "left")
+
+    def mean(measure: str) -> Column:
+        if measure in TOTALLED_MEASURES:
+            return _mean(measure)
+        return F.try_divide(F.sum(F.col("weight") * F.col(measure)), F.sum(F.when(F.col(measure).isNotNull(), F.col("weight"))))
+
+    return met.groupBy("pickup_hour", "weather_category").agg(F.sum("trips").alias("total_trips"), *[mean(source).alias(name) for name, source in SUMMARY_MEASURES])
+
+
+def high_value_zones_from_totals(
+    totals: DataFrame, min_trips: int = MIN_TRIPS, min_spent: float = MIN_SPENT, min_tip_percentage: float = MIN_TIP_PERCENTAGE
+) -> DataFrame:
+    """``high_value_customers`` of the trips behind ``totals``."""
+    zones = totals.groupBy("pu_location_id").agg(
+        F.sum("trips").alias("total_trips"),
+        F.sum("sum_total_amount").alias("total_spent"),
+        _mean("tip_percentage").alias("avg_tip_percentage"),
+        _mean("trip_distance").alias("avg_trip_distance"),
+        _mean("total_amount").alias("avg_ticket"),
+    )
+    return _of_high_value(zones, min_trips, min_spent, min_tip_percentage)

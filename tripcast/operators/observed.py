@@ -29,8 +29,8 @@ TRIP_COLUMNS = [
     "tip_percentage",
     "total_amount",
 ]
-# Most calendar hours that are sent to every executor: over a century of them.
-BROADCAST_HOURS = 1_000_000
+# Most observations that are sent to every executor: over a century of hourly ones.
+BROADCAST_OBSERVATIONS = 1_000_000
 
 
 def _hour(wall_clock: Column) -> Column:
@@ -38,15 +38,25 @@ def _hour(wall_clock: Column) -> Column:
     return F.floor(F.unix_timestamp(wall_clock) / 3600)
 
 
-def local_observations(snapshots: DataFrame) -> DataFrame:
-    """One reading for each local observation time. Of several snapshots the
-    one with the greatest ``source_file`` counts; those without an observation
-    time or UTC offset are left out."""
+def timed_readings(snapshots: DataFrame) -> DataFrame:
+    """``observed_at_local``, ``source_file`` and the measures of every snapshot
+    that has an observation time and a UTC offset."""
     timed = snapshots.where(F.col("dt").isNotNull() & F.col("timezone").isNotNull())
     readings = normalize_weather(timed, carry=("source_file", "dt", "timezone"))
     local = tt.wall_clock(F.timestamp_seconds("dt"), F.col("timezone"))
+    return readings.select(local.alias("observed_at_local"), "source_file", *MEASURES)
+
+
+def one_per_time(readings: DataFrame) -> DataFrame:
+    """One reading for each local observation time: of several snapshots the
+    one with the greatest ``source_file`` counts."""
     last = F.max_by(F.struct(*MEASURES), "source_file").alias("reading")
-    return readings.groupBy(local.alias("observed_at_local")).agg(last).select("observed_at_local", "reading.*")
+    return readings.groupBy("observed_at_local").agg(last).select("observed_at_local", "reading.*")
+
+
+def local_observations(snapshots: DataFrame) -> DataFrame:
+    """The reading of each local observation time."""
+    return one_per_time(timed_readings(snapshots))
 
 
 def _hourly(observations: DataFrame) -> DataFrame:
@@ -72,17 +82,25 @@ def _hourly(observations: DataFrame) -> DataFrame:
 def trip_weather_at_pickup(fact: DataFrame, snapshots: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every trip with the weather last observed before its pickup, however
     old, and its age in minutes. Trips before the first observation have no
-    weather. ``carry`` names further trip columns to keep.
+    weather. ``carry`` names further trip columns to keep."""
+    return with_last_observation(fact, local_observations(snapshots), carry)
+
+
+def with_last_observation(
+    fact: DataFrame, observations: DataFrame, carry: tuple[str, ...] = (), broadcast_limit: int = BROADCAST_OBSERVATIONS
+) -> DataFrame:
+    """``trip_weather_at_pickup`` for ``observations`` with one row a time.
 
-    The hour table is stored and counted first; up to ``BROADCAST_HOURS`` rows
-    it is broadcast and no trip moves.
+    The hour table is stored first. While it holds at most ``broadcast_limit``
+    observations it is broadcast and no trip moves; beyond that trips and hours
+    meet by a shuffle.
     """
     spark = fact.sparkSession
     path = work_dir(spark, "hourly-observations")
-    _hourly(local_observations(snapshots)).write.parquet(path)
+    _hourly(observations).write.parquet(path)
     hours = spark.read.parquet(path)
-    count, last_hour = hours.agg(F.count("*"), F.max("hour")).first()
-    if count <= BROADCAST_HOURS:
+    count, last_hour = hours.agg(F.coalesce(F.sum(F.size("seen")), F.lit(0)), F.max("hour")).first()
+    if count <= broadcast_limit:
         hours = F.broadcast(hours)
     pickup = F.col("tpep_pickup_datetime")
     # Trips after the last observation look into its hour.

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripcast.operators import marts, reports, stats, zones
 from tripcast.operators import trips as trip_ops
 from tripcast.operators.conform import conform_fact_trips as conform_fact
+from tripcast.operators.progress import trips_in_progress as in_progress
 from tripcast.operators.slots import trips_by_slot as slot_sums
 from tripcast.operators.reports import asc
 from tripcast.operators.reports import order_report as order
@@ -149,6 +150,11 @@ def trip_speed_outliers(spark: SparkSession, root: str, max_speed: float = trip_
     return trip_ops.trip_speed_outliers(fact, spark.read.schema(counts.schema).parquet(f"{run}/period_counts"), max_speed)
 
 
+def trips_in_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Trips under way at once: for every calendar hour its peak, when it came, and the mean."""
+    return order(in_progress(inputs.fact(spark, root)), asc("hour_start"))
+
+
 def zone_profile(spark: SparkSession, root: str) -> DataFrame:
     """Every zone by name with its pickups, dropoffs, revenue and commonest destination."""
     return zones.zone_profile(inputs.fact(spark, root), read_table(spark, root, ZONE_LOOKUP))
@@ -398,3 +404,20 @@ WHERE location_id IS NOT NULL GROUP BY 1, 2
 """,
     fact=FACT_TRIPS_SQL,
 )
+
+# Each trip is cut at whole hours, and the pieces of an hour are counted by themselves.
+TRIPS_IN_PROGRESS_SQL = with_inputs(
+    """
+SELECT p.hour_start, coalesce(s.n, 0) AS trips_started, p.peak_trips, p.peak_at, m.mean_trips
+FROM (SELECT h AS hour_start, max(n) AS peak_trips, arg_min(moment, (-n, moment)) AS peak_at FROM running GROUP BY h) p
+JOIN (SELECT h, CAST(sum(epoch_us(e) - epoch_us(s)) AS DOUBLE) / 3600000000 AS mean_trips FROM pieces GROUP BY h) m ON m.h = p.hour_start
+LEFT JOIN (SELECT date_trunc('hour', tpep_pickup_datetime) AS h, count(*) AS n FROM fact GROUP BY 1) s ON s.h = p.hour_start
+""",
+    fact=FACT_TRIPS_SQL,
+    hours="""SELECT tpep_pickup_datetime AS a, tpep_dropoff_datetime AS b,
+                    unnest(generate_series(date_trunc('hour', tpep_pickup_datetime), tpep_dropoff_datetime - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS h
+             FROM fact""",
+    pieces="SELECT h, greatest(a, h) AS s, least(b, h + INTERVAL 1 HOUR) AS e FROM hours",
+    running="""SELECT h, moment, CAST(sum(step) OVER (PARTITION BY h ORDER BY moment) AS BIGINT) AS n
+               FROM (SELECT h, s AS moment, 1 AS step FROM pieces UNION ALL SELECT h, e, -1 FROM pieces)""",
+)
