@@ -12,7 +12,7 @@ from tests import rows
 from tripcast.operators import history
 from tripcast.operators.durations import duration_quantiles
 from tripcast.operators.enrich import trip_enriched
-from tripcast.operators.marts import high_value_customers, trip_summary_per_hour
+from tripcast.operators.marts import high_value_customers, high_value_zone_trips, trip_summary_per_hour
 from tripcast.operators.progress import trips_in_progress
 from tripcast.operators.slots import weather_slots
 from tripcast.operators.trips import clean_trips
@@ -72,6 +72,14 @@ def test_only_the_given_period_is_read(spark, tmp_path):
     assert sum(r.total_trips for r in got.where("mart = 'trip_summary_per_hour'").collect()) == 50
 
 
+def test_zone_trips_by_shuffle_are_the_same(spark):
+    slots = weather_slots(normalize_weather(rows.snapshots(spark, [rows.snapshot()])))
+    enriched = trip_enriched(clean_trips(rows.trips(spark, _made_trips(1, "2025-01", 200))), slots)
+    zones = high_value_customers(enriched, min_trips=3, min_spent=50, min_tip_percentage=1)
+    sent, shuffled = (_rounded(high_value_zone_trips(enriched, zones, limit)) for limit in (100_000, 1))
+    assert sent == shuffled and len({row[0] for row in sent}) > 1
+
+
 def test_quantiles_of_any_range_come_from_summaries(spark, tmp_path):
     made = {period: _made_trips(n, period, 700) for n, period in enumerate(("2024-12", "2025-01", "2025-02"))}
     store = str(tmp_path / "durations")

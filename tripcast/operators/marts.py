@@ -81,10 +81,10 @@ def high_value_customers(enriched: DataFrame, **thresholds) -> DataFrame:
 BROADCAST_ZONES = 100_000
 
 
-def high_value_zone_trips(enriched: DataFrame, zones: DataFrame) -> DataFrame:
+def high_value_zone_trips(enriched: DataFrame, zones: DataFrame, broadcast_zones: int = BROADCAST_ZONES) -> DataFrame:
     """Enriched trips picked up in high-value zones, with their zone's measures.
 
-    The zone table is computed and counted first. Up to ``BROADCAST_ZONES``
+    The zone table is computed and counted first. Up to ``broadcast_zones``
     rows it is broadcast, so no trip moves; beyond that Spark joins by a
     shuffle.
     """
@@ -98,7 +98,7 @@ def high_value_zone_trips(enriched: DataFrame, zones: DataFrame) -> DataFrame:
     path = work_dir(spark, "high-value-zones")
     side.write.parquet(path)
     side = spark.read.schema(side.schema).parquet(path)
-    if side.count() <= BROADCAST_ZONES:
+    if side.count() <= broadcast_zones:
         side = F.broadcast(side)
     return enriched.join(side, "pu_location_id").select(
         "pu_location_id",
