@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.llm.tables import document_key, read_table, stored
+from tripcast.llm.tables import document_key, kth_largest, read_table, stored
 from tripcast.llm.word_arrays import Block, blocks, mix
 
 BUCKETS = 1 << 16
@@ -50,16 +50,17 @@ def _ngrams(block: Block) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``text``, ``good`` -> for each bucket its n-grams in all texts and in good ones."""
-    everything, good = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+    """``text``, ``fold`` (2 for texts that are not labelled good) -> for each
+    bucket its n-grams in good texts of either fold and in all texts."""
+    counts = np.zeros((3, BUCKETS), np.int64)
     for batch in batches:
-        wanted = batch.column("good").to_numpy(zero_copy_only=False)
+        fold = batch.column("fold").to_numpy()
         for block in blocks(batch.column("text")):
             buckets, owner = _ngrams(block)
-            everything += np.bincount(buckets, minlength=BUCKETS)
-            good += np.bincount(buckets[wanted[block.first + owner]], minlength=BUCKETS)
-    at = np.flatnonzero(everything)
-    yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(everything[at]), pa.array(good[at])], ["bucket", "n", "n_good"])
+            counts += np.bincount(buckets + BUCKETS * fold[block.first + owner], minlength=3 * BUCKETS).reshape(3, BUCKETS)
+    counts[2] = counts.sum(axis=0)
+    at = np.flatnonzero(counts[2])
+    yield pa.RecordBatch.from_arrays([pa.array(at), *(pa.array(row[at]) for row in counts)], ["bucket", "n_first", "n_second", "n"])
 
 
 def _log_weights(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,6 +84,23 @@ def _scorer(weights: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     return score
 
 
+def _log_ratio(good: np.ndarray, everything: np.ndarray) -> np.ndarray:
+    """How much likelier each n-gram is in good text, with one more of each counted."""
+    return np.log((good + 1) / (good + 1).sum()) - np.log((everything + 1) / (everything + 1).sum())
+
+
+def _unseen_scorer(weights: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Log weights by the model that has not counted the text's own fold."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = np.stack([_log_weights(batch.column("text"), w)[0] for w in weights])
+            own = batch.column("fold").to_numpy()
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("quality"), pa.array(scores[1 - own, np.arange(len(own))])], ["id", "quality", "log_weight"])
+
+    return score
+
+
 @dataclass
 class Selection:
     """Fitted weights of the n-grams and the least key that is kept."""
@@ -107,25 +125,33 @@ def select(docs: DataFrame, labels: DataFrame) -> Selection:
     0; nulls are ignored) and score every document.
 
     Without labels of both kinds among the documents every document is kept.
-    Null and empty texts have weight 0.
+    Null and empty texts have weight 0. Equal texts get equal noise, and those
+    that tie for the last place are all kept.
     """
     order = F.xxhash64("doc_id")
-    kinds = [labels.where(F.col("quality") == kind).select("doc_id", "quality").distinct().orderBy(order).limit(LABELLED_SAMPLE) for kind in (1, 0)]
-    sample = stored(kinds[0].union(kinds[1]).groupBy(F.col("doc_id").cast("long").alias("id")).agg(F.min("quality").alias("quality")), "labelled")
+    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "quality").distinct()
+    kinds = [known.where(F.col("quality") == kind).orderBy(order).limit(LABELLED_SAMPLE) for kind in (1, 0)]
+    fold = F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(2)).cast("int")
+    sample = kinds[0].union(kinds[1]).groupBy(F.col("doc_id").alias("id")).agg(F.min("quality").cast("int").alias("quality"))
+    sample = F.broadcast(stored(sample.withColumn("fold", fold), "labelled"))
     texts = docs.select("doc_id", document_key().alias("id"), "text")
-    marked = texts.join(F.broadcast(sample), "id", "left").select("text", (F.coalesce("quality", F.lit(0)) == 1).alias("good"))
-    counts = marked.mapInArrow(_counts, "bucket long, n long, n_good long").groupBy("bucket").agg(F.sum("n"), F.sum("n_good")).toPandas().to_numpy(np.int64)
-    everything, good = np.ones(BUCKETS), np.ones(BUCKETS)
-    everything[counts[:, 0]] += counts[:, 1]
-    good[counts[:, 0]] += counts[:, 2]
-    weights = np.log(good / good.sum()) - np.log(everything / everything.sum())
-    scores = stored(texts.mapInArrow(_scorer(weights), "doc_id long, id long, log_weight double, key double"), "scores")
-    labelled = scores.join(F.broadcast(sample), "id").select("quality", "log_weight").toPandas().to_numpy(np.float64)
+    marked = texts.join(sample, "id", "left").select("text", F.when(F.col("quality") == 1, F.col("fold")).otherwise(2).alias("fold"))
+    parts = marked.mapInArrow(_counts, "bucket long, n_first long, n_second long, n long").groupBy("bucket").agg(F.sum("n_first"), F.sum("n_second"), F.sum("n")).toPandas().to_numpy(np.int64)
+    counts = np.zeros((3, BUCKETS))
+    counts[:, parts[:, 0]] = parts[:, 1:].T
+    weights = _log_ratio(counts[0] + counts[1], counts[2])
+    # The cut is fitted on documents that their model has not seen, as most have
+    # no label. A fold stands for both, so it is scaled to their size.
+    both = (counts[0] + counts[1]).sum()
+    unseen = np.stack([_log_ratio(good * both / max(good.sum(), 1), counts[2]) for good in counts[:2]])
+    labelled = texts.join(sample, "id").select("id", "text", "quality", "fold").mapInArrow(_unseen_scorer(unseen), "id long, quality int, log_weight double")
+    labelled = labelled.dropDuplicates(["id"]).select("quality", "log_weight").toPandas().to_numpy(np.float64)
     cut = _cut(labelled[labelled[:, 0] == 1, 1], labelled[labelled[:, 0] == 0, 1])
+    scores = stored(texts.mapInArrow(_scorer(weights), "doc_id long, id long, log_weight double, key double"), "scores")
     total, kept = scores.agg(F.count("*"), F.count_if(F.col("log_weight") >= F.lit(cut))).first()
     least = -np.inf
     if kept < total:
-        least = scores.agg(F.percentile_approx("key", F.lit(1 - kept / total), F.lit(1_000_000))).first()[0]
+        least = kth_largest(scores, "key", kept) if kept else np.inf
     return Selection(weights, least, scores)
 
 

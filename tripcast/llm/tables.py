@@ -50,3 +50,23 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, also where ``use`` needs it
     for every element of an array."""
     return F.transform(F.array(value), use)[0]
+
+
+def kth_largest(df: DataFrame, column: str, k: int, bins: int = 4_096) -> float:
+    """The ``k``-th largest of all finite values of ``column``, exactly.
+
+    Values are counted in ``bins`` equal parts of their range, and the part that
+    holds the answer is parted again until only one value is left. Every pass
+    sends the counts alone, whatever the number of rows."""
+    value = F.col(column)
+    low, high = df.agg(F.min(value), F.max(value)).first()
+    while low < high:
+        # Where the range is too narrow to part, its ends are parted from each other.
+        step = (high - low) / bins
+        place = F.least(F.floor((value - F.lit(low)) / F.lit(step)), F.lit(bins)) if step > 0 else (value > F.lit(low)).cast("long")
+        parts = df.where(value.between(low, high)).groupBy(place.alias("place")).agg(F.count("*"), F.min(value), F.max(value)).collect()
+        for _, count, low, high in sorted(parts, reverse=True):
+            if count >= k:
+                break
+            k -= count
+    return low
