@@ -8,14 +8,12 @@ because neighbours are of like size, the words taken come close to the target.
 
 A place in the row is the number of documents in earlier cells of the source
 plus the place within the cell. Cells are size classes, cut further into a
-number of parts that grows with the square root of the table, so neither the
-cells of a source nor the documents of a cell become too many for one task.
+fixed number of parts, so a source has some thousands of them at every size of
+the table, and even a very large source is ordered by many tasks.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +21,10 @@ from tripcast.llm.tables import bounded, read_table, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 MOST_COPIES = 3
+#: Parts of each size class of a source.
+PARTS = 128
+#: Most cells that are broadcast; beyond that they meet the documents by a shuffle.
+BROADCAST_CELLS = 1_000_000
 OFFSETS = 16
 
 
@@ -49,7 +51,7 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     return levels.select("source", "source_size", F.least(level * F.col("weight"), F.lit(float(MOST_COPIES)) * F.col("source_size")).alias("target"))
 
 
-def with_copies(rows: DataFrame, seed: int = 0) -> DataFrame:
+def with_copies(rows: DataFrame, seed: int = 0, broadcast_cells: int = BROADCAST_CELLS) -> DataFrame:
     """``rows`` (``id``, ``source``, ``size`` and any others) with
     ``source_size``, ``target`` and ``copies``, the times a row is taken.
 
@@ -59,9 +61,8 @@ def with_copies(rows: DataFrame, seed: int = 0) -> DataFrame:
     best, which matters where one document holds much of a small source.
     """
     sizes = rows.select("id", "source", "size")
-    parts = max(1, math.isqrt(sizes.count()) // 16)
     cell = ["source", "size_class", "part"]
-    cells = _in_cells(sizes, parts).groupBy(*cell).agg(F.count("*").alias("held"))
+    cells = _in_cells(sizes).groupBy(*cell).agg(F.count("*").alias("held"))
     earlier = Window.partitionBy("source").orderBy("size_class", "part").rowsBetween(Window.unboundedPreceding, -1)
     cells = cells.select(*cell, F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("before"))
     targets = source_targets(sizes).withColumnRenamed("source", "_source")
@@ -69,24 +70,24 @@ def with_copies(rows: DataFrame, seed: int = 0) -> DataFrame:
 
     # Offsets of twenty bits keep sums exact where a whole number of copies is expected.
     draws = [F.pmod(F.xxhash64("source", F.lit(seed), F.lit(n)), F.lit(1 << 20)) / F.lit(1 << 20) for n in range(OFFSETS)]
-    tried = _placed(sizes, cells, parts).groupBy("source", "target").agg(*[F.sum(F.col("size") * _copies(draw)).alias(f"taken{n}") for n, draw in enumerate(draws)])
+    tried = _placed(sizes, cells, broadcast_cells).groupBy("source", "target").agg(*[F.sum(F.col("size") * _copies(draw)).alias(f"taken{n}") for n, draw in enumerate(draws)])
     misses = F.array(*[F.struct(F.abs(F.col(f"taken{n}") - F.col("target")).alias("miss"), draw.alias("offset")) for n, draw in enumerate(draws)])
     chosen = tried.select(F.col("source").alias("_source"), F.array_min(misses)["offset"].alias("offset"))
     cells = stored(cells.join(chosen, F.col("source").eqNullSafe(F.col("_source"))).drop("_source"), "cells")
-    placed = _placed(rows, cells, parts).withColumn("copies", _copies(F.col("offset")).cast("int"))
+    placed = _placed(rows, cells, broadcast_cells).withColumn("copies", _copies(F.col("offset")).cast("int"))
     return placed.drop("size_class", "part", "place", "before", "offset")
 
 
-def _in_cells(rows: DataFrame, parts: int) -> DataFrame:
+def _in_cells(rows: DataFrame) -> DataFrame:
     rows = rows.withColumn("size_class", F.floor(4 * F.log2(F.col("size") + 1)).cast("int"))
-    return rows.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
+    return rows.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(PARTS)).cast("int"))
 
 
-def _placed(rows: DataFrame, cells: DataFrame, parts: int) -> DataFrame:
+def _placed(rows: DataFrame, cells: DataFrame, broadcast_cells: int) -> DataFrame:
     """``rows`` with the columns of their cell and their place within it."""
-    own = bounded(cells.withColumnsRenamed({c: f"_{c}" for c in ("source", "size_class", "part")}))
+    own = bounded(cells.withColumnsRenamed({c: f"_{c}" for c in ("source", "size_class", "part")}), broadcast_cells)
     within = Window.partitionBy("source", "size_class", "part").orderBy("size", "id")
-    placed = _in_cells(rows, parts).withColumn("place", F.row_number().over(within) - 1)
+    placed = _in_cells(rows).withColumn("place", F.row_number().over(within) - 1)
     same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("size_class") == F.col("_size_class")) & (F.col("part") == F.col("_part"))
     return placed.join(own, same).drop("_source", "_size_class", "_part")
 
