@@ -70,3 +70,14 @@ def token_counts(files: DataFrame, separator: int, width: int = 2, block_tokens:
     )
     each = each.where(F.col("d.end").isNotNull())
     return each.select("path", (F.col("before") + F.col("d.place")).alias("document"), (F.col("d.previous") + 1).alias("start"), (F.col("d.end") - F.col("d.previous") - 1).alias("n_tokens"))
+
+
+def named_counts(counts: DataFrame, contents: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_tokens`` for every document of ``token_counts``.
+
+    ``contents`` tells what the files hold, in any number of rows a file:
+    ``doc_ids`` in the order of the file, and the number of the ``first`` of them.
+    Ids may repeat or be null; each document has its own row."""
+    each = contents.select("path", "first", F.posexplode("doc_ids").alias("place", "doc_id"))
+    each = each.select("path", (F.col("first") + F.col("place")).alias("document"), "doc_id")
+    return counts.join(each, ["path", "document"]).select("doc_id", "n_tokens")
