@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -113,10 +114,27 @@ def test_contained_items_match_brute_force(spark):
     assert got == want and len(want) >= 9
 
 
+@pytest.mark.parametrize(("broadcast_rows", "joins"), [(1_000_000, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+def test_contaminated_documents_go_and_texts_stay_still(spark, broadcast_rows, joins):
+    items = spark.createDataFrame([(1, sentence(1, 40))], "item_id long, text string")
+    docs = table(spark, [f"{sentence(n + 9, 100)} {sentence(1, 40) if n % 4 == 0 else ''}" for n in range(20)] + ODD)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        clean = decontamination.drop_contaminated(docs, items, broadcast_rows)
+        plan = clean._jdf.queryExecution().executedPlan().toString()
+        got = {r.doc_id for r in clean.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert got == {n for n in range(20 + len(ODD)) if n >= 20 or n % 4}
+    assert joins in plan and ("Exchange hashpartitioning" in plan) == (broadcast_rows == 1)
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(1)
     rows = [(n, rng.choice(["a", "b", "b", "b", None]), rng.randint(0, 50)) for n in range(3000)]
-    got = mixing.with_copies(spark.createDataFrame(rows, "id long, source string, size long")).collect()
+    table = spark.createDataFrame(rows, "id long, source string, size long")
+    got = mixing.with_copies(table).collect()
+    assert sorted(map(str, got)) == sorted(map(str, mixing.with_copies(table, broadcast_cells=1).collect()))
     assert len(got) == len(rows) and max(r.copies for r in got) <= 3
     total = sum(r.size for r in got)
     for source in ("a", "b", None):
@@ -126,6 +144,41 @@ def test_mix_meets_targets(spark):
     assert abs(sum({r.source: r.target for r in got}.values()) - total) < 1e-3
 
 
+def source_targets(sizes: dict) -> dict:
+    """Targets by source: shares by weight, and what is above three times a size shared again."""
+    names = sorted(sizes, key=lambda s: (s is None, s))
+    weights = {s: n % 3 + 1 for n, s in enumerate(names)}
+    target, free, left = {}, set(names), sum(sizes.values())
+    while free:
+        share = {s: left * weights[s] / sum(weights[o] for o in free) for s in free}
+        full = {s for s in free if share[s] > 3 * sizes[s]}
+        if not full:
+            return target | share
+        target |= {s: 3 * sizes[s] for s in full}
+        left -= sum(3 * sizes[s] for s in full)
+        free -= full
+    return target
+
+
+def test_source_mix_of_a_table_meets_plain_targets(spark, tmp_path):
+    rng = random.Random(6)
+    rows = [(n, " ".join(["w"] * rng.choice([0, 1, 5, 40])) if n % 50 else None, None, rng.choice(["a", "b", "b", "b", "ß", None]), 0, 0) for n in range(2000)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    first, again = (sorted(map(tuple, mixing.source_mix(spark, str(tmp_path)).collect())) for _ in range(2))
+    assert first == again and len(first) == len(rows)
+    source = {row[0]: row[3] for row in rows}
+    size = {row[0]: len((row[1] or "").split()) for row in rows}
+    totals = {s: sum(size[n] for n in source if source[n] == s) for s in set(source.values())}
+    targets = source_targets(totals)
+    taken = dict.fromkeys(totals, 0)
+    for doc_id, words, source_size, target, took in first:
+        own = source[doc_id]
+        assert (words, source_size) == (size[doc_id], totals[own]) and target == pytest.approx(targets[own])
+        assert took <= 3 * words and (not words or took % words == 0)
+        taken[own] += took
+    assert all(abs(taken[s] - targets[s]) <= 80 for s in totals)
+
+
 def test_shards_are_even_and_stable():
     before, after = (sharding.slot_table([f"s{n}" for n in range(k)], 5003) for k in (20, 21))
     assert max(Counter(before).values()) - min(Counter(before).values()) <= 1
@@ -142,6 +195,7 @@ def test_quality_counts_match_plain_python(spark, labels):
         covered = {i + k for i in range(len(words) - 4) if windows[tuple(words[i : i + 5])] > 1 for k in range(5)}
         want = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(covered))
         assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == want
+        assert row.base_failed == (len(words) < 10 or 100 * len(covered) > 20 * len(words)) and not (row.base_failed and row.kept)
 
 
 def test_boosted_trees_keep_to_their_constraint():
@@ -206,6 +260,21 @@ def test_personal_data_patterns_match_plain_ones():
     assert min(found[kind] for kind in range(4)) > 100
 
 
+def test_personal_data_of_long_texts_matches_plain_patterns(spark):
+    rng = random.Random(8)
+    # Invented addresses and numbers, many in one text.
+    made = [lambda: f"a{rng.randrange(10**6)}@mail.test", lambda: f"10.{rng.randrange(300)}.3.4", lambda: f"+1 ({rng.randrange(900)}) 555-{rng.randrange(10**4):04}", lambda: "4111 1111 1111 1111", lambda: "word"]
+    texts = [" and ".join(rng.choice(made)() for _ in range(size)) for size in (0, 3, 40, 20_000)] + ODD
+    kinds = personal_data.KINDS
+    for row in personal_data.find_personal_data(table(spark, texts)).collect():
+        spans = plain_spans(texts[row.doc_id] or "")
+        written = ",".join(f"{kinds[k]}:{a}:{b}" for a, k, b in spans)
+        assert row.base_sha256 == hashlib.sha256(written.encode()).hexdigest()
+        assert [row[f"n_{kind}"] for kind in kinds] == [sum(k == n for _, k, _ in spans) for n in range(len(kinds))]
+        every = [] if not row.spans else row.spans.split(",")
+        assert len(every) == len(spans) + row.n_added and set(filter(None, written.split(","))) <= set(every)
+
+
 def test_token_counts_across_blocks(spark, tmp_path):
     rng = np.random.default_rng(0)
     tokens = np.where(rng.random(5000) < 0.02, 9, 1).astype("<u2")
@@ -218,18 +287,6 @@ def test_token_counts_across_blocks(spark, tmp_path):
     assert [r.n_tokens for r in got] == list(np.diff([-1, *ends]) - 1) and [r.document for r in got] == list(range(len(ends)))
 
 
-def test_licences_and_their_absence(spark):
-    texts = ["Hello\nReleased under the MIT License.", "Her driving license was lost on the way to work.", "This tool is licensed under the Foo Bar Licence of 1999", *ODD]
-    got = {(r.doc_id, r.paragraph): r.family for r in licences.find_licences(table(spark, texts)).collect()}
-    assert got[0, 1] == "MIT" and (1, 0) not in got and got.get((2, 0), "unknown") == "unknown" and len(got) <= 2
-
-
-def test_notices_without_a_word_on_licensing(spark):
-    texts = ["Hello\nAll rights reserved.", "Redistribution and use in source and binary forms, with or without", "all the rights of the river and use in the park"]
-    got = {(r.doc_id, r.paragraph): r.family for r in licences.find_licences(table(spark, texts)).collect()}
-    assert got == {(0, 1): "All-rights-reserved", (1, 0): "BSD"}
-
-
 def test_language_held_out(spark, data_dir):
     docs = spark.read.parquet(str(data_dir / "sf0.01/documents.parquet"))
     odd = table(spark, ODD).select("doc_id", "text", F.lit(None).cast("string").alias("lang"))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.llm.tables import document_key, let, read_table, stored
+from tripcast.llm.tables import bounded, document_key, let, read_table, stored
 
 SHINGLE = 5
 CONTAINMENT = 0.8
@@ -88,10 +88,11 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
     return shared.select("id", "item_id", (F.col("shared") / F.col("wanted")).alias("containment")).where(F.col("containment") >= containment)
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without those that contain an item."""
-    found = contained_items(docs, items).select(F.col("id").alias("_found")).distinct()
-    return docs.join(found, document_key() == F.col("_found"), "left_anti")
+def drop_contaminated(docs: DataFrame, items: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
+    """``docs`` without those that contain an item. Their ids are few, and up
+    to ``broadcast_rows`` of them go to the texts, which stay where they are."""
+    found = stored(contained_items(docs, items).select(F.col("id").alias("_found")).distinct(), "contaminated")
+    return docs.join(bounded(found, broadcast_rows), document_key() == F.col("_found"), "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

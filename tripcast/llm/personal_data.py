@@ -12,7 +12,9 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -143,10 +145,14 @@ def _added(texts: list[str], known: list[list[Span]], model: SkipChain) -> list[
     extra: list[list[Span]] = [[] for _ in texts]
     if tokens:
         chance = model.marginals(*_describe(tokens, texts))
+        begins = [[a for a, _, _ in spans] for spans in known]
+        reached = [list(accumulate((b for _, _, b in spans), max)) for spans in known]
         for n in np.flatnonzero(chance[:, 1:].max(axis=1) >= SURE):
             of, begin, end, _ = tokens[n]
             kind = int(chance[n, 1:].argmax())
-            if any(a < end and begin < b for a, _, b in known[of]):
+            # Of the spans that begin before the token ends, does one end after it begins?
+            before = bisect_left(begins[of], end)
+            if before and reached[of][before - 1] > begin:
                 continue
             if extra[of] and _continues(texts[of], extra[of][-1], kind, begin, end):
                 begin = extra[of].pop()[0]
