@@ -12,18 +12,66 @@ from dataclasses import dataclass
 
 import numpy as np
 
-#: Licence families and the usual wordings of their notices.
+#: Licence families and the usual wordings of their notices: short ones, the
+#: headers that source files carry, first sentences of full texts, and SPDX names.
 NOTICES = {
     "All-rights-reserved": ["All rights reserved"],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "Released under the Apache License 2.0", "SPDX-License-Identifier: Apache-2.0"],
-    "BSD": ["Released under the BSD License", "Licensed under the 3-clause BSD license", "Use of this source code is governed by a BSD-style license", "Redistribution and use in source and binary forms"],
-    "CC-BY": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC": ["Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-SA": ["Licensed under CC BY-SA 4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "GPL": ["This work is licensed under the GNU General Public License, version 3", "Released under the GNU GPL license, version 2 or later", "SPDX-License-Identifier: GPL-3.0-or-later"],
-    "LGPL": ["This library is licensed under the GNU Lesser General Public License, version 3", "Released under the GNU LGPL license"],
-    "MIT": ["Released under the MIT License", "Licensed under the MIT license", "SPDX-License-Identifier: MIT"],
-    "MPL-2.0": ["This file is licensed under the Mozilla Public License, version 2.0", "Released under the Mozilla Public License"],
+    "Apache-2.0": [
+        "Licensed under the Apache License, Version 2.0",
+        "Released under the Apache License 2.0",
+        "SPDX-License-Identifier: Apache-2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+    ],
+    "BSD": [
+        "Released under the BSD License",
+        "Licensed under the 3-clause BSD license",
+        "Use of this source code is governed by a BSD-style license",
+        "Redistribution and use in source and binary forms",
+        "SPDX-License-Identifier: BSD-3-Clause",
+        "SPDX-License-Identifier: BSD-2-Clause",
+    ],
+    "CC-BY": [
+        "Licensed under CC BY 4.0",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License",
+        "This work is available under a Creative Commons Attribution 4.0 International",
+        "SPDX-License-Identifier: CC-BY-4.0",
+    ],
+    "CC-BY-NC": [
+        "Licensed under CC BY-NC 4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+        "SPDX-License-Identifier: CC-BY-NC-4.0",
+    ],
+    "CC-BY-SA": [
+        "Licensed under CC BY-SA 4.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+        "SPDX-License-Identifier: CC-BY-SA-4.0",
+    ],
+    "GPL": [
+        "This work is licensed under the GNU General Public License, version 3",
+        "Released under the GNU GPL license, version 2 or later",
+        "SPDX-License-Identifier: GPL-3.0-or-later",
+        "SPDX-License-Identifier: GPL-2.0-only",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
+    "LGPL": [
+        "This library is licensed under the GNU Lesser General Public License, version 3",
+        "Released under the GNU LGPL license",
+        "SPDX-License-Identifier: LGPL-3.0-or-later",
+        "SPDX-License-Identifier: LGPL-2.1-only",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    ],
+    "MIT": [
+        "Released under the MIT License",
+        "Licensed under the MIT license",
+        "SPDX-License-Identifier: MIT",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+    ],
+    "MPL-2.0": [
+        "This file is licensed under the Mozilla Public License, version 2.0",
+        "Released under the Mozilla Public License",
+        "SPDX-License-Identifier: MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    ],
 }
 #: Texts with the words of notices that are none.
 NO_NOTICES = [
@@ -32,6 +80,8 @@ NO_NOTICES = [
 ]
 #: Most notices have a word with one of these stems, and one of an unknown family is only known by it.
 STEMS = r"licen[cs]"
+#: Share of a notice's n-grams that a paragraph must hold to confirm it.
+LEAST_OVERLAP = 0.7
 NONE = "none"
 UNKNOWN = "unknown"
 
@@ -41,11 +91,17 @@ def ngrams(text: str) -> set[str]:
     return {*words, *(f"{a} {b}" for a, b in zip(words, words[1:], strict=False))}
 
 
-def cues() -> str:
-    """A pattern that every confirmed notice matches: a stem, or a word pair of
-    a notice without one. Most n-grams of a notice always include a pair."""
-    pairs = {g for texts in NOTICES.values() for t in texts if not re.search(STEMS, t.lower()) for g in ngrams(t) if " " in g}
-    return "|".join([STEMS, *(rf"\b{g.replace(' ', '[^a-z0-9]+')}\b" for g in sorted(pairs))])
+def cue_words() -> list[str]:
+    """Words of which every confirmed notice without a stem has one.
+
+    A paragraph that holds ``LEAST_OVERLAP`` of a notice's n-grams holds one of
+    any others that are more than the rest. The longest are taken, as they are
+    rare elsewhere, and of each its longest word."""
+    found = set()
+    for text in (t for texts in NOTICES.values() for t in texts if not re.search(STEMS, t.lower())):
+        grams = sorted(ngrams(text), key=lambda g: (-len(g), g))
+        found.update(max(g.split(), key=len) for g in grams[: int((1 - LEAST_OVERLAP) * len(grams)) + 1])
+    return sorted(found)
 
 
 @dataclass

@@ -10,6 +10,7 @@ counting goes on; runs of the same phrase are added up later by whoever reads th
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ WORD_BITS = 21
 MOST_WORDS = (1 << WORD_BITS) - 1
 #: Entries at which a container bursts, and at which the trie gives up subtrees.
 BURST = 1 << 14
-MOST_ENTRIES = 1 << 20
+MOST_ENTRIES = 1 << 18
 
 _KEY_BITS = WORD_BITS * (LONGEST - 1)
 _KEY = (1 << _KEY_BITS) - 1
@@ -30,10 +31,6 @@ _KEY = (1 << _KEY_BITS) - 1
 class Container(dict):
     """Keys of following words and how often each was seen."""
 
-    def entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """No words before the keys, the keys, and their counts."""
-        return np.zeros((0, len(self)), np.int64), np.fromiter(self, np.int64, len(self)), np.fromiter(self.values(), np.int64, len(self))
-
 
 class Branch(dict):
     """Children by the number of the next word."""
@@ -42,6 +39,7 @@ class Branch(dict):
         """Count phrases ordered by ``words``; returns the entries that are new."""
         new = 0
         cuts = np.flatnonzero(np.append(True, words[1:] != words[:-1])) if len(words) else words
+        each_key, each_count = keys.tolist(), counts.tolist()
         for word, begin, end in zip(words[cuts].tolist(), cuts.tolist(), [*cuts[1:].tolist(), len(words)], strict=True):
             child = self.get(word)
             if isinstance(child, Branch):
@@ -51,32 +49,39 @@ class Branch(dict):
                 child = self[word] = Container()
             new -= len(child)
             known = child.get
-            for key, count in zip(keys[begin:end].tolist(), counts[begin:end].tolist(), strict=True):
+            for key, count in zip(each_key[begin:end], each_count[begin:end], strict=True):
                 child[key] = known(key, 0) + count
             new += len(child)
-            # A container of one key cannot be parted further.
             if len(child) > burst:
-                _, held, seen = child.entries()
+                _, held, seen = Branch({word: child}).entries()
                 order = np.argsort(held)
                 self[word] = Branch()
                 self[word].add(*_next_word(held[order]), seen[order], burst)
         return new
 
-    def entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def entries(self) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """The words that lead to each key, the keys, and their counts."""
-        found = []
+        flat = {word: child for word, child in self.items() if isinstance(child, Container)}
+        sizes = np.fromiter(map(len, flat.values()), np.int64, len(flat))
+        total = int(sizes.sum())
+        found = [([np.repeat(np.fromiter(flat, np.int64, len(flat)), sizes)], np.fromiter(chain.from_iterable(flat.values()), np.int64, total), np.fromiter(chain.from_iterable(c.values() for c in flat.values()), np.int64, total))]
         for word, child in self.items():
-            before, keys, counts = child.entries()
-            found.append((np.concatenate([np.full((1, len(keys)), word), before]), keys, counts))
+            if word not in flat:
+                before, keys, counts = child.entries()
+                found.append(([np.full(len(keys), word), *before], keys, counts))
         depth = max(len(before) for before, _, _ in found)
-        # Keys below a shallower container still hold the words that others have as branches.
+        # Keys of a shallower container still hold the words that others have as branches.
         level = []
         for before, keys, counts in found:
             while len(before) < depth:
                 word, keys = _next_word(keys)
-                before = np.concatenate([before, word[None]])
+                before = [*before, word]
             level.append((before, keys, counts))
-        return tuple(np.concatenate([part[n] for part in level], axis=-1) for n in range(3))
+        befores, keys, counts = zip(*level, strict=True)
+        return [np.concatenate(words) for words in zip(*befores, strict=True)], np.concatenate(keys), np.concatenate(counts)
+
+    def count(self) -> int:
+        return sum(len(child) if isinstance(child, Container) else child.count() for child in self.values())
 
 
 def _next_word(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,7 +122,7 @@ class PhraseTrie:
 
     def spill(self, keep: int) -> Iterator[pa.RecordBatch]:
         """Take subtrees out, the largest first, until at most ``keep`` entries remain."""
-        sizes = {word: len(child) if isinstance(child, Container) else len(child.entries()[1]) for word, child in self.root.items()} if self.size > keep else {}
+        sizes = {word: len(child) if isinstance(child, Container) else child.count() for word, child in self.root.items()} if self.size > keep else {}
         leaving = Branch()
         for word in sorted(sizes, key=sizes.get, reverse=True):
             if self.size <= keep:
@@ -130,10 +135,10 @@ class PhraseTrie:
     def _run(self, subtrees: Branch) -> pa.RecordBatch:
         """``group``, ``phrase``, ``n`` ordered by phrase."""
         before, keys, counts = subtrees.entries()
-        parts = list(before)
+        parts = before
         while len(parts) < LONGEST:
             word, keys = _next_word(keys)
-            parts.append(word)
+            parts = [*parts, word]
         words, groups = pa.array(self.words, pa.string()), pa.array(self.groups, pa.string())
         phrases = pc.binary_join_element_wise(*[words.take(pa.array(p)) for p in parts], " ", null_handling="skip")
         run = pa.RecordBatch.from_arrays([groups.take(pa.array(parts[0])), phrases, pa.array(counts)], ["group", "phrase", "n"])

@@ -2,10 +2,10 @@
 
 Phrases of up to four words are counted in every language. A phrase is no more
 frequent than its least frequent part, so the texts are read three times: for
-frequent words, for frequent pairs of them, and for the phrases made of such
-pairs alone. What is frequent is told to all tasks by a bitmap of fixed size;
-where two words share a bit, a rare one is counted in vain and never the other
-way round. The last pass counts in a trie (``phrase_trie``), and the runs that
+frequent words, for frequent pairs and triples of them, and for the phrases made
+of such parts alone. What is frequent is told to all tasks by bitmaps of fixed
+size; where two parts share a bit, a rare one is counted in vain and never the
+other way round. The last pass counts in a trie (``phrase_trie``), and the runs that
 it gives up meet by the first two words of their phrases.
 """
 
@@ -26,8 +26,10 @@ LEAST = 30
 BEST = 2_000
 #: A phrase goes if a longer one holds it in at least so many of 100 cases.
 COVERED = 80
-#: The bitmap of frequent words or pairs has two to this power bits.
-BITMAP_LOG = 27
+#: The bitmap of frequent words, or of pairs and triples, has two to this power bits.
+BITMAP_LOG = 26
+#: Bytes of text that are handled at once; their words take many times as much.
+BLOCK_BYTES = 1 << 20
 UNKNOWN_LANGUAGE = "und"
 
 _BREAK = np.zeros(256, dtype=bool)
@@ -56,6 +58,9 @@ class _Words:
     def pairs(self) -> np.ndarray:
         return mix(self.cells[:-1] * np.uint64(3) + self.cells[1:])
 
+    def triples(self) -> np.ndarray:
+        return mix(self.pairs()[:-1] * np.uint64(5) + self.cells[2:])
+
 
 def _among(bitmap: np.ndarray, cells: np.ndarray) -> np.ndarray:
     """Whether the bit of each cell is set."""
@@ -77,28 +82,29 @@ def _bitmap(cells: DataFrame, least: int) -> np.ndarray:
 def _blocks(batches: Batches) -> Iterator[tuple[pa.RecordBatch, _Words]]:
     for batch in batches:
         languages = batch.column("language").to_numpy().view(np.uint64)
-        for block in blocks(batch.column("text")):
+        for block in blocks(batch.column("text"), BLOCK_BYTES):
             yield batch, _Words(block, languages)
 
 
 def _cell_counts(frequent: np.ndarray | None) -> Callable[[Batches], Batches]:
-    """Count the cells of words, or of pairs of ``frequent`` words."""
+    """Count the cells of words, or of pairs and triples of ``frequent`` words."""
 
     def count(batches: Batches) -> Batches:
         for _, words in _blocks(batches):
             cells = words.cells
             if frequent is not None:
                 known = _among(frequent, cells)
-                cells = words.pairs()[words.joined & known[:-1] & known[1:]]
+                paired = words.joined & known[:-1] & known[1:]
+                cells = np.concatenate([words.pairs()[paired], words.triples()[paired[:-1] & paired[1:]]])
             found, n = np.unique(cells, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["cell", "n"])
 
     return count
 
 
-def _phrase_counts(frequent: np.ndarray, pairs: np.ndarray) -> Callable[[Batches], Batches]:
+def _phrase_counts(frequent: np.ndarray, sequences: np.ndarray) -> Callable[[Batches], Batches]:
     """Count all words of each language, as the empty phrase, and all phrases
-    whose words and pairs may be frequent."""
+    whose words, pairs and triples may be frequent."""
 
     def count(batches: Batches) -> Batches:
         trie, totals = PhraseTrie(), {}
@@ -118,15 +124,19 @@ def _phrase_counts(frequent: np.ndarray, pairs: np.ndarray) -> Callable[[Batches
                     trie.number(cell, words.data[words.starts[at] : words.ends[at]].tobytes().decode(), names[first + int(words.owner[at])].as_py())
             numbers = np.zeros(len(words.cells) + LONGEST, np.int64)
             numbers[known] = np.array([trie.numbers[c] for c in cells.tolist()], np.int64)[place]
-            linked = np.zeros(len(numbers), dtype=bool)
-            if len(words.cells):
-                linked[: len(words.joined)] = words.joined & (numbers[: len(words.joined)] > 0) & (numbers[1 : len(words.cells)] > 0)
-                linked[: len(words.joined)] &= _among(pairs, words.pairs())
+            # Whether the pair, and the triple, that begins at a word may be frequent.
+            paired, tripled = np.zeros((2, len(numbers)), dtype=bool)
+            if len(words.joined):
+                paired[: len(words.joined)] = words.joined & (numbers[: len(words.joined)] > 0) & (numbers[1 : len(words.cells)] > 0) & _among(sequences, words.pairs())
+                tripled[: len(words.joined) - 1] = _among(sequences, words.triples())
             # Phrases of one word, then those that one more word can follow, and so on.
             begin, following = known, [np.zeros(len(known), np.int64)]
             for length in range(1, LONGEST + 1):
                 trie.add(numbers[begin], packed(following))
-                begin = begin[linked[begin + length - 1]]
+                goes_on = paired[begin + length - 1]
+                if length > 1:
+                    goes_on &= tripled[begin + length - 2]
+                begin = begin[goes_on]
                 following = [numbers[begin + k] for k in range(1, length + 1)]
             if trie.size > trie.most_entries:
                 yield from trie.spill(trie.most_entries // 2)
@@ -142,8 +152,8 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
     lang = F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE))
     texts = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("language"), "text")
     words = _bitmap(texts.mapInArrow(_cell_counts(None), "cell long, n long"), least)
-    pairs = _bitmap(texts.mapInArrow(_cell_counts(words), "cell long, n long"), least)
-    runs = texts.mapInArrow(_phrase_counts(words, pairs), "group string, phrase string, n long").withColumnRenamed("group", "lang")
+    sequences = _bitmap(texts.mapInArrow(_cell_counts(words), "cell long, n long"), least)
+    runs = texts.mapInArrow(_phrase_counts(words, sequences), "group string, phrase string, n long").withColumnRenamed("group", "lang")
     merged = runs.withColumn("prefix", F.substring_index("phrase", " ", 2)).repartition("lang", "prefix").groupBy("lang", "prefix", "phrase").agg(F.sum("n").alias("n"))
     return merged.where(F.col("n") >= least).select("lang", "phrase", "n")
 
