@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same_rows, duckdb_rows
-from tripcast.plans import load_jobs, trip_jobs, upkeep_jobs, weather_jobs
+from tripcast.plans import load_jobs, planning_jobs, trip_jobs, upkeep_jobs, weather_jobs
 
 CASES = {
     "tips_by_distance": (trip_jobs.tips_by_distance, trip_jobs.TIPS_BY_DISTANCE_SQL),
@@ -60,6 +60,8 @@ CASES = {
     "trips_in_progress": (trip_jobs.trips_in_progress, trip_jobs.TRIPS_IN_PROGRESS_SQL),
     "incremental_mart_refresh": (upkeep_jobs.incremental_mart_refresh, upkeep_jobs.INCREMENTAL_MART_REFRESH_SQL),
     "weather_as_known_at": (upkeep_jobs.weather_as_known_at, upkeep_jobs.WEATHER_AS_KNOWN_AT_SQL),
+    "expected_journey_times": (planning_jobs.expected_journey_times, planning_jobs.EXPECTED_JOURNEY_TIMES_SQL),
+    "revenue_after_refunds": (planning_jobs.revenue_after_refunds, planning_jobs.REVENUE_AFTER_REFUNDS_SQL),
     "pending_months": (load_jobs.pending_months, load_jobs.PENDING_MONTHS_SQL),
     "heavy_hitter_zones_approx": (trip_jobs.heavy_hitter_zones_approx, trip_jobs.HEAVY_HITTER_ZONES_APPROX_SQL),
     "trip_file_ingest": (load_jobs.trip_file_ingest, load_jobs.TRIP_FILE_INGEST_SQL),

@@ -26,6 +26,9 @@ SHORT_BUCKET, SHORT_LIMIT = "0-2km", 2
 MEDIUM_BUCKET, MEDIUM_LIMIT = "2-5km", 5
 LONG_BUCKET = ">5km"
 
+# Zone ids that stand for unknown places.
+UNKNOWN_ZONES = (264, 265)
+
 # Trips must last strictly between these bounds, in minutes.
 MIN_DURATION_MINUTES = 0
 MAX_DURATION_MINUTES = 300

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripcast.operators.enrich import trip_enriched
 from tripcast.operators.marts import high_value_customers
@@ -17,6 +18,12 @@ def fact(spark: SparkSession, root: str) -> DataFrame:
     return clean_trips(*read_trip_sources(spark, root))
 
 
+def period_range(raw: list[DataFrame]) -> tuple[str, str]:
+    """The earliest and the latest source period of both raw formats."""
+    period = "source_period"
+    return raw[0].select(period).union(raw[1].select(period)).agg(F.min(period), F.max(period)).first()
+
+
 def snapshots(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, WEATHER_SNAPSHOTS)
 

@@ -22,15 +22,11 @@ from tripcast.sources import sinks
 from tripcast.sources.tables import read_trip_sources
 
 
-def _periods(raw: list[DataFrame]) -> tuple[str, str]:
-    return raw[0].select(PERIOD).union(raw[1].select(PERIOD)).agg(F.min(PERIOD), F.max(PERIOD)).first()
-
-
 def incremental_mart_refresh(spark: SparkSession, root: str, period: str | None = None, store: str | None = None) -> DataFrame:
     """Take ``period``, the latest if not given, into the hourly summary and the
     high-value zones without reading other periods' trips, and return both marts."""
     raw = read_trip_sources(spark, root)
-    period = period or _periods(raw)[1]
+    period = period or inputs.period_range(raw)[1]
     if store is None:
         store = work_dir(spark, "mart-upkeep")
         store_trip_totals([df.where(F.col(PERIOD) != period) for df in raw], f"{store}/trip_totals")
@@ -43,7 +39,7 @@ def duration_quantiles_any_range(
     """Usual and long trip durations per pickup zone from period ``first`` to
     ``last``, by default all, from the summaries under ``store``."""
     raw = read_trip_sources(spark, root)
-    earliest, latest = _periods(raw)
+    earliest, latest = inputs.period_range(raw)
     if store is None:
         store = work_dir(spark, "duration-summaries")
         refresh_duration_summaries(raw, store)
