@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tripcast.llm.phrase_trie import PhraseTrie, packed
+from tripcast.llm.phrase_trie import RUN_ENTRIES, PhraseTrie, packed
 from tripcast.llm.phrases import collocations
 
 
@@ -77,3 +77,13 @@ def test_trie_counts_survive_bursts_and_spills(burst, most_entries):
         for phrase, n in zip(run.column("phrase").to_pylist(), run.column("n").to_pylist(), strict=True):
             got[phrase] += n
     assert got == want and trie.size == 0 and isinstance(runs[0], pa.RecordBatch)
+
+
+def test_a_full_trie_leaves_in_small_runs():
+    trie = PhraseTrie()
+    for cell in range(400):
+        trie.number(cell, f"w{cell}", "g")
+    first, second = np.divmod(np.arange(400 * 400), 400)
+    trie.add(first + 1, packed([second + 1]))
+    runs = [run.num_rows for run in trie.spill(0)]
+    assert sum(runs) == 400 * 400 and max(runs) < RUN_ENTRIES + 400

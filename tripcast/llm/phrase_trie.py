@@ -23,6 +23,8 @@ MOST_WORDS = (1 << WORD_BITS) - 1
 #: Entries at which a container bursts, and at which the trie gives up subtrees.
 BURST = 1 << 14
 MOST_ENTRIES = 1 << 20
+#: Entries that leave as one run, so that a small part of the trie is held twice.
+RUN_ENTRIES = 1 << 16
 
 _KEY_BITS = WORD_BITS * (LONGEST - 1)
 _KEY = (1 << _KEY_BITS) - 1
@@ -31,6 +33,8 @@ _KEY = (1 << _KEY_BITS) - 1
 class Container(dict):
     """Keys of following words and how often each was seen."""
 
+    __slots__ = ()
+
 
 class Branch(dict):
     """Children by the number of the next word."""
@@ -123,23 +127,28 @@ class PhraseTrie:
     def spill(self, keep: int) -> Iterator[pa.RecordBatch]:
         """Take subtrees out, the largest first, until at most ``keep`` entries remain."""
         sizes = {word: len(child) if isinstance(child, Container) else child.count() for word, child in self.root.items()} if self.size > keep else {}
-        leaving = Branch()
+        words, groups = (pa.array(names, pa.string()) for names in (self.words, self.groups)) if sizes else (None, None)
+        leaving, entries = Branch(), 0
         for word in sorted(sizes, key=sizes.get, reverse=True):
             if self.size <= keep:
                 break
             leaving[word] = self.root.pop(word)
             self.size -= sizes[word]
+            entries += sizes[word]
+            if entries >= RUN_ENTRIES:
+                yield _run(leaving, words, groups)
+                leaving, entries = Branch(), 0
         if leaving:
-            yield self._run(leaving)
-
-    def _run(self, subtrees: Branch) -> pa.RecordBatch:
-        """``group``, ``phrase``, ``n`` ordered by phrase."""
-        before, keys, counts = subtrees.entries()
-        parts = before
-        while len(parts) < LONGEST:
-            word, keys = _next_word(keys)
-            parts = [*parts, word]
-        words, groups = pa.array(self.words, pa.string()), pa.array(self.groups, pa.string())
-        phrases = pc.binary_join_element_wise(*[words.take(pa.array(p)) for p in parts], " ", null_handling="skip")
-        run = pa.RecordBatch.from_arrays([groups.take(pa.array(parts[0])), phrases, pa.array(counts)], ["group", "phrase", "n"])
-        return run.sort_by([("group", "ascending"), ("phrase", "ascending")])
+            yield _run(leaving, words, groups)
+
+
+def _run(subtrees: Branch, words: pa.Array, groups: pa.Array) -> pa.RecordBatch:
+    """``group``, ``phrase``, ``n`` ordered by phrase."""
+    before, keys, counts = subtrees.entries()
+    parts = before
+    while len(parts) < LONGEST:
+        word, keys = _next_word(keys)
+        parts = [*parts, word]
+    phrases = pc.binary_join_element_wise(*[words.take(pa.array(p)) for p in parts], " ", null_handling="skip")
+    run = pa.RecordBatch.from_arrays([groups.take(pa.array(parts[0])), phrases, pa.array(counts)], ["group", "phrase", "n"])
+    return run.sort_by([("group", "ascending"), ("phrase", "ascending")])

@@ -1,17 +1,19 @@
 """Collocations: phrases whose parts stand together more often than apart.
 
 Phrases of up to four words are counted in every language. A phrase is no more
-frequent than its least frequent part, so the texts are read three times: for
-frequent words, for frequent pairs and triples of them, and for the phrases made
-of such parts alone. What is frequent is told to all tasks by bitmaps of fixed
-size; where two parts share a bit, a rare one is counted in vain and never the
-other way round. The last pass counts in a trie (``phrase_trie``), and the runs that
-it gives up meet by the first two words of their phrases.
+frequent than its least frequent part, so the texts are read four times: for
+frequent words, for frequent pairs of them, for frequent triples of such pairs,
+and for the phrases made of such parts alone. What is frequent is told to all
+tasks by bitmaps of fixed size; where two parts share a bit, a rare one is counted
+in vain and never the other way round. The last pass counts in a trie
+(``phrase_trie``), and the runs that it gives up meet by the first two words of
+their phrases.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from sys import intern
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,11 @@ BEST = 2_000
 COVERED = 80
 #: The bitmap of frequent words, or of pairs and triples, has two to this power bits.
 BITMAP_LOG = 26
+#: Bits of a counted cell. Fewer take less room on their way; words that share a cell are
+#: counted as one, which can only make a rare one look frequent.
+CELL_BITS = 40
+#: Cells that a task holds before it adds up equal ones and passes them on.
+MOST_CELLS = 1 << 20
 #: Bytes of text that are handled at once; their words take many times as much.
 BLOCK_BYTES = 1 << 20
 UNKNOWN_LANGUAGE = "und"
@@ -69,9 +76,12 @@ def _among(bitmap: np.ndarray, cells: np.ndarray) -> np.ndarray:
 
 
 def _bitmap(cells: DataFrame, least: int) -> np.ndarray:
-    """The bitmap of cells that were counted at least ``least`` times."""
-    frequent = cells.groupBy("cell").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    bit = F.shiftrightunsigned("cell", 64 - BITMAP_LOG)
+    """The bitmap of cells that were counted at least ``least`` times.
+
+    Most cells are rare and seen by one task alone, so they are moved first and added up
+    after: adding them up on both sides would fill each task's memory for little."""
+    frequent = cells.repartition("cell").groupBy("cell").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    bit = F.shiftrightunsigned("cell", CELL_BITS - BITMAP_LOG)
     parts = frequent.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(bit, F.lit(64)).cast("int"))).alias("bits"))
     found = parts.toPandas()
     bitmap = np.zeros(1 << (BITMAP_LOG - 6), np.uint64)
@@ -86,18 +96,34 @@ def _blocks(batches: Batches) -> Iterator[tuple[pa.RecordBatch, _Words]]:
             yield batch, _Words(block, languages)
 
 
-def _cell_counts(frequent: np.ndarray | None) -> Callable[[Batches], Batches]:
-    """Count the cells of words, or of pairs and triples of ``frequent`` words."""
+def _sums(cells: list[np.ndarray]) -> pa.RecordBatch:
+    found, n = np.unique(np.concatenate(cells) >> np.uint64(64 - CELL_BITS), return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["cell", "n"])
+
+
+def _cell_counts(words_known: np.ndarray | None = None, pairs_known: np.ndarray | None = None) -> Callable[[Batches], Batches]:
+    """Count the cells of words, or of pairs of frequent words, or of triples of frequent pairs."""
+
+    def chosen(words: _Words) -> np.ndarray:
+        if words_known is None:
+            return words.cells
+        known = _among(words_known, words.cells)
+        pairs, paired = words.pairs(), words.joined & known[:-1] & known[1:]
+        if pairs_known is None:
+            return pairs[paired]
+        paired &= _among(pairs_known, pairs)
+        return words.triples()[paired[:-1] & paired[1:]]
 
     def count(batches: Batches) -> Batches:
+        held, size = [], 0
         for _, words in _blocks(batches):
-            cells = words.cells
-            if frequent is not None:
-                known = _among(frequent, cells)
-                paired = words.joined & known[:-1] & known[1:]
-                cells = np.concatenate([words.pairs()[paired], words.triples()[paired[:-1] & paired[1:]]])
-            found, n = np.unique(cells, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["cell", "n"])
+            held.append(chosen(words))
+            size += len(held[-1])
+            if size >= MOST_CELLS:
+                yield _sums(held)
+                held, size = [], 0
+        if held:
+            yield _sums(held)
 
     return count
 
@@ -109,10 +135,9 @@ def _phrase_counts(frequent: np.ndarray, sequences: np.ndarray) -> Callable[[Bat
     def count(batches: Batches) -> Batches:
         trie, totals = PhraseTrie(), {}
         for batch, words in _blocks(batches):
-            names = batch.column("lang")
-            first = words.block.first
-            for text, n in enumerate(np.bincount(words.owner, minlength=words.block.size).tolist()):
-                name = names[first + text].as_py()
+            # One text object for each language, however many words refer to it.
+            names = [intern(name) for name in batch.column("lang").slice(words.block.first, words.block.size).to_pylist()]
+            for name, n in zip(names, np.bincount(words.owner, minlength=words.block.size).tolist(), strict=True):
                 totals[name] = totals.get(name, 0) + n
             known = np.flatnonzero(_among(frequent, words.cells))
             cells, example, place = np.unique(words.cells[known], return_index=True, return_inverse=True)
@@ -121,7 +146,7 @@ def _phrase_counts(frequent: np.ndarray, sequences: np.ndarray) -> Callable[[Bat
                 trie.clear()
             for cell, at in zip(cells.tolist(), known[example].tolist(), strict=True):
                 if cell not in trie.numbers:
-                    trie.number(cell, words.data[words.starts[at] : words.ends[at]].tobytes().decode(), names[first + int(words.owner[at])].as_py())
+                    trie.number(cell, words.data[words.starts[at] : words.ends[at]].tobytes().decode(), names[words.owner[at]])
             numbers = np.zeros(len(words.cells) + LONGEST, np.int64)
             numbers[known] = np.array([trie.numbers[c] for c in cells.tolist()], np.int64)[place]
             # Whether the pair, and the triple, that begins at a word may be frequent.
@@ -151,8 +176,9 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
     occur at least ``least`` times; the empty phrase counts all words."""
     lang = F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE))
     texts = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("language"), "text")
-    words = _bitmap(texts.mapInArrow(_cell_counts(None), "cell long, n long"), least)
-    sequences = _bitmap(texts.mapInArrow(_cell_counts(words), "cell long, n long"), least)
+    words = _bitmap(texts.mapInArrow(_cell_counts(), "cell long, n long"), least)
+    pairs = _bitmap(texts.mapInArrow(_cell_counts(words), "cell long, n long"), least)
+    sequences = pairs | _bitmap(texts.mapInArrow(_cell_counts(words, pairs), "cell long, n long"), least)
     runs = texts.mapInArrow(_phrase_counts(words, sequences), "group string, phrase string, n long").withColumnRenamed("group", "lang")
     merged = runs.withColumn("prefix", F.substring_index("phrase", " ", 2)).repartition("lang", "prefix").groupBy("lang", "prefix", "phrase").agg(F.sum("n").alias("n"))
     return merged.where(F.col("n") >= least).select("lang", "phrase", "n")
