@@ -18,7 +18,7 @@ from tripcast.operators.keys import assign_sequence_ids
 from tripcast.operators.trips import clean_trips
 from tripcast.plans import dimension, facts, load_jobs
 from tripcast.plans.marts import build_marts
-from tripcast.sources import objects, payloads
+from tripcast.sources import objects, payloads, sinks
 from tripcast.sources.landing import month_manifest, pending_months
 
 UTC = dt.timezone.utc
@@ -407,3 +407,11 @@ def test_catch_up_lands_missed_hours_and_reloads_their_days(spark):
     assert [r.reason for r in spark.read.parquet(f"{target}/payload_quarantine").collect()] == ["http_error"]
     early = load_jobs.weather_refresh_catch_up(spark, root, until=dt.datetime(2025, 11, 1, 22))
     assert early.count() == 0 and early.columns == got.columns
+
+
+def test_partitioned_write_does_not_sort_the_rows(spark):
+    path = _tmp()
+    spark.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    sinks.replace_partitions(spark.range(60).selectExpr("id", "cast(id % 3 AS string) AS source_period"), path, "source_period")
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 0
+    assert {(r.source_period, r["count"]) for r in spark.read.parquet(path).groupBy("source_period").count().collect()} == {(0, 20), (1, 20), (2, 20)}
