@@ -139,3 +139,12 @@ def test_payload_stream_lands_each_fetch_once(spark):
     objects = spark.read.text(f"{run}/objects/nyc/2026/02/28/*.json")
     assert objects.count() == 2
     assert objects.where(F.col("value").contains('"b":2')).count() == 1
+
+
+def test_trip_load_keeps_months_open_side_by_side(spark, tmp_path):
+    spark.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    rows.trips(spark, [rows.trip(source_period=m) for m in ("2025-02", "2025-01", "2025-02")]).write.parquet(f"{tmp_path}/landing/drop")
+    source = streams.trip_file_stream(spark, f"{tmp_path}/landing/*")
+    streams.run_until_idle(streams.start_trip_load(source, f"{tmp_path}/fact", f"{tmp_path}/checkpoint"))
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 1
+    assert spark.read.parquet(f"{tmp_path}/fact").count() == 3

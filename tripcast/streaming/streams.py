@@ -70,6 +70,7 @@ def start_trip_load(
 ) -> StreamingQuery:
     """Clean raw trip files as they land and append them to the fact table,
     partitioned by source period."""
+    sinks.write_unsorted(raw_trips.sparkSession)
     writer = (
         clean_trips(raw_trips)
         .writeStream.format("parquet")
