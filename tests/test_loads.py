@@ -415,3 +415,13 @@ def test_partitioned_write_does_not_sort_the_rows(spark):
     sinks.replace_partitions(spark.range(60).selectExpr("id", "cast(id % 3 AS string) AS source_period"), path, "source_period")
     assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 0
     assert {(r.source_period, r["count"]) for r in spark.read.parquet(path).groupBy("source_period").count().collect()} == {(0, 20), (1, 20), (2, 20)}
+
+
+def test_audit_moves_only_rows_of_changed_parts(spark):
+    # The second row differs from its earlier self only in where the null stands.
+    old = [(n, None, "2025-01") for n in range(500)]
+    new = [*old[:7], (None, 7, "2025-01"), *old[8:], old[3]]
+    before, after = (spark.createDataFrame(t, "a int, b int, source_period string") for t in (old, new))
+    changes = facts._changed_rows(before, after, before.columns)
+    assert {tuple(r) for r in changes.collect()} == {(7, None, "2025-01", 1, 0), (None, 7, "2025-01", 0, 1), (3, None, "2025-01", 1, 2)}
+    assert facts._changed_rows(before, before.repartition(3), before.columns).count() == 0

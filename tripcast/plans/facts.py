@@ -22,6 +22,8 @@ from tripcast.sources import sinks
 from tripcast.sources.landing import month_manifest, pending_months
 
 PARTITION = "source_period"
+#: Parts of the fact table whose sums are compared after a reload.
+AUDIT_PARTS = 1 << 14
 
 log = logging.getLogger(__name__)
 
@@ -82,6 +84,29 @@ def load_missing_periods(raw_frames: list[DataFrame], start: str, end: str, fact
     return sinks.read_or_empty(spark, fact_path, schemas.FACT_TRIPS).select(*schemas.FACT_COLUMNS)
 
 
+def _changed_rows(before: DataFrame, after: DataFrame, columns: list[str]) -> DataFrame:
+    """Each row that ``before`` and ``after`` hold in different numbers, with its copies in both.
+
+    Rows are dealt into parts by a hash, and every part is summed up in both
+    tables. Only rows of parts whose sums differ are then moved and compared
+    whole, so a table without changes stays where it is.
+    """
+    # Hashes skip nulls, so the places of the nulls are hashed too.
+    hashed = [F.xxhash64(F.lit(salt), *columns, *[F.isnull(c) for c in columns]) for salt in (0, 1)]
+    both = before.select(*columns, F.lit(-1).alias("sign")).union(after.select(*columns, F.lit(1).alias("sign")))
+    both = both.withColumn("part", F.pmod(hashed[0], F.lit(AUDIT_PARTS)))
+    # Halves of a hash, so that sums over billions of rows fit 64 bits.
+    halves = both.select("part", "sign", F.shiftright(hashed[0], 32).alias("a"), hashed[1].alias("h")).select(
+        "part", "sign", "a", F.shiftright("h", 32).alias("b"), F.col("h").bitwiseAND(F.lit(0xFFFFFFFF)).alias("c")
+    )
+    sums = halves.groupBy("part").agg(F.sum("sign").alias("n"), *[F.sum(F.col(h) * F.col("sign")).alias(h) for h in "abc"])
+    differing = both.join(F.broadcast(sums.where("n <> 0 OR a <> 0 OR b <> 0 OR c <> 0").select("part")), "part", "left_semi")
+    copies = differing.repartition(*columns).groupBy(*columns).agg(
+        F.count_if(F.col("sign") < 0).alias("copies_before"), F.count_if(F.col("sign") > 0).alias("copies_after")
+    )
+    return copies.where("copies_before <> copies_after")
+
+
 def audit_reload(raw_frames: list[DataFrame], fact_path: str, audit_path: str) -> DataFrame:
     """Load every period of the raw trips again and compare the stored rows
     before and after, repeats counted and load times left aside.
@@ -93,14 +118,11 @@ def audit_reload(raw_frames: list[DataFrame], fact_path: str, audit_path: str) -
     from tripcast import schemas
 
     spark = raw_frames[0].sparkSession
+    sinks.write_unsorted(spark)
     read_fact(spark, fact_path).write.partitionBy(PARTITION).parquet(f"{audit_path}/before")
     before, after = read_fact(spark, f"{audit_path}/before"), backfill_trips(raw_frames, fact_path)
     compared = [c for c in schemas.FACT_COLUMNS if c != "ingested_at"]
-    both = before.select(*compared, F.lit(1).alias("old"), F.lit(0).alias("new")).union(
-        after.select(*compared, F.lit(0).alias("old"), F.lit(1).alias("new"))
-    )
-    copies = both.groupBy(*compared).agg(F.sum("old").alias("copies_before"), F.sum("new").alias("copies_after"))
-    changes = copies.where("copies_before <> copies_after")
+    changes = _changed_rows(before, after, compared)
     changes.write.parquet(f"{audit_path}/changes")
     moved = F.col("copies_after") - F.col("copies_before")
     changed = spark.read.schema(changes.schema).parquet(f"{audit_path}/changes").groupBy(PARTITION).agg(
