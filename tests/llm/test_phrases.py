@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tripcast.llm import phrases as counting
 from tripcast.llm.phrase_trie import RUN_ENTRIES, PhraseTrie, packed
 from tripcast.llm.phrases import collocations
 
@@ -87,3 +88,32 @@ def test_a_full_trie_leaves_in_small_runs():
     trie.add(first + 1, packed([second + 1]))
     runs = [run.num_rows for run in trie.spill(0)]
     assert sum(runs) == 400 * 400 and max(runs) < RUN_ENTRIES + 400
+
+
+def test_counts_leave_a_task_in_few_bytes():
+    # Words made up for the test.
+    texts = [" ".join(f"w{n}" for n in range(begin, begin + 1000)) for begin in range(0, 200_000, 1000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts), pa.array([7] * len(texts), pa.int64())], ["text", "language"])
+    sent = [row for counted in counting._cell_counts(8)(iter([batch])) for row in counted.to_pylist()]
+    assert sum(row["size"] for row in sent) == 200_000 and {row["part"] for row in sent} == set(range(8))
+    assert sum(len(pa.compress(row["steps"] + row["n"], "lz4", asbytes=True)) for row in sent) < 5 * 200_000
+
+
+@pytest.mark.parametrize("numbers", [[0], [0, 255, 256], [2**63 + 1, 0, 5]])
+def test_packed_numbers_come_back(numbers):
+    numbers = np.array(numbers, np.uint64)
+    assert counting._unpacked(counting._packed(numbers), len(numbers)).tolist() == numbers.tolist()
+
+
+def test_phrases_of_many_tasks_are_added_up_part_by_part(monkeypatch):
+    monkeypatch.setattr(counting, "MOST_PHRASES", 20)
+    rng, want, parts = random.Random(1), Counter(), {}
+    for _ in range(30):
+        run = {(rng.choice(["de", "en"]), " ".join(rng.choices(["a", "b", "é"], k=rng.randint(1, 4)))): rng.randint(1, 300) for _ in range(25)}
+        want.update(run)
+        langs, phrases, n = zip(*((*key, n) for key, n in sorted(run.items())), strict=True)
+        sent = counting._parcels(pa.RecordBatch.from_arrays([pa.array(langs), pa.array(phrases), pa.array(n)], ["group", "phrase", "n"]), 5)
+        for row in range(sent.num_rows):
+            parts.setdefault(sent.column("part")[row].as_py(), []).append(sent.slice(row, 1))
+    got = [tuple(row.values()) for part in parts.values() for found in counting._frequent_texts(500)(iter(part)) for row in found.to_pylist()]
+    assert sorted(got) == sorted((*key, n) for key, n in want.items() if n >= 500) and len(parts) > 1

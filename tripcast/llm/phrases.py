@@ -8,6 +8,10 @@ tasks by bitmaps of fixed size; where two parts share a bit, a rare one is count
 in vain and never the other way round. The last pass counts in a trie
 (``phrase_trie``), and the runs that it gives up meet by the first two words of
 their phrases.
+
+Most of what the passes send is counted a few times by each task. So a task cuts its
+sorted counts into parts and sends each part as a whole: neighbours differ little, and
+take a fraction of the room that a row of their own would.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from sys import intern
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +42,10 @@ CELL_BITS = 40
 MOST_CELLS = 1 << 20
 #: Bytes of text that are handled at once; their words take many times as much.
 BLOCK_BYTES = 1 << 20
+#: Parts of all counts for each shuffle partition, so that partitions are of like size.
+PARTS_EACH = 4
+#: Phrases that wait to be added up with those of other tasks.
+MOST_PHRASES = 1 << 20
 UNKNOWN_LANGUAGE = "und"
 
 _BREAK = np.zeros(256, dtype=bool)
@@ -75,17 +84,54 @@ def _among(bitmap: np.ndarray, cells: np.ndarray) -> np.ndarray:
     return (bitmap[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _bitmap(cells: DataFrame, least: int) -> np.ndarray:
-    """The bitmap of cells that were counted at least ``least`` times.
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers from 0 up as bytes: the lowest bytes of all, then the next, as far as any
+    number needs them. High bytes are mostly equal, and so take no room when compressed."""
+    width = max(1, (int(numbers.max()).bit_length() + 7) // 8)
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _unpacked(data: bytes, size: int) -> np.ndarray:
+    numbers = np.zeros((size, 8), np.uint8)
+    numbers[:, : len(data) // size] = np.frombuffer(data, np.uint8).reshape(-1, size).T
+    return numbers.view("<u8").ravel()
+
+
+def _met(parts: DataFrame, partitions: int, add_up: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """What all tasks counted of each part, added up in one place."""
+    return parts.repartition(partitions, "part").mapInArrow(add_up, schema)
+
+
+def _frequent_bits(least: int) -> Callable[[Batches], Batches]:
+    """Add up cells, and set the bits of those that were counted at least ``least`` times."""
+
+    def add_up(batches: Batches) -> Batches:
+        cells, counts = [], []
+        for batch in batches:
+            for size, first, steps, n in zip(*(batch.column(c).to_pylist() for c in ("size", "first", "steps", "n")), strict=True):
+                cells.append(np.cumsum(_unpacked(steps, size)) + np.uint64(first))
+                counts.append(_unpacked(n, size).astype(np.uint32))
+        if not cells:
+            return
+        cells, counts = np.concatenate(cells), np.concatenate(counts)
+        order = np.argsort(cells)
+        cells = cells[order]
+        begin = np.flatnonzero(np.append(True, cells[1:] != cells[:-1]))
+        bit = cells[begin][np.add.reduceat(counts[order], begin, dtype=np.int64) >= least] >> np.uint64(CELL_BITS - BITMAP_LOG)
+        if len(bit):
+            at, begin = np.unique(bit >> np.uint64(6), return_index=True)
+            bits = np.bitwise_or.reduceat(np.uint64(1) << (bit & np.uint64(63)), begin)
+            yield pa.RecordBatch.from_arrays([pa.array(at.view(np.int64)), pa.array(bits.view(np.int64))], ["at", "bits"])
+
+    return add_up
 
-    Most cells are rare and seen by one task alone, so they are moved first and added up
-    after: adding them up on both sides would fill each task's memory for little."""
-    frequent = cells.repartition("cell").groupBy("cell").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    bit = F.shiftrightunsigned("cell", CELL_BITS - BITMAP_LOG)
-    parts = frequent.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(bit, F.lit(64)).cast("int"))).alias("bits"))
-    found = parts.toPandas()
+
+def _bitmap(texts: DataFrame, partitions: int, least: int, *known: np.ndarray) -> np.ndarray:
+    """The bitmap of cells that are counted at least ``least`` times."""
+    counted = texts.mapInArrow(_cell_counts(partitions * PARTS_EACH, *known), "part int, size int, first long, steps binary, n binary")
+    found = _met(counted, partitions, _frequent_bits(least), "at long, bits long").toPandas()
     bitmap = np.zeros(1 << (BITMAP_LOG - 6), np.uint64)
-    bitmap[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    np.bitwise_or.at(bitmap, found["at"].to_numpy(np.int64), found["bits"].to_numpy(np.int64).view(np.uint64))
     return bitmap
 
 
@@ -96,12 +142,22 @@ def _blocks(batches: Batches) -> Iterator[tuple[pa.RecordBatch, _Words]]:
             yield batch, _Words(block, languages)
 
 
-def _sums(cells: list[np.ndarray]) -> pa.RecordBatch:
+def _sums(cells: list[np.ndarray], parts: int) -> pa.RecordBatch:
+    """Equal cells added up: for each part of their range the first cell, the steps from
+    each to the next, and their counts."""
     found, n = np.unique(np.concatenate(cells) >> np.uint64(64 - CELL_BITS), return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["cell", "n"])
-
-
-def _cell_counts(words_known: np.ndarray | None = None, pairs_known: np.ndarray | None = None) -> Callable[[Batches], Batches]:
+    part = (found * np.uint64(parts) >> np.uint64(CELL_BITS)).astype(np.int32)
+    cuts = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else part
+    ends = np.append(cuts[1:], len(part))
+    steps = np.diff(found, prepend=found[:1])
+    steps[cuts] = 0
+    rows = [(_packed(steps[i:j]), _packed(n[i:j])) for i, j in zip(cuts.tolist(), ends.tolist(), strict=False)]
+    sizes = (ends[: len(cuts)] - cuts).astype(np.int32)
+    packed_steps, packed_n = (pa.array([row[k] for row in rows], pa.binary()) for k in (0, 1))
+    return pa.RecordBatch.from_arrays([pa.array(part[cuts]), pa.array(sizes), pa.array(found[cuts].view(np.int64)), packed_steps, packed_n], ["part", "size", "first", "steps", "n"])
+
+
+def _cell_counts(parts: int, words_known: np.ndarray | None = None, pairs_known: np.ndarray | None = None) -> Callable[[Batches], Batches]:
     """Count the cells of words, or of pairs of frequent words, or of triples of frequent pairs."""
 
     def chosen(words: _Words) -> np.ndarray:
@@ -120,18 +176,68 @@ def _cell_counts(words_known: np.ndarray | None = None, pairs_known: np.ndarray
             held.append(chosen(words))
             size += len(held[-1])
             if size >= MOST_CELLS:
-                yield _sums(held)
+                yield _sums(held, parts)
                 held, size = [], 0
         if held:
-            yield _sums(held)
+            yield _sums(held, parts)
 
     return count
 
 
-def _phrase_counts(frequent: np.ndarray, sequences: np.ndarray) -> Callable[[Batches], Batches]:
+def _parcels(run: pa.RecordBatch, parts: int) -> pa.RecordBatch:
+    """The phrases of a run in one row for each language and part; the first two words
+    of a phrase say which part it is in."""
+    block = next(blocks(run.column("phrase"), run.nbytes))
+    spaces = np.append(np.flatnonzero(block.data == 32), len(block.data))
+    second = np.minimum(np.searchsorted(spaces, block.offsets[:-1]) + 1, len(spaces) - 1)
+    prefix = block.hashes(block.offsets[:-1], np.minimum(spaces[second], block.offsets[1:]))
+    part = ((prefix >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    run, part = run.take(pa.array(order)), part[order]
+    group = run.column("group").dictionary_encode().indices.to_numpy()
+    cuts = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (group[1:] != group[:-1])))
+    ends = np.append(cuts, len(part))
+    phrases = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), run.column("phrase")), "\n")
+    n = run.column("n").to_numpy()
+    return _parcel_rows(part[cuts], run.column("group").take(pa.array(cuts)), phrases, [n[i:j] for i, j in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)])
+
+
+def _parcel_rows(part: np.ndarray, lang: pa.Array, phrases: pa.Array, counts: list[np.ndarray]) -> pa.RecordBatch:
+    sizes = pa.array([len(n) for n in counts], pa.int32())
+    return pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), lang, phrases, sizes, pa.array(map(_packed, counts), pa.binary())], ["part", "lang", "phrases", "size", "n"])
+
+
+def _frequent_texts(least: int) -> Callable[[Batches], Batches]:
+    """Add up phrases, and keep those that were counted at least ``least`` times."""
+
+    def summed(tables: list[pa.Table]) -> pa.Table:
+        found = pa.concat_tables(tables).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
+        return pa.table([found.column(c) for c in ("lang", "phrase", "n_sum")], ["lang", "phrase", "n"])
+
+    def add_up(batches: Batches) -> Batches:
+        held, size, most = [], 0, MOST_PHRASES
+        for batch in batches:
+            for lang, phrases, count, n in zip(*(batch.column(c).to_pylist() for c in ("lang", "phrases", "size", "n")), strict=True):
+                held.append(pa.table([pa.array([lang] * count, pa.string()), pa.array(phrases.split("\n"), pa.string()), pa.array(_unpacked(n, count).view(np.int64))], ["lang", "phrase", "n"]))
+                size += count
+                if size >= most:
+                    held = [summed(held)]
+                    size = len(held[0])
+                    most = max(MOST_PHRASES, 2 * size)
+        if held:
+            found = summed(held)
+            yield from found.filter(pc.greater_equal(found.column("n"), least)).to_batches()
+
+    return add_up
+
+
+def _phrase_counts(parts: int, frequent: np.ndarray, sequences: np.ndarray) -> Callable[[Batches], Batches]:
     """Count all words of each language, as the empty phrase, and all phrases
     whose words, pairs and triples may be frequent."""
 
+    def leaving(trie: PhraseTrie, keep: int) -> Batches:
+        return (_parcels(run, parts) for run in trie.spill(keep))
+
     def count(batches: Batches) -> Batches:
         trie, totals = PhraseTrie(), {}
         for batch, words in _blocks(batches):
@@ -142,7 +248,7 @@ def _phrase_counts(frequent: np.ndarray, sequences: np.ndarray) -> Callable[[Bat
             known = np.flatnonzero(_among(frequent, words.cells))
             cells, example, place = np.unique(words.cells[known], return_index=True, return_inverse=True)
             if len(trie.words) + len(cells) > MOST_WORDS:
-                yield from trie.spill(0)
+                yield from leaving(trie, 0)
                 trie.clear()
             for cell, at in zip(cells.tolist(), known[example].tolist(), strict=True):
                 if cell not in trie.numbers:
@@ -164,9 +270,10 @@ def _phrase_counts(frequent: np.ndarray, sequences: np.ndarray) -> Callable[[Bat
                 begin = begin[goes_on]
                 following = [numbers[begin + k] for k in range(1, length + 1)]
             if trie.size > trie.most_entries:
-                yield from trie.spill(trie.most_entries // 2)
-        yield from trie.spill(0)
-        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.string()), pa.array([""] * len(totals), pa.string()), pa.array(list(totals.values()), pa.int64())], ["group", "phrase", "n"])
+                yield from leaving(trie, trie.most_entries // 2)
+        yield from leaving(trie, 0)
+        # The empty phrases of all tasks meet in one part.
+        yield _parcel_rows(np.zeros(len(totals), np.int32), pa.array(list(totals), pa.string()), pa.array([""] * len(totals), pa.string()), [np.array([n]) for n in totals.values()])
 
     return count
 
@@ -176,12 +283,12 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
     occur at least ``least`` times; the empty phrase counts all words."""
     lang = F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE))
     texts = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("language"), "text")
-    words = _bitmap(texts.mapInArrow(_cell_counts(), "cell long, n long"), least)
-    pairs = _bitmap(texts.mapInArrow(_cell_counts(words), "cell long, n long"), least)
-    sequences = pairs | _bitmap(texts.mapInArrow(_cell_counts(words, pairs), "cell long, n long"), least)
-    runs = texts.mapInArrow(_phrase_counts(words, sequences), "group string, phrase string, n long").withColumnRenamed("group", "lang")
-    merged = runs.withColumn("prefix", F.substring_index("phrase", " ", 2)).repartition("lang", "prefix").groupBy("lang", "prefix", "phrase").agg(F.sum("n").alias("n"))
-    return merged.where(F.col("n") >= least).select("lang", "phrase", "n")
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    words = _bitmap(texts, partitions, least)
+    pairs = _bitmap(texts, partitions, least, words)
+    sequences = pairs | _bitmap(texts, partitions, least, words, pairs)
+    counted = texts.mapInArrow(_phrase_counts(partitions * PARTS_EACH, words, sequences), "part int, lang string, phrases string, size int, n binary")
+    return _met(counted, partitions, _frequent_texts(least), "lang string, phrase string, n long")
 
 
 def _joined(words: Column, begin: Column, length: Column) -> Column:
