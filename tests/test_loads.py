@@ -425,3 +425,14 @@ def test_audit_moves_only_rows_of_changed_parts(spark):
     changes = facts._changed_rows(before, after, before.columns)
     assert {tuple(r) for r in changes.collect()} == {(7, None, "2025-01", 1, 0), (None, 7, "2025-01", 0, 1), (3, None, "2025-01", 1, 2)}
     assert facts._changed_rows(before, before.repartition(3), before.columns).count() == 0
+
+
+@pytest.mark.parametrize("load", [load_jobs.trip_history_backfill])
+def test_loading_many_months_does_not_sort_the_trips(spark, load):
+    months = [f"2025-{month:02d}" for month in range(1, 7)]
+    root, target = _tables(spark, [rows.trip(source_period=p) for p in months * 3], snapshots=[rows.snapshot()]), _tmp()
+    spark.conf.unset(sinks.OPEN_FILES_CONF)
+    load(spark, root, target=target)
+    assert int(spark.conf.get(sinks.OPEN_FILES_CONF)) >= len(months)
+    held = facts.read_fact(spark, f"{target}/{load_jobs.FACT_TABLE}").groupBy("source_period").count()
+    assert sorted(map(tuple, held.collect())) == [(p, 3) for p in months]
