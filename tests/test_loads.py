@@ -427,7 +427,7 @@ def test_audit_moves_only_rows_of_changed_parts(spark):
     assert facts._changed_rows(before, before.repartition(3), before.columns).count() == 0
 
 
-@pytest.mark.parametrize("load", [load_jobs.trip_history_backfill])
+@pytest.mark.parametrize("load", [load_jobs.trip_history_backfill, load_jobs.warehouse_refresh])
 def test_loading_many_months_does_not_sort_the_trips(spark, load):
     months = [f"2025-{month:02d}" for month in range(1, 7)]
     root, target = _tables(spark, [rows.trip(source_period=p) for p in months * 3], snapshots=[rows.snapshot()]), _tmp()
