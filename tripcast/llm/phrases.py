@@ -46,6 +46,8 @@ BLOCK_BYTES = 1 << 20
 PARTS_EACH = 4
 #: Phrases that wait to be added up with those of other tasks.
 MOST_PHRASES = 1 << 20
+#: Rows of phrases that are taken apart at once.
+MOST_PARCELS = 1_000
 UNKNOWN_LANGUAGE = "und"
 
 _BREAK = np.zeros(256, dtype=bool)
@@ -217,9 +219,12 @@ def _frequent_texts(least: int) -> Callable[[Batches], Batches]:
     def add_up(batches: Batches) -> Batches:
         held, size, most = [], 0, MOST_PHRASES
         for batch in batches:
-            for lang, phrases, count, n in zip(*(batch.column(c).to_pylist() for c in ("lang", "phrases", "size", "n")), strict=True):
-                held.append(pa.table([pa.array([lang] * count, pa.string()), pa.array(phrases.split("\n"), pa.string()), pa.array(_unpacked(n, count).view(np.int64))], ["lang", "phrase", "n"]))
-                size += count
+            for begin in range(0, batch.num_rows, MOST_PARCELS):
+                lang, phrases, sizes, counts = (batch.slice(begin, MOST_PARCELS).column(c) for c in ("lang", "phrases", "size", "n"))
+                each = pc.split_pattern(phrases, "\n")
+                n = np.concatenate([_unpacked(data, count) for data, count in zip(counts.to_pylist(), sizes.to_pylist(), strict=True)])
+                held.append(pa.table([lang.take(pc.list_parent_indices(each)), pc.list_flatten(each), pa.array(n.view(np.int64))], ["lang", "phrase", "n"]))
+                size += len(n)
                 if size >= most:
                     held = [summed(held)]
                     size = len(held[0])
